@@ -44,6 +44,7 @@ _LOG_SCHEMA = StructType([
     StructField("lo", DoubleType(), True),
     StructField("hi", DoubleType(), True),
     StructField("points", StringType(), True),
+    StructField("staged", StringType(), True),
     StructField("at", DoubleType(), False),
 ])
 
@@ -60,14 +61,14 @@ class RunLog:
         self.spark = spark
         self.path = path
 
-    def _append(self, run_id: str, state: str, lo=None, hi=None, points=None) -> None:
-        row = [(run_id, state, lo, hi, points, time.time())]
+    def _append(self, run_id: str, state: str, lo=None, hi=None, points=None, staged=None) -> None:
+        row = [(run_id, state, lo, hi, points, staged, time.time())]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
-    def open(self, lo: float | None, hi: float, points: str | None = None) -> str:
-        """Record a run's range (or its staged per-sensor resume points)."""
+    def open(self, lo: float | None, hi: float, points: str | None = None, staged: str | None = None) -> str:
+        """Record a run's range, its per-sensor resume points or its staged rows."""
         run_id = uuid.uuid4().hex
-        self._append(run_id, "open", lo, hi, points)
+        self._append(run_id, "open", lo, hi, points, staged)
         return run_id
 
     def close(self, run_id: str) -> None:
@@ -97,6 +98,8 @@ def _append_missing(spark: SparkSession, target: str, rows: DataFrame) -> None:
 
 
 def _run_rows(spark: SparkSession, readings: DataFrame, run, spec: RollupSpec) -> DataFrame:
+    if run["staged"]:
+        return read_table(spark, run["staged"])
     if run["points"]:
         points = spark.read.parquet(run["points"])
         return rollup(from_resume_points(readings, points, run["hi"]), spec)
@@ -162,11 +165,15 @@ def backfill_catch_up(spark: SparkSession, readings: DataFrame, target: str, end
                       spec: RollupSpec = METER_SPEC, log_path: str | None = None) -> DataFrame:
     """Catch up a long backlog in bounded runs of ``chunk`` seconds each.
 
-    Every run resumes from the target as the previous runs left it, and is
-    appended before the next starts.  Chunks without readings are skipped
-    after one aggregate finds which chunks hold data, which is the same as
-    running them: they append nothing and the next run starts at their end.
-    The result equals :func:`table_backfill` for the same end.
+    The backlog is rolled up once, by one scan and one aggregate, into a
+    staged table partitioned by day; then each run appends one chunk of it to
+    the target, in order, before the next starts.  A run resumes at the later
+    of the target's resume point and the previous run's end; after an append
+    the target's resume point is never past that end, so the chunks follow
+    one another without gaps.  Chunks without rows append nothing and are
+    passed over.  A stop part-way is finished by the next call, which appends
+    the staged rows the target lacks.  The result equals
+    :func:`table_backfill` for the same end, whatever the chunk length.
     """
     width = spec.width
     step = float(math.ceil(chunk / width) * width)
@@ -178,20 +185,22 @@ def backfill_catch_up(spark: SparkSession, readings: DataFrame, target: str, end
     first = resume_from(spark, readings, target, base, width)
     if first >= stop:
         return _appended(spark, target, first, stop)
-    idx = F.floor((F.col("TS") - F.lit(first)) / F.lit(step)).cast("bigint")
-    busy = sorted(r[0] for r in (
-        readings.where((F.col("TS") >= F.lit(first)) & (F.col("TS") < F.lit(stop)))
-        .select(idx.alias("i")).distinct().collect()))
-    # After a chunk is appended the target's resume point is at most that
-    # chunk's end, so "the later of the resume point and the previous end" is
-    # the previous end from here on and needs no further look at the target.
+    staged_dir = log.path.rstrip("/") + f".stage-{uuid.uuid4().hex[:12]}"
+    write_table(rollup_range(readings, first, stop, spec), staged_dir, mode="overwrite")
+    run_id = log.open(first, stop, staged=staged_dir)
+    staged = _read_days(spark, staged_dir)
+    idx = F.floor((F.col("ts") - F.lit(first)) / F.lit(step)).cast("bigint")
+    busy = sorted(r[0] for r in staged.select(idx.alias("i")).distinct().collect())
     previous_end = first
     for i in busy:
         lo = max(previous_end, first + i * step)
         hi = min(first + (i + 1) * step, stop)
         if lo < hi:
-            _append_run(spark, readings, target, log, lo, hi, spec)
+            days = (F.col(DAY) >= F.lit(int(lo // 86400))) & (F.col(DAY) <= F.lit(int(hi // 86400)))
+            part = staged.where(days & (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+            write_table(part, target, mode="append")
         previous_end = hi
+    log.close(run_id)
     return _appended(spark, target, first, stop)
 
 

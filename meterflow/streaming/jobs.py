@@ -13,16 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.payload import payload_fields
-from meterflow.functions.time import bucket_start, epoch_to_timestamp
 from meterflow.jobs import INCOMER, _catalog
 from meterflow.operators.decode import MESSAGE_ID
 from meterflow.plans import target
 from meterflow.plans.target import _exists
-from meterflow.schema import BARE_PAYLOAD_COLUMNS
 from meterflow.sources.feed import stream_feed
 from meterflow.sources.readings import stream_readings
-from meterflow.streaming import sinks
+from meterflow.streaming import monitor, sinks
 from meterflow.streaming.live import (
     feed_readings,
     live_power as live_power_view,
@@ -30,7 +27,6 @@ from meterflow.streaming.live import (
     topic_readings,
     window_rows,
     windowed_rollup,
-    with_event_time,
 )
 from meterflow.workspace import new_run_dir
 
@@ -149,57 +145,16 @@ def stream_rollup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return target.read_table(spark, table)
 
 
-def stream_late_drops(spark: SparkSession, folder: str, delay_seconds: float = 600.0,
-                      width: int = 60) -> DataFrame:
-    """Per sensor, readings a ten-minute watermark would discard as late.
-
-    The watermark of a trigger is the largest device time of all earlier
-    triggers minus the delay; a reading is late when its window had ended by
-    then.  Each trigger records its largest device time and its late counts
-    under its own id, so a replayed trigger replaces its earlier attempt.
-    """
+def stream_late_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, readings a ten-minute watermark discards as late."""
     run = new_run_dir(spark, "late-drops")
+    return monitor.late_drop_counts(spark, _readings_stream(spark, folder), run, 600.0)
 
-    def count_late(batch: DataFrame, batch_id: int) -> None:
-        earlier = None
-        if _exists(spark, f"{run}/marks"):
-            earlier = (spark.read.parquet(f"{run}/marks").where(F.col("batch_id") < batch_id)
-                       .agg(F.max("max_ts")).first()[0])
-        rows = batch.where(F.col("TS").isNotNull())
-        rows.agg(F.max("TS").alias("max_ts")).write.mode("overwrite").parquet(f"{run}/marks/batch_id={batch_id}")
-        if earlier is None:
-            return
-        mark = float(earlier) - delay_seconds
-        late = rows.where(bucket_start("TS", width) + F.lit(float(width)) <= F.lit(mark))
-        (late.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("dropped"))
-         .write.mode("overwrite").parquet(f"{run}/late/batch_id={batch_id}"))
-
-    sinks.run(sinks.foreach_trigger(_readings_stream(spark, folder), count_late, f"{run}/checkpoint"))
-    if not _exists(spark, f"{run}/late"):
-        return spark.createDataFrame([], "sensor_id string, dropped bigint")
-    return (spark.read.parquet(f"{run}/late").groupBy("sensor_id")
-            .agg(F.sum("dropped").cast("bigint").alias("dropped")))
-
-
-def microbatch_summary(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
+
+def microbatch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per trigger: payloads received, the first one's device time, mean real power."""
     run = new_run_dir(spark, "microbatch-summary")
-    feed = _feed_stream(spark, folder)
-    parsed = feed.select("partition", "offset", payload_fields(F.col("value").cast("string")).alias("_f"))
-    payloads = parsed.where(F.col("_f").isNotNull()).select(
-        "partition", "offset",
-        *[F.col("_f")[i].alias(n) for i, n in enumerate(BARE_PAYLOAD_COLUMNS)],
-    )
-
-    def summarise(batch: DataFrame, batch_id: int) -> None:
-        first = F.min_by("timestamp", F.struct("partition", "offset"))
-        (batch.agg(F.count(F.lit(1)).alias("payloads"), first.alias("first_timestamp"),
-                   F.avg("W").alias("W"))
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{run}/summary/batch_id={batch_id}"))
-
-    sinks.run(sinks.foreach_trigger(payloads, summarise, f"{run}/checkpoint", "append", trigger))
-    return spark.read.parquet(f"{run}/summary")
+    return monitor.microbatch_summaries(spark, _feed_stream(spark, folder), run)
 
 
 def console_sink(spark: SparkSession, folder: str) -> DataFrame:

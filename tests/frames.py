@@ -19,7 +19,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v, digits: int | None):
     if v is None:
         return None
     if isinstance(v, float):
@@ -27,7 +27,7 @@ def _norm(v, digits: int):
             return "nan"
         if v == 0:
             return 0.0
-        return float(f"{v:.{digits}g}")
+        return v if digits is None else float(f"{v:.{digits}g}")
     if isinstance(v, Decimal):
         return _norm(float(v), digits)
     if isinstance(v, dt.datetime):
@@ -55,23 +55,40 @@ def _key(row):
     return tuple((x is None, repr(type(x)), x if x is not None else 0) for x in row)
 
 
-def spark_rows(df, digits: int = 9) -> list[tuple]:
-    # Local-time conversion of timestamps is avoided by reading them as UTC.
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=_key)
+def _sort(rows: list[tuple]) -> list[tuple]:
+    # Sort on values rounded to 6 digits so that sums differing only in their
+    # last bits (addition order) land in the same place in both lists.
+    return sorted(rows, key=lambda r: _key(_norm(r, 6)))
 
 
-def duck_rows(con, sql: str, columns: list[str], digits: int = 9) -> list[tuple]:
+def spark_rows(df) -> list[tuple]:
+    return _sort([tuple(_norm(v, None) for v in r) for r in df.collect()])
+
+
+def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) if c in names else [n.lower() for n in names].index(c.lower()) for c in columns]
-    rows = [tuple(_norm(r[i], digits) for i in idx) for r in rel.fetchall()]
-    return sorted(rows, key=_key)
+    return _sort([tuple(_norm(r[i], None) for i in idx) for r in rel.fetchall()])
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same(a: list[tuple], b: list[tuple]) -> bool:
+    """Equal as multisets, floats compared to a relative 1e-9."""
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     from collections import Counter
 
-    ca, cb = Counter(a), Counter(b)
+    ca, cb = Counter(_norm(r, 9) for r in a), Counter(_norm(r, 9) for r in b)
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"spark-only {sum((ca - cb).values())}: {only_a}\nsql-only {sum((cb - ca).values())}: {only_b}"
