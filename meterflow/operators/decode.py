@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.payload import payload_fields, payload_is_valid, payload_reason
+from meterflow.functions.payload import field_value, payload_is_valid, payload_reason
 from meterflow.functions.time import arrival_epoch
 from meterflow.operators.joins import join_dimension
 from meterflow.schema import BARE_PAYLOAD_COLUMNS, PAYLOAD_FIELDS, READINGS_COLUMNS
@@ -46,27 +46,32 @@ def topic_filter(feed: DataFrame, topic: str) -> DataFrame:
 
 def _fields(values: DataFrame, names: list[str]) -> DataFrame:
     return values.select(*[c for c in values.columns if c != "_f"],
-                         *[F.col("_f")[i].alias(n) for i, n in enumerate(names)])
+                         *[field_value(F.col("_f"), i).alias(n) for i, n in enumerate(names)])
 
 
-def decode_payloads(feed: DataFrame) -> DataFrame:
+def _valid_split(feed: DataFrame, *keep) -> DataFrame:
+    # One regex check as a filter, then one split: each payload is scanned by
+    # the validity pattern exactly once.
+    text = F.col("value").cast("string")
+    valid = feed.where(payload_is_valid(text))
+    return valid.select(*keep, F.split(text, ",", -1).alias("_f"))
+
+
+def decode_payloads(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid payloads split into 35 doubles; device time is named ``timestamp``.
 
-    Invalid payloads give no row.
+    Invalid payloads give no row.  Columns named in ``keep`` are carried along.
     """
-    text = F.col("value").cast("string")
-    parsed = feed.select(payload_fields(text).alias("_f")).where(F.col("_f").isNotNull())
-    return _fields(parsed, BARE_PAYLOAD_COLUMNS)
+    return _fields(_valid_split(feed, *keep), BARE_PAYLOAD_COLUMNS)
 
 
 def decoded_messages(feed: DataFrame) -> DataFrame:
     """Messages with a valid payload: topic text, arrival seconds and the 35 fields."""
-    text = F.col("value").cast("string")
-    parsed = (feed.select(
-                  F.col("key").cast("string").alias("sensor_topic"),
-                  arrival_epoch("timestamp").alias("TS_RECV"),
-                  payload_fields(text).alias("_f"))
-              .where(F.col("_f").isNotNull()))
+    parsed = _valid_split(
+        feed,
+        F.col("key").cast("string").alias("sensor_topic"),
+        arrival_epoch("timestamp").alias("TS_RECV"),
+    )
     return _fields(parsed, PAYLOAD_FIELDS)
 
 

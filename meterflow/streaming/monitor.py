@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.payload import payload_fields
+from meterflow.operators.decode import decode_payloads
 from meterflow.functions.time import bucket_start
-from meterflow.schema import BARE_PAYLOAD_COLUMNS
 from meterflow.sources.files import path_exists
 from meterflow.streaming import sinks
 
@@ -55,10 +54,7 @@ def microbatch_summaries(spark: SparkSession, feed: DataFrame, run_dir: str,
     "First" is the earliest message by partition and offset.  In production
     run it with ``trigger={"processingTime": "3 seconds"}``.
     """
-    parsed = feed.select("partition", "offset", payload_fields(F.col("value").cast("string")).alias("_f"))
-    payloads = parsed.where(F.col("_f").isNotNull()).select(
-        "partition", "offset", *[F.col("_f")[i].alias(n) for i, n in enumerate(BARE_PAYLOAD_COLUMNS)]
-    )
+    payloads = decode_payloads(feed, keep=("partition", "offset"))
     out = f"{run_dir}/summary"
 
     def summarise(batch: DataFrame, batch_id: int) -> None:

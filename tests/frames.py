@@ -81,8 +81,41 @@ def _close(a, b) -> bool:
 
 
 def same(a: list[tuple], b: list[tuple]) -> bool:
-    """Equal as multisets, floats compared to a relative 1e-9."""
-    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    """Equal as multisets, floats compared to a relative 1e-9.
+
+    Rows are first looked for among rows with equal values to 4 significant
+    digits, then among rows equal in their non-float columns, so the order of
+    near-equal rows and rounding boundaries do not matter.
+    """
+    if len(a) != len(b):
+        return False
+    coarse: dict = {}
+    loose: dict = {}
+    for i, row in enumerate(b):
+        coarse.setdefault(_coarse(row), []).append(i)
+        loose.setdefault(_exact_part(row), []).append(i)
+    used = set()
+    for row in a:
+        found = None
+        for candidates in (coarse.get(_coarse(row), []), loose.get(_exact_part(row), [])):
+            for i in candidates:
+                if i not in used and _close(row, b[i]):
+                    found = i
+                    break
+            if found is not None:
+                break
+        if found is None:
+            return False
+        used.add(found)
+    return True
+
+
+def _exact_part(row):
+    return repr(tuple(x for x in row if not isinstance(x, float)))
+
+
+def _coarse(row):
+    return repr(_norm(row, 4))
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:

@@ -1,9 +1,10 @@
 """Hand-built cases for the edges the generated tables may lack."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.functions.catalog import sensor_family, topic_path
-from meterflow.functions.payload import payload_fields, payload_reason
+from meterflow.functions.payload import field_value, payload_fields, payload_reason
 from meterflow.operators import catalog as cat
 from meterflow.operators.resume import resume_point, sensor_resume_points
 from meterflow.operators.rollup import rollup
@@ -106,8 +107,10 @@ def test_payload_decoding_and_rejects(spark):
     letter = good.replace("7", "x", 1)
     hole = good.replace(",5,", ",,", 1)
     values = [good, spaced, short, long, letter, hole, "   ", "", None, "1e3" + good[1:], "+.5" + good[1:]]
+    fields = payload_fields("value")
+    numbers = F.when(fields.isNotNull(), F.array(*[field_value(fields, i) for i in range(35)]))
     df = payload_frame(spark, values).select(
-        "value", payload_fields("value").alias("f"), payload_reason("value").alias("reason")
+        "value", numbers.alias("f"), payload_reason("value").alias("reason")
     )
     got = {i: r for i, r in enumerate(df.collect())}
     f = got[0].f
