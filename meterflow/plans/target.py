@@ -34,8 +34,14 @@ def _with_day(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write rollup rows to a day-partitioned table."""
-    _with_day(df).write.mode(mode).partitionBy(DAY).parquet(path)
+    """Write rollup rows to a day-partitioned table.
+
+    Rows are rebalanced on the day first, so each day is written by a few
+    tasks in files of a sensible size (adaptive execution splits a heavy day
+    and merges light ones) instead of every task writing a sliver of every
+    day it happens to hold.
+    """
+    _with_day(df).hint("rebalance", DAY).write.mode(mode).partitionBy(DAY).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
