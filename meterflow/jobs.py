@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.time import arrival_epoch, civil_fields, civil_to_epoch, epoch_to_text
+from meterflow.functions.time import civil_fields, civil_to_epoch, epoch_to_text
 from meterflow.operators import catalog as cat
 from meterflow.operators import decode, quality, reports, resume, rollup, slices
 from meterflow.plans import backfill, landing, target
@@ -396,3 +396,14 @@ def legacy_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rollup_audit(_readings(spark, folder), _rollups(spark, folder))
+
+
+def backfill_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, how many minutes of its readings the stored table still lacks at the end."""
+    return reports.backfill_lag(_readings(spark, folder), _rollups(spark, folder))
+
+
+def site_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog location and UTC day, the energy its sensors counted."""
+    daily = quality.daily_energy(_readings(spark, folder))
+    return reports.site_daily_energy(daily, _catalog(spark, folder))

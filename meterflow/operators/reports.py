@@ -95,3 +95,37 @@ def rollup_audit(readings: DataFrame, rollups: DataFrame, rel_tol: float = 1e-6)
         F.first("computed_data_percent").alias("computed_data_percent"),
         F.bool_or(close).alias("w_matches"),
     )
+
+
+def backfill_lag(readings: DataFrame, rollups: DataFrame, width: int = 60) -> DataFrame:
+    """Per reading sensor, how far its rolled-up buckets trail its readings.
+
+    ``rolled_up_to`` is the newest stored bucket (null when none),
+    ``newest_bucket`` the bucket of the newest device time, and
+    ``buckets_behind`` how many buckets lie after the stored one up to and
+    including the newest (all of them, counted from the oldest reading, when
+    nothing is stored).
+    """
+    source = readings.where(F.col("TS").isNotNull()).groupBy("sensor_id").agg(
+        bucket_start(F.min("TS"), width).alias("oldest_bucket"),
+        bucket_start(F.max("TS"), width).alias("newest_bucket"),
+    )
+    stored = rollups.groupBy("sensor_id").agg(F.max(F.col("ts").cast("double")).alias("rolled_up_to"))
+    both = source.join(stored, "sensor_id", "left")
+    behind = F.when(
+        F.col("rolled_up_to").isNull(),
+        (F.col("newest_bucket") - F.col("oldest_bucket")) / F.lit(float(width)) + 1,
+    ).otherwise(F.greatest((F.col("newest_bucket") - F.col("rolled_up_to")) / F.lit(float(width)), F.lit(0.0)))
+    return both.select("sensor_id", "rolled_up_to", "newest_bucket", behind.cast("bigint").alias("buckets_behind"))
+
+
+def site_daily_energy(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog location and UTC day, the sum of its sensors' daily energy.
+
+    ``daily`` is the result of :func:`meterflow.operators.quality.daily_energy`;
+    sensors the catalog does not know are left out.
+    """
+    located = join_dimension(daily, catalog.select("sensor_id", "location"), "sensor_id", "inner")
+    return located.groupBy("location", "day").agg(
+        F.sum("energy_wh").alias("energy_wh"), F.count(F.lit(1)).alias("sensors")
+    )

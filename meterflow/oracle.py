@@ -118,6 +118,8 @@ def statements() -> dict[str, str]:
         "low_power_factor_minutes": _sql("low_power_factor_minutes", threshold=jobs.LOW_PF),
         "legacy_rows": _sql("legacy_rows"),
         "rollup_audit": _sql("rollup_audit"),
+        "backfill_lag": _sql("backfill_lag"),
+        "site_daily_energy": _sql("site_daily_energy", daily=_sql("daily_energy"), catalog=catalog),
         "stream_rollup": windowed("readings"),
         "stream_rollup_upsert": rollup,
         "live_power": _sql("live_power", "meterflow.streaming"),

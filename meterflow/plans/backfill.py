@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from meterflow.functions.time import bucket_start
 from meterflow.operators.joins import join_dimension
 from meterflow.operators.resume import DEFAULT_BASE, from_resume_points, sensor_resume_points
 from meterflow.operators.rollup import rollup
@@ -198,7 +197,7 @@ def backfill_catch_up(spark: SparkSession, readings: DataFrame, target: str, end
         if lo < hi:
             days = (F.col(DAY) >= F.lit(int(lo // 86400))) & (F.col(DAY) <= F.lit(int(hi // 86400)))
             part = staged.where(days & (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
-            write_table(part, target, mode="append")
+            write_table(part, target, mode="append", rebalance=False)
         previous_end = hi
     log.close(run_id)
     return _appended(spark, target, first, stop)
@@ -232,7 +231,6 @@ __all__ = [
     "RunLog",
     "backfill_catch_up",
     "bucket_end",
-    "bucket_start",
     "recover",
     "resume_from",
     "sensor_backfill",

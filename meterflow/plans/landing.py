@@ -14,21 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.decode import (
-    MESSAGE_ID,
-    decode_readings,
-    payload_rejects,
-    unresolved_messages,
-)
-from meterflow.operators.joins import join_dimension
+from meterflow.operators.decode import MESSAGE_ID, decode_readings, payload_rejects
 from meterflow.functions.payload import payload_is_valid
+from meterflow.operators.joins import join_dimension
 from meterflow.plans.target import _exists
 from meterflow.schema import READINGS_SCHEMA
 from meterflow.sources.feed import stream_feed
 from meterflow.sources.readings import conform_readings
 from meterflow.streaming.sinks import foreach_trigger, run
 
-__all__ = ["land_feed", "quarantine", "unresolved_messages"]
+__all__ = ["land_feed", "quarantine"]
 
 
 def quarantine(batch: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -33,15 +33,19 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.select(*ROLLUP_COLUMNS).withColumn(DAY, _day("ts"))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "append", rebalance: bool = True) -> None:
     """Write rollup rows to a day-partitioned table.
 
     Rows are rebalanced on the day first, so each day is written by a few
     tasks in files of a sensible size (adaptive execution splits a heavy day
     and merges light ones) instead of every task writing a sliver of every
-    day it happens to hold.
+    day it happens to hold.  Rows that already come from a table written
+    this way are passed with ``rebalance=False`` and keep their layout.
     """
-    _with_day(df).hint("rebalance", DAY).write.mode(mode).partitionBy(DAY).parquet(path)
+    rows = _with_day(df)
+    if rebalance:
+        rows = rows.hint("rebalance", DAY)
+    rows.write.mode(mode).partitionBy(DAY).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

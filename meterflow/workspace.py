@@ -17,19 +17,21 @@ _CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, set up if local and unset."""
-    root = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of this session, set up if local and unset.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts; a local session
+    started without it gets a temporary folder through the context instead.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 f"set {_CONF} to a folder every executor can reach; jobs keep their "
                 "checkpoints and staged writes there"
             )
-        root = tempfile.mkdtemp(prefix="meterflow-")
-        spark.conf.set(_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="meterflow-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -23,6 +23,7 @@ def spark():
                .config("spark.sql.session.timeZone", "America/New_York"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meterflow-test-"))
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        # A shared folder of its own only where the session names none.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterflow-test-"))
     yield session
