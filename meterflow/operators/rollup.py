@@ -37,21 +37,28 @@ def _last_fields(spec: RollupSpec) -> list[str]:
     return list(dict.fromkeys(list(spec.lasts) + [c for _, c in spec.deltas]))
 
 
+def ordered_aggregates(spec: RollupSpec = METER_SPEC) -> list[Column]:
+    """The first and last picks of a spec (they need the bucket's row order)."""
+    order = _order(spec)
+    return [
+        F.min_by(F.struct(*[F.col(c) for c in _first_fields(spec)]), order).alias(_FIRST),
+        F.max_by(F.struct(*[F.col(c) for c in _last_fields(spec)]), order).alias(_LAST),
+    ]
+
+
+def plain_aggregates(spec: RollupSpec = METER_SPEC) -> list[Column]:
+    """The row count and the means a spec needs (order-free, hash-aggregatable)."""
+    needed = list(dict.fromkeys(list(spec.means) + [c for _, w, va in spec.ratios for c in (w, va)]))
+    return [F.count(F.lit(1)).alias(_ROWS)] + [F.avg(F.col(c)).alias(f"_mean_{c}") for c in needed]
+
+
 def rollup_aggregates(spec: RollupSpec = METER_SPEC) -> list[Column]:
     """Aggregate expressions of a spec, to be used after a ``groupBy``.
 
     They produce helper columns that :func:`rollup_projection` turns into the
     spec's output columns; batch and streaming rollups share both halves.
     """
-    order = _order(spec)
-    aggs = [
-        F.min_by(F.struct(*[F.col(c) for c in _first_fields(spec)]), order).alias(_FIRST),
-        F.max_by(F.struct(*[F.col(c) for c in _last_fields(spec)]), order).alias(_LAST),
-        F.count(F.lit(1)).alias(_ROWS),
-    ]
-    needed = list(dict.fromkeys(list(spec.means) + [c for _, w, va in spec.ratios for c in (w, va)]))
-    aggs += [F.avg(F.col(c)).alias(f"_mean_{c}") for c in needed]
-    return aggs
+    return ordered_aggregates(spec) + plain_aggregates(spec)
 
 
 def rollup_projection(spec: RollupSpec = METER_SPEC) -> list[Column]:
@@ -77,12 +84,24 @@ def rollup(readings: DataFrame, spec: RollupSpec = METER_SPEC) -> DataFrame:
     Rows with a null device time are ignored; every other row counts, repeats
     included.  Buckets without readings produce no row.  The bucket start is
     the last column, ``ts``.
+
+    The work is split in two aggregates over the same keys.  Means and counts
+    run as a hash aggregate over the gauge columns.  First and last, which
+    need an ordered pick, run as a sort aggregate over only the order and
+    counter columns.  Both are keyed on the integer bucket index, so they
+    come out hash-partitioned alike and are joined without another shuffle.
+    Sorting nine columns instead of all twenty-nine is what makes this
+    cheaper than one aggregate holding every formula.
     """
-    rows = readings.where(F.col(spec.time).isNotNull())
-    grouped = rows.groupBy(F.col(spec.key), bucket_start(spec.time, spec.width).alias(BUCKET))
-    return grouped.agg(*rollup_aggregates(spec)).select(
-        *rollup_projection(spec), F.col(BUCKET).alias("ts")
+    rows = readings.where(F.col(spec.time).isNotNull()).withColumn(
+        BUCKET, F.floor(F.col(spec.time) / F.lit(float(spec.width))).cast("bigint")
     )
+    keys = [spec.key, BUCKET]
+    ends = rows.groupBy(*keys).agg(*ordered_aggregates(spec))
+    sums = rows.groupBy(*keys).agg(*plain_aggregates(spec))
+    joined = sums.join(ends, keys, "inner")
+    start = (F.col(BUCKET) * F.lit(spec.width)).cast("double")
+    return joined.select(*rollup_projection(spec), start.alias("ts"))
 
 
 def _bucketed(readings: DataFrame, spec: RollupSpec):

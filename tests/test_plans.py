@@ -19,13 +19,19 @@ def folder(spark):
     return data_dir("sf0.001")
 
 
-def test_rollup_has_one_exchange_and_reads_only_needed_columns(spark, folder):
+def test_rollup_shuffles_once_per_aggregate_and_reads_only_needed_columns(spark, folder):
     text = plan(jobs.table_rollup(spark, folder))
-    assert text.count("Exchange (") == 1 and "hashpartitioning(sensor_id" in text
+    # One hash exchange under each of the two aggregates and none for the join
+    # above them: small inputs broadcast the smaller side, large ones merge the
+    # co-partitioned sides directly.
+    assert text.count("hashpartitioning(") == 2
+    assert "HashAggregate" in text and "SortAggregate" in text
+    assert "SortMergeJoin" in text or "BroadcastHashJoin" in text
     assert "PushedFilters: [IsNotNull(TS)]" in text
-    for unused in ("VLL", "VLN", "V12", "V23", "V31", "PF1"):
-        assert f"{unused}:double" not in text.split("ReadSchema:")[1].split("\n")[0]
-    assert "PF:double" not in text.split("ReadSchema:")[1].split("\n")[0]
+    schemas = [part.split("\n")[0] for part in text.split("ReadSchema:")[1:]]
+    for schema in schemas:
+        for unused in ("VLL", "VLN", "V12", "V23", "V31", "PF1", "PF"):
+            assert f"{unused}:double" not in schema
 
 
 def test_slices_push_time_and_sensor_filters_to_the_scan(spark, folder):
