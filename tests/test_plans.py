@@ -27,7 +27,7 @@ def test_rollup_shuffles_once_per_aggregate_and_reads_only_needed_columns(spark,
     assert text.count("hashpartitioning(") == 2
     assert "HashAggregate" in text and "SortAggregate" in text
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text
-    assert "PushedFilters: [IsNotNull(TS)]" in text
+    assert "PushedFilters: [IsNotNull(TS), IsNotNull(sensor_id)]" in text
     schemas = [part.split("\n")[0] for part in text.split("ReadSchema:")[1:]]
     for schema in schemas:
         for unused in ("VLL", "VLN", "V12", "V23", "V31", "PF1", "PF"):
