@@ -58,31 +58,30 @@ def approx_daily_sensors(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def _minute_ends(rows: DataFrame, value: str) -> DataFrame:
-    # First and last row of every sensor minute by (TS, TS_RECV, srl).
-    order = F.struct(*_ORDER)
-    return rows.groupBy("sensor_id", "_minute").agg(
-        F.min_by(F.struct(F.col(value).alias("v"), "TS", "srl"), order).alias("first"),
-        F.max_by(F.col(value), order).alias("last_v"),
-    )
-
-
 def meter_resets(readings: DataFrame, counter: str = "FwdWh") -> DataFrame:
     """Every point where a sensor's counter falls between neighbouring readings.
 
-    Neighbours inside one minute are compared with a window over that sensor
-    minute; neighbours across minutes compare one minute's last reading with
-    the next non-empty minute's first, over per-minute summaries.  No window
-    ever holds more than one sensor minute of raw rows.
+    One aggregate per sensor minute collects that minute's distinct readings
+    (order columns and counter) and sorts them.  Repeated copies collapse in
+    the map-side partial aggregate, so even a minute holding a huge run of
+    retried rows reaches one task as a few dozen distinct values.  Falls
+    inside a minute are read off the sorted array; falls across minutes
+    compare a minute's last reading with the next non-empty minute's first,
+    in a window over per-minute rows whose number is bounded by time.
     """
+    row = F.struct(*[F.col(c) for c in _ORDER], F.col(counter).alias("v"))
     rows = (readings.where(F.col("TS").isNotNull() & F.col(counter).isNotNull())
-            .withColumn("_minute", bucket_start("TS", 60)))
-    inside = Window.partitionBy("sensor_id", "_minute").orderBy(*_ORDER)
-    within = (rows.withColumn("before", F.lag(counter).over(inside))
-              .where(F.col("before") > F.col(counter))
-              .select("sensor_id", "TS", "srl",
-                      F.col("before").alias("before_FwdWh"), F.col(counter).alias("after_FwdWh")))
-    ends = _minute_ends(rows, counter)
+            .select("sensor_id", F.floor(F.col("TS") / 60.0).alias("_minute"), row.alias("r")))
+    minutes = rows.groupBy("sensor_id", "_minute").agg(F.array_sort(F.collect_set("r")).alias("rs"))
+    n = F.size("rs")
+    pairs = F.zip_with(F.slice("rs", 1, n - 1), F.slice("rs", 2, n - 1),
+                       lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    falls = F.filter(pairs, lambda p: p["a"]["v"] > p["b"]["v"])
+    within = (minutes.select("sensor_id", F.explode(falls).alias("p"))
+              .select("sensor_id", F.col("p.b.TS").alias("TS"), F.col("p.b.srl").alias("srl"),
+                      F.col("p.a.v").alias("before_FwdWh"), F.col("p.b.v").alias("after_FwdWh")))
+    ends = minutes.select("sensor_id", "_minute", F.col("rs")[0].alias("first"),
+                          F.element_at("rs", -1)["v"].alias("last_v"))
     across_w = Window.partitionBy("sensor_id").orderBy("_minute")
     across = (ends.withColumn("before", F.lag("last_v").over(across_w))
               .where(F.col("before") > F.col("first.v"))

@@ -7,7 +7,9 @@ result independently of Spark; the tests compare the two.  The SQL lives in
 ``.sql`` files beside the job modules; shared parts (the minute rollup, the
 current catalog, decoded messages) are substituted into ``${name}`` slots.
 Jobs whose result is open by definition (approximate, or "any copy") or not
-fixed (console output, watermark timing) have no statement.
+fixed (console output, watermark timing) have no statement; the exact
+``latency_quantiles.sql`` and ``daily_sensors.sql`` are the references the
+tests hold the approximate jobs to, within their error bounds.
 """
 
 from __future__ import annotations
@@ -34,6 +36,11 @@ def _rollup(source: str = "readings", width: int = 60, legacy: bool = False, fil
                 vah=counters[0], varhc=counters[1], varhr=counters[2])
 
 
+def exact_statement(name: str) -> str:
+    """An exact statement that an approximate job is held to within its bound."""
+    return _sql(name)
+
+
 def statements() -> dict[str, str]:
     """Query name -> DuckDB SQL of its result."""
     readings = _sql("readings_scan")
@@ -103,8 +110,6 @@ def statements() -> dict[str, str]:
         "rollup_upsert": _sql("rollup_upsert", rollup=rollup, stored=stored, **span),
         "late_reading_rebuild": _sql("late_minutes", rollup=rollup),
         "arrival_latency_stats": _sql("arrival_latency_stats"),
-        "approx_latency_quantiles": _sql("latency_quantiles"),
-        "approx_daily_sensors": _sql("daily_sensors"),
         "meter_resets": _sql("meter_resets"),
         "gap_report": _sql("gap_report"),
         "daily_completeness": _sql("daily_completeness"),
