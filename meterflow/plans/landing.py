@@ -1,12 +1,13 @@
-"""Landing the broker feed as a readings table.
-
-The feed is read as a stream so that a restart continues from its checkpoint
-and lands no message twice.  Redelivered copies (same topic, partition and
-offset) are dropped with state bounded by a watermark on broker time: a copy
-shares its original's broker timestamp, so it is either still remembered or
-already behind the watermark.  Each trigger writes its landed rows and its
-quarantine into folders named after the trigger, so a replayed trigger
-replaces its own earlier attempt.
+"""Landing the broker feed as a readings table, exactly once.
+
+The feed is read as a stream so a restart continues from its checkpoint.
+Redelivered copies (same topic, partition and offset) are dropped without
+any streaming state: each trigger drops the copies inside itself, then
+anti-joins its messages against a ledger of the message ids landed by
+earlier triggers.  The ledger is partitioned by offset range, so a trigger
+reads only the ranges its own offsets fall in, however long the feed grows.
+Ledger rows of the same trigger id are ignored, so a trigger replayed after a
+failure lands the same messages again and overwrites its own output folders.
 """
 
 from __future__ import annotations
@@ -14,16 +15,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.decode import MESSAGE_ID, decode_readings, payload_rejects
 from meterflow.functions.payload import payload_is_valid
+from meterflow.operators.decode import MESSAGE_ID, decode_readings, payload_rejects
 from meterflow.operators.joins import join_dimension
-from meterflow.plans.target import _exists
 from meterflow.schema import READINGS_SCHEMA
 from meterflow.sources.feed import stream_feed
+from meterflow.sources.files import path_exists
 from meterflow.sources.readings import conform_readings
 from meterflow.streaming.sinks import foreach_trigger, run
 
-__all__ = ["land_feed", "quarantine"]
+# Offsets per ledger folder: a trigger's offsets of one partition usually fall
+# in one or two folders.
+OFFSET_RANGE = 1 << 20
+
+__all__ = ["OFFSET_RANGE", "land_feed", "new_messages", "quarantine", "remember"]
+
+
+def _ranged(df: DataFrame) -> DataFrame:
+    return df.withColumn("orange", F.floor(F.col("offset") / F.lit(OFFSET_RANGE)).cast("bigint"))
+
+
+def new_messages(spark: SparkSession, batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+    """The messages of a trigger that no earlier trigger has landed, one copy each."""
+    unique = batch.dropDuplicates(MESSAGE_ID)
+    if not path_exists(spark, ledger):
+        return unique
+    ranges = [r[0] for r in _ranged(unique).select("orange").distinct().collect()]
+    seen = (spark.read.parquet(ledger)
+            .where(F.col("orange").isin(ranges) & (F.col("batch_id") < F.lit(batch_id)))
+            .select(*MESSAGE_ID))
+    return unique.join(seen, MESSAGE_ID, "left_anti")
+
+
+def remember(messages: DataFrame, batch_id: int, ledger: str) -> None:
+    """Record a trigger's landed message ids (repeating a record is harmless)."""
+    ids = _ranged(messages.select(*MESSAGE_ID)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    ids.write.mode("append").partitionBy("orange").parquet(ledger)
 
 
 def quarantine(batch: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -37,21 +64,21 @@ def quarantine(batch: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def land_feed(spark: SparkSession, feed_path: str, catalog: DataFrame, out: str,
-              dedup_delay: str = "1 day", trigger: dict | None = None) -> DataFrame:
-    """Land the feed under ``out``: ``readings``, ``quarantine`` and a checkpoint.
+              trigger: dict | None = None) -> DataFrame:
+    """Land the feed under ``out``: ``readings``, ``quarantine``, a ledger and a checkpoint.
 
     Returns the landed readings (37 columns).
     """
-    feed = stream_feed(spark, feed_path)
-    unique = feed.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    ledger = f"{out}/_ledger"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        decode_readings(batch, catalog).write.mode("overwrite").parquet(f"{out}/readings/batch_id={batch_id}")
-        quarantine(batch, catalog).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        batch.unpersist()
+        fresh = new_messages(spark, batch, batch_id, ledger).persist()
+        decode_readings(fresh, catalog).write.mode("overwrite").parquet(f"{out}/readings/batch_id={batch_id}")
+        quarantine(fresh, catalog).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        remember(fresh, batch_id, ledger)
+        fresh.unpersist()
 
-    run(foreach_trigger(unique, land, f"{out}/_checkpoint", "append", trigger))
-    if not _exists(spark, f"{out}/readings"):
+    run(foreach_trigger(stream_feed(spark, feed_path), land, f"{out}/_checkpoint", "append", trigger))
+    if not path_exists(spark, f"{out}/readings"):
         return spark.createDataFrame([], READINGS_SCHEMA)
     return conform_readings(spark.read.parquet(f"{out}/readings"))

@@ -14,18 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.jobs import INCOMER, _catalog
-from meterflow.operators.decode import MESSAGE_ID
-from meterflow.plans import target
+from meterflow.plans import landing, target
 from meterflow.plans.target import _exists
 from meterflow.sources.feed import stream_feed
 from meterflow.sources.readings import stream_readings
 from meterflow.streaming import monitor, sinks
 from meterflow.streaming.live import (
     feed_readings,
+    keep_current,
     live_power as live_power_view,
     site_totals,
     topic_readings,
-    window_rows,
     windowed_rollup,
 )
 from meterflow.workspace import new_run_dir
@@ -106,11 +105,26 @@ def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _append(spark, topic_stream_view(_feed_stream(spark, folder)), "topic-stream")
 
 
-def stream_message_dedup(spark: SparkSession, folder: str, delay: str = "1 day") -> DataFrame:
-    """One copy of every message, deduplicated as the feed streams in."""
-    feed = _feed_stream(spark, folder)
-    unique = feed.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    return _append(spark, unique.drop("timestampType"), "message-dedup")
+def stream_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One copy of every message, deduplicated exactly as the feed streams in.
+
+    Each trigger keeps the messages no earlier trigger delivered, checked
+    against a ledger of message ids partitioned by offset range.
+    """
+    run = new_run_dir(spark, "message-dedup")
+    ledger, sink = f"{run}/ledger", f"{run}/sink"
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        fresh = landing.new_messages(spark, batch, batch_id, ledger).drop("timestampType").persist()
+        fresh.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        landing.remember(fresh, batch_id, ledger)
+        fresh.unpersist()
+
+    sinks.run(sinks.foreach_trigger(_feed_stream(spark, folder), keep_new, f"{run}/checkpoint"))
+    if not _exists(spark, sink):
+        return spark.createDataFrame([], "key binary, value binary, topic string, partition int, "
+                                         "offset bigint, timestamp timestamp")
+    return sinks.read_batches(spark, sink)
 
 
 def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,14 +149,8 @@ def live_site_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rollup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a rollup table current by upserting every revised minute per trigger."""
     run = new_run_dir(spark, "stream-upsert")
-    table = f"{run}/table"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(spark, table, window_rows(batch))
-
-    rolled = windowed_rollup(_readings_stream(spark, folder))
-    sinks.run(sinks.foreach_trigger(rolled, merge, f"{run}/checkpoint", "update"))
-    return target.read_table(spark, table)
+    keep_current(spark, _readings_stream(spark, folder), f"{run}/table", f"{run}/checkpoint")
+    return target.read_table(spark, f"{run}/table")
 
 
 def stream_late_drops(spark: SparkSession, folder: str) -> DataFrame:

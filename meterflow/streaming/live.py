@@ -83,3 +83,23 @@ def topic_readings(feed: DataFrame, topic: str, sensor_id: str) -> DataFrame:
     wanted = F.lit(bytearray(topic.encode("utf-8")))
     own = decoded_messages(feed.where(F.col("key") == wanted))
     return own.withColumn("sensor_id", F.lit(sensor_id)).select(*READINGS_COLUMNS)
+
+
+def keep_current(spark, readings: DataFrame, table: str, checkpoint: str,
+                 spec: RollupSpec = METER_SPEC, trigger: dict | None = None):
+    """Keep the rollup table at ``table`` equal to the rollup of every reading so far.
+
+    The windowed aggregation runs in update mode, so each trigger emits only
+    the sensor windows whose rows changed, recomputed over all their rows; the
+    trigger then upserts them into the day-partitioned table.  The upsert is
+    deterministic, so a trigger replayed from the checkpoint after a failure
+    rewrites the same rows instead of adding any.
+    """
+    from meterflow.plans.target import upsert
+    from meterflow.streaming import sinks
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert(spark, table, window_rows(batch))
+
+    rolled = windowed_rollup(readings, spec)
+    return sinks.run(sinks.foreach_trigger(rolled, merge, checkpoint, "update", trigger))

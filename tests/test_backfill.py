@@ -111,3 +111,22 @@ def test_append_new_skips_stored_keys(spark, tables):
     once = content(spark, path)
     assert target.append_new(spark, path, fresh).count() == 0
     assert content(spark, path) == once
+
+
+def test_interrupted_catch_up_is_finished_without_gaps_or_repeats(spark, tables):
+    readings, stored, end = tables
+    clean = fresh_target(spark, stored, "catch-clean")
+    backfill.table_backfill(spark, readings, clean, end)
+    broken = fresh_target(spark, stored, "catch-broken")
+    start = backfill.resume_from(spark, readings, broken)
+    stop = backfill.bucket_end(end)
+    log = RunLog(spark, default_log(broken))
+    staged = new_run_dir(spark, "catch-staged")
+    target.write_table(target.rollup_range(readings, start, stop), staged, mode="overwrite")
+    log.open(start, stop, staged=staged)
+    # Only the first day of the backlog made it into the target before the stop.
+    first_day = target.read_table(spark, staged).where(F.col("ts") < start + 86400)
+    target.write_table(first_day, broken, mode="append")
+    backfill.backfill_catch_up(spark, readings, broken, end)
+    assert same(content(spark, broken), content(spark, clean))
+    assert log.pending() == []

@@ -99,3 +99,40 @@ def test_late_drop_counts_follow_the_watermark(spark, landed):
     stream = stream_readings(spark, landed, max_files_per_trigger=1)
     got = {r.sensor_id: r.dropped for r in late_drop_counts(spark, stream, new_run_dir(spark, "late")).collect()}
     assert got == {"s": 1}
+
+
+def test_upserting_stream_survives_a_restart(spark):
+    from meterflow.plans import target
+    from meterflow.streaming.live import keep_current
+
+    readings = read_readings(spark, f"{data_dir('sf0.001')}/readings.parquet")
+    landing = new_run_dir(spark, "upsert-landing")
+    run = new_run_dir(spark, "upsert-run")
+    middle = readings.agg({"TS_RECV": "median"}).first()[0]
+    readings.where(f"TS_RECV <= {middle}").write.parquet(landing)
+    keep_current(spark, stream_readings(spark, landing), f"{run}/table", f"{run}/cp")
+    readings.where(f"TS_RECV > {middle}").write.mode("append").parquet(landing)
+    keep_current(spark, stream_readings(spark, landing), f"{run}/table", f"{run}/cp")
+    table = target.read_table(spark, f"{run}/table")
+    assert table.groupBy("sensor_id", "ts").count().where("count > 1").count() == 0
+    assert same(spark_rows(table), spark_rows(rollup(readings)))
+
+
+def test_feed_landing_survives_a_restart_without_landing_twice(spark):
+    from meterflow.jobs import _catalog
+    from meterflow.operators.decode import decode_readings
+    from meterflow.plans.landing import land_feed
+
+    folder = data_dir("sf0.001")
+    feed = spark.read.parquet(f"{folder}/feed_messages.parquet")
+    catalog = _catalog(spark, folder)
+    landing = new_run_dir(spark, "feed-landing")
+    out = new_run_dir(spark, "feed-out")
+    middle = feed.agg({"offset": "median"}).first()[0]
+    feed.where(f"offset <= {middle}").write.parquet(landing)
+    land_feed(spark, landing, catalog, out)
+    # The second piece overlaps the first: its copies must not land again.
+    feed.where(f"offset >= {middle} - 5").write.mode("append").parquet(landing)
+    landed = land_feed(spark, landing, catalog, out)
+    want = decode_readings(feed.dropDuplicates(["topic", "partition", "offset"]), catalog)
+    assert same(spark_rows(landed), spark_rows(want))
