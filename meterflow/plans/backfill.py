@@ -61,8 +61,12 @@ class RunLog:
         self.path = path
 
     def _append(self, run_id: str, state: str, lo=None, hi=None, points=None, staged=None) -> None:
-        row = [(run_id, state, lo, hi, points, staged, time.time())]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        # One row built as a JVM-side plan: no Python rows to serialise.
+        values = (run_id, state, lo, hi, points, staged, time.time())
+        row = self.spark.range(1).select(
+            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, _LOG_SCHEMA.fields)]
+        )
+        row.write.mode("append").parquet(self.path)
 
     def open(self, lo: float | None, hi: float, points: str | None = None, staged: str | None = None) -> str:
         """Record a run's range, its per-sensor resume points or its staged rows."""
@@ -115,12 +119,25 @@ def recover(spark: SparkSession, readings: DataFrame, target: str, log: RunLog,
     return len(pending)
 
 
+def newest_bucket(spark: SparkSession, target: str) -> float | None:
+    """The target's greatest ``ts``, reading only its newest day partition.
+
+    The newest day comes from the partition values alone; only that day's
+    files are then scanned, so the cost does not grow with the table.
+    """
+    if not _exists(spark, target):
+        return None
+    days = _read_days(spark, target)
+    last_day = days.agg(F.max(DAY)).first()[0]
+    if last_day is None:
+        return None
+    return days.where(F.col(DAY) == F.lit(last_day)).agg(F.max("ts")).first()[0]
+
+
 def resume_from(spark: SparkSession, readings: DataFrame, target: str, base: float = DEFAULT_BASE,
                 width: int = 60) -> float:
     """Where a whole-table backfill resumes (the resume rule; one or two small jobs)."""
-    tmax = None
-    if _exists(spark, target):
-        tmax = read_table(spark, target).agg(F.max("ts")).first()[0]
+    tmax = newest_bucket(spark, target)
     tmax = 0.0 if tmax is None else float(tmax)
     if tmax >= base:
         return tmax + width
