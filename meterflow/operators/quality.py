@@ -174,13 +174,12 @@ def unknown_sensor_readings(readings: DataFrame, catalog: DataFrame) -> DataFram
     )
 
 
-def stale_sensors(readings: DataFrame, catalog: DataFrame, as_of, horizon: float = 3600.0) -> DataFrame:
+def stale_sensors(readings: DataFrame, catalog: DataFrame, as_of: float, horizon: float = 3600.0) -> DataFrame:
     """Catalog sensors with no arrival in ``[as_of - horizon, as_of]``.
 
-    ``as_of`` is a number or a one-value column expression; ``last_arrival``
-    is the latest arrival not after ``as_of``.
+    ``last_arrival`` is the latest arrival not after ``as_of`` (epoch seconds).
     """
-    t = F.lit(float(as_of)) if isinstance(as_of, (int, float)) else as_of
+    t = F.lit(float(as_of))
     upto = readings.where(F.col("TS_RECV") <= t).groupBy("sensor_id").agg(
         F.max("TS_RECV").alias("last_arrival")
     )

@@ -143,6 +143,7 @@ def live_site_load(spark: SparkSession, folder: str) -> DataFrame:
 
     per_sensor = live_power_view(_readings_stream(spark, folder))
     sinks.run(sinks.foreach_trigger(per_sensor, totals, f"{run}/checkpoint", "complete"))
+    catalog.unpersist()
     return spark.read.parquet(f"{run}/sink")
 
 
