@@ -56,12 +56,16 @@ def civil_fields(seconds: Column | str, zone: str) -> list[Column]:
 def civil_to_epoch(year, month, day, hour, minute, second, zone: str) -> Column:
     """Calendar fields read in ``zone`` as whole epoch seconds (double).
 
-    Invalid dates raise rather than roll over into the next month.
+    Invalid dates (a 31 April, a 25th hour) raise rather than roll over or
+    turn null, whatever the session's ANSI setting; null fields give null.
     """
-    ts = F.make_timestamp(
-        _col(year), _col(month), _col(day), _col(hour), _col(minute), _col(second), F.lit(zone)
-    )
-    return F.unix_seconds(ts).cast("double")
+    parts = [_col(c) for c in (year, month, day, hour, minute, second)]
+    ts = F.try_make_timestamp(*parts, F.lit(zone))
+    given = parts[0].isNotNull()
+    for p in parts[1:]:
+        given = given & p.isNotNull()
+    checked = F.when(ts.isNull() & given, F.raise_error(F.lit("invalid calendar date or time"))).otherwise(ts)
+    return F.unix_seconds(checked.cast("timestamp")).cast("double")
 
 
 def epoch_to_text(seconds: Column | str, zone: str) -> Column:

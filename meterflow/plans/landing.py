@@ -28,7 +28,7 @@ from meterflow.streaming.sinks import foreach_trigger, run
 # in one or two folders.
 OFFSET_RANGE = 1 << 20
 
-__all__ = ["OFFSET_RANGE", "land_feed", "new_messages", "quarantine", "remember"]
+__all__ = ["OFFSET_RANGE", "BadPayload", "land_feed", "new_messages", "quarantine", "remember"]
 
 
 def _ranged(df: DataFrame) -> DataFrame:
@@ -63,18 +63,31 @@ def quarantine(batch: DataFrame, catalog: DataFrame) -> DataFrame:
     return bad.unionByName(unknown.withColumn("reason", F.lit("unresolved_topic")))
 
 
+class BadPayload(ValueError):
+    """A strict landing met a message it cannot decode or resolve."""
+
+
 def land_feed(spark: SparkSession, feed_path: str, catalog: DataFrame, out: str,
-              trigger: dict | None = None) -> DataFrame:
+              trigger: dict | None = None, strict: bool = False) -> DataFrame:
     """Land the feed under ``out``: ``readings``, ``quarantine``, a ledger and a checkpoint.
 
+    By default bad messages go to the quarantine with a reason and the stream
+    runs on.  With ``strict`` the first trigger holding one stops the stream
+    before it lands anything, so a restart after the fix resumes there.
     Returns the landed readings (37 columns).
     """
     ledger = f"{out}/_ledger"
 
     def land(batch: DataFrame, batch_id: int) -> None:
         fresh = new_messages(spark, batch, batch_id, ledger).persist()
+        rejected = quarantine(fresh, catalog)
+        if strict:
+            first = rejected.select("partition", "offset", "reason").first()
+            if first is not None:
+                fresh.unpersist()
+                raise BadPayload(f"message {first['partition']}/{first['offset']}: {first['reason']}")
         decode_readings(fresh, catalog).write.mode("overwrite").parquet(f"{out}/readings/batch_id={batch_id}")
-        quarantine(fresh, catalog).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
         remember(fresh, batch_id, ledger)
         fresh.unpersist()
 

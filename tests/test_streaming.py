@@ -136,3 +136,13 @@ def test_feed_landing_survives_a_restart_without_landing_twice(spark):
     landed = land_feed(spark, landing, catalog, out)
     want = decode_readings(feed.dropDuplicates(["topic", "partition", "offset"]), catalog)
     assert same(spark_rows(landed), spark_rows(want))
+
+
+def test_strict_landing_stops_at_a_bad_payload(spark):
+    from meterflow.jobs import _catalog
+    from meterflow.plans.landing import land_feed
+
+    folder = data_dir("sf0.001")
+    with pytest.raises(Exception, match="not_numeric|field_count|empty|null|unresolved_topic"):
+        land_feed(spark, f"{folder}/feed_messages.parquet", _catalog(spark, folder),
+                  new_run_dir(spark, "strict"), strict=True)
