@@ -146,7 +146,15 @@ def bucket_align(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clock_skew_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.clock_ahead(_readings(spark, folder), CLOCK_AHEAD_LIMIT)
+    """Set aside readings with a clock far ahead; the rest is written as rollup input.
+
+    Returns the quarantined rows.
+    """
+    out = new_run_dir(spark, "clock-skew")
+    clean, held = slices.split_clock_skew(_readings(spark, folder), CLOCK_AHEAD_LIMIT)
+    clean.write.parquet(f"{out}/readings")
+    held.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def reading_dedup(spark: SparkSession, folder: str) -> DataFrame:

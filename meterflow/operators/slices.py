@@ -43,6 +43,11 @@ def clock_ahead(readings: DataFrame, max_ahead: float = 600.0) -> DataFrame:
     return readings.where(ahead > F.lit(float(max_ahead))).withColumn("ahead_s", ahead)
 
 
+def split_clock_skew(readings: DataFrame, max_ahead: float = 600.0) -> tuple[DataFrame, DataFrame]:
+    """(rollup input, quarantine): readings split on a device clock too far ahead."""
+    return clock_plausible(readings, max_ahead), clock_ahead(readings, max_ahead)
+
+
 def clock_plausible(readings: DataFrame, max_ahead: float = 600.0) -> DataFrame:
     """The complement of :func:`clock_ahead`: rows fit for rollups and watermarks.
 

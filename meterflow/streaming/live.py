@@ -21,15 +21,27 @@ from meterflow.spec import METER_SPEC, RollupSpec
 EVENT_TIME = "eventTime"
 
 
+# Device clocks further ahead of arrival than this are not trusted to move a
+# shared watermark.
+MAX_CLOCK_AHEAD = 600.0
+
+
 def with_event_time(readings: DataFrame, spec: RollupSpec = METER_SPEC,
-                    watermark: str | None = None) -> DataFrame:
+                    watermark: str | None = None, max_ahead: float = MAX_CLOCK_AHEAD) -> DataFrame:
     """Readings with a device-time ``eventTime``; rows without device time drop out.
 
     With ``watermark`` (e.g. ``"10 minutes"``) the column carries that
     event-time watermark, and windows built on it may be finalised and evicted.
+    One watermark serves every sensor, so readings whose device time runs more
+    than ``max_ahead`` seconds ahead of their arrival are left out first: a
+    single meter with a clock a day fast would otherwise make every other
+    meter's readings late.  They belong in the clock-skew quarantine.
     """
     rows = readings.where(F.col(spec.time).isNotNull()).withColumn(EVENT_TIME, epoch_to_timestamp(spec.time))
-    return rows.withWatermark(EVENT_TIME, watermark) if watermark else rows
+    if not watermark:
+        return rows
+    trusted = rows.where(F.col(spec.time) - F.col("TS_RECV") <= F.lit(float(max_ahead)))
+    return trusted.withWatermark(EVENT_TIME, watermark)
 
 
 def _window(spec: RollupSpec):

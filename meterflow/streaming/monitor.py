@@ -17,12 +17,14 @@ from meterflow.streaming import sinks
 
 
 def late_drop_counts(spark: SparkSession, readings: DataFrame, run_dir: str, delay_seconds: float = 600.0,
-                     width: int = 60, trigger: dict | None = None) -> DataFrame:
+                     width: int = 60, trigger: dict | None = None, max_ahead: float = 600.0) -> DataFrame:
     """Per sensor, streamed readings an event-time watermark would discard.
 
     A trigger's watermark is the largest device time of all earlier triggers
     minus ``delay_seconds``, as Spark computes it; a reading is late when its
-    window of ``width`` seconds had ended by then.
+    window of ``width`` seconds had ended by then.  Readings whose clock runs
+    more than ``max_ahead`` seconds ahead of arrival neither move the
+    watermark nor count, as in the watermarked rollups.
     """
     marks, late_dir = f"{run_dir}/marks", f"{run_dir}/late"
 
@@ -31,7 +33,8 @@ def late_drop_counts(spark: SparkSession, readings: DataFrame, run_dir: str, del
         if path_exists(spark, marks):
             earlier = (spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
                        .agg(F.max("max_ts")).first()[0])
-        rows = batch.where(F.col("TS").isNotNull())
+        rows = batch.where(F.col("TS").isNotNull()
+                           & (F.col("TS") - F.col("TS_RECV") <= F.lit(float(max_ahead))))
         rows.agg(F.max("TS").alias("max_ts")).write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
         if earlier is None:
             return

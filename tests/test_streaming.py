@@ -146,3 +146,18 @@ def test_strict_landing_stops_at_a_bad_payload(spark):
     with pytest.raises(Exception, match="not_numeric|field_count|empty|null|unresolved_topic"):
         land_feed(spark, f"{folder}/feed_messages.parquet", _catalog(spark, folder),
                   new_run_dir(spark, "strict"), strict=True)
+
+
+def test_a_fast_clock_does_not_make_other_sensors_late(spark):
+    # Made-up readings: sensor "fast" reports a device time a day ahead of its
+    # arrival; the others are punctual and must all be rolled up.
+    folder = new_run_dir(spark, "fast-clock")
+    batches = [
+        [dict(sensor_id="fast", TS_RECV=T0, TS=T0 + 86400, W=1.0)],
+        [dict(sensor_id="s", TS_RECV=T0 + 5, TS=T0 + 5, W=10.0)],
+        [dict(sensor_id="s", TS_RECV=T0 + 7200, TS=T0 + 7200, W=20.0)],
+    ]
+    land(spark, folder, batches)
+    stream = stream_readings(spark, folder, max_files_per_trigger=1)
+    got = means(run_stream(spark, windowed_rollup(stream, watermark="10 minutes"), "append"))
+    assert got == {0: (10.0, 1)}
