@@ -40,10 +40,12 @@ def _last_fields(spec: RollupSpec) -> list[str]:
 def ordered_aggregates(spec: RollupSpec = METER_SPEC) -> list[Column]:
     """The first and last picks of a spec (they need the bucket's row order)."""
     order = _order(spec)
-    return [
-        F.min_by(F.struct(*[F.col(c) for c in _first_fields(spec)]), order).alias(_FIRST),
-        F.max_by(F.struct(*[F.col(c) for c in _last_fields(spec)]), order).alias(_LAST),
-    ]
+    out = []
+    if _first_fields(spec):
+        out.append(F.min_by(F.struct(*[F.col(c) for c in _first_fields(spec)]), order).alias(_FIRST))
+    if _last_fields(spec):
+        out.append(F.max_by(F.struct(*[F.col(c) for c in _last_fields(spec)]), order).alias(_LAST))
+    return out
 
 
 def plain_aggregates(spec: RollupSpec = METER_SPEC) -> list[Column]:
@@ -97,9 +99,9 @@ def rollup(readings: DataFrame, spec: RollupSpec = METER_SPEC) -> DataFrame:
         BUCKET, F.floor(F.col(spec.time) / F.lit(float(spec.width))).cast("bigint")
     )
     keys = [spec.key, BUCKET]
-    ends = rows.groupBy(*keys).agg(*ordered_aggregates(spec))
     sums = rows.groupBy(*keys).agg(*plain_aggregates(spec))
-    joined = sums.join(ends, keys, "inner")
+    ordered = ordered_aggregates(spec)
+    joined = sums.join(rows.groupBy(*keys).agg(*ordered), keys, "inner") if ordered else sums
     start = (F.col(BUCKET) * F.lit(spec.width)).cast("double")
     return joined.select(*rollup_projection(spec), start.alias("ts"))
 

@@ -148,3 +148,18 @@ def test_catalog_rules(spark):
     assert [r.f for r in fam.collect()] == ["rish", "sch", "temp", "dht", "", None]
     path = spark.createDataFrame([("x", "", "m"), (None, "a", "m")], "l string, f string, m string")
     assert [r.t for r in path.select(topic_path("l", "f", "m").alias("t")).collect()] == ["data/x//m", None]
+
+
+def test_a_second_spec_with_other_measures(spark):
+    from meterflow.spec import RollupSpec
+
+    # A made-up gauge-only family: one mean, no power factor, counters or firsts.
+    temp = RollupSpec(name="temp_1", means=("W",), ratios=(), firsts=(), lasts=("TS_RECV",), deltas=(),
+                      width=120, rows_per_second=0.5)
+    out = rollup(readings(spark, GOLDEN), temp)
+    assert out.columns == ["sensor_id", "W", "TS_RECV", "data_percent", "ts"]
+    got = {(r.sensor_id, r.ts - T0): r for r in out.collect()}
+    assert set(got) == {("a", 0), ("a", 120), ("b", 0)}
+    a0 = got[("a", 0)]
+    assert a0.W == pytest.approx(650 / 4) and a0.TS_RECV - T0 == 90.5
+    assert a0.data_percent == pytest.approx(5 / 60 * 100)
