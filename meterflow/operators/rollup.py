@@ -83,9 +83,9 @@ def rollup_projection(spec: RollupSpec = METER_SPEC) -> list[Column]:
 def rollup(readings: DataFrame, spec: RollupSpec = METER_SPEC) -> DataFrame:
     """Roll readings up to one row per sensor and bucket (batch).
 
-    Rows with a null device time are ignored; every other row counts, repeats
-    included.  Buckets without readings produce no row.  The bucket start is
-    the last column, ``ts``.
+    Rows with a null device time or a null key are ignored; every other row
+    counts, repeats included.  Buckets without readings produce no row.  The
+    bucket start is the last column, ``ts``.
 
     The work is split in two aggregates over the same keys.  Means and counts
     run as a hash aggregate over the gauge columns.  First and last, which
@@ -95,7 +95,7 @@ def rollup(readings: DataFrame, spec: RollupSpec = METER_SPEC) -> DataFrame:
     Sorting nine columns instead of all twenty-nine is what makes this
     cheaper than one aggregate holding every formula.
     """
-    rows = readings.where(F.col(spec.time).isNotNull()).withColumn(
+    rows = readings.where(F.col(spec.time).isNotNull() & F.col(spec.key).isNotNull()).withColumn(
         BUCKET, F.floor(F.col(spec.time) / F.lit(float(spec.width))).cast("bigint")
     )
     keys = [spec.key, BUCKET]

@@ -28,7 +28,7 @@ MAX_CLOCK_AHEAD = 600.0
 
 def with_event_time(readings: DataFrame, spec: RollupSpec = METER_SPEC,
                     watermark: str | None = None, max_ahead: float = MAX_CLOCK_AHEAD) -> DataFrame:
-    """Readings with a device-time ``eventTime``; rows without device time drop out.
+    """Readings with a device-time ``eventTime``; rows without device time or key drop out.
 
     With ``watermark`` (e.g. ``"10 minutes"``) the column carries that
     event-time watermark, and windows built on it may be finalised and evicted.
@@ -37,7 +37,8 @@ def with_event_time(readings: DataFrame, spec: RollupSpec = METER_SPEC,
     single meter with a clock a day fast would otherwise make every other
     meter's readings late.  They belong in the clock-skew quarantine.
     """
-    rows = readings.where(F.col(spec.time).isNotNull()).withColumn(EVENT_TIME, epoch_to_timestamp(spec.time))
+    rows = (readings.where(F.col(spec.time).isNotNull() & F.col(spec.key).isNotNull())
+            .withColumn(EVENT_TIME, epoch_to_timestamp(spec.time)))
     if not watermark:
         return rows
     trusted = rows.where(F.col(spec.time) - F.col("TS_RECV") <= F.lit(float(max_ahead)))
