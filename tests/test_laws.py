@@ -76,3 +76,77 @@ def test_meter_resets_with_a_minute_full_of_copies(spark):
     got = sorted((tuple(r) for r in meter_resets(df.repartition(5)).collect()), key=repr)
     assert got == brute_resets(rows)
     assert len(got) == 2
+
+
+def test_target_dedup_keeps_one_whole_stored_row_per_key(spark):
+    from meterflow.schema import ROLLUP_COLUMNS
+    from meterflow.sources.tables import read_rollups
+
+    path = data_dir("odd")
+    stored = read_rollups(spark, f"{path}/minute_rollups.parquet")
+    out = jobs.target_dedup(spark, path)
+    rows: dict = {}
+    for r in stored.collect():
+        rows.setdefault((r.sensor_id, r.ts), []).append(tuple(r))
+    got = out.collect()
+    assert len(got) == len(rows)
+    assert any(len(v) > 1 for v in rows.values())
+    for r in got:
+        copies = rows[(r.sensor_id, r.ts)]
+        assert r.copies == len(copies)
+        kept = tuple(r[c] for c in ROLLUP_COLUMNS)
+        assert any(all((a is None and b is None) or a == b for a, b in zip(kept, c)) for c in copies)
+
+
+def _window_rows(df):
+    from meterflow.streaming.live import window_rows
+
+    return {(r.sensor_id, r.ts): r for r in window_rows(df).collect()}
+
+
+@pytest.mark.parametrize("name", ["kafka_live_rollup", "stream_watermark"])
+def test_watermarked_rollups_emit_only_closed_windows_with_final_values(spark, name):
+    from meterflow.operators.decode import decode_readings
+    from meterflow.operators.slices import clock_plausible
+    from meterflow.streaming import jobs as live
+    from meterflow.streaming.live import windowed_rollup
+
+    path = data_dir("sf0.01")
+    if name == "kafka_live_rollup":
+        feed = spark.read.parquet(f"{path}/feed_messages.parquet").where("topic = 'data'")
+        source = decode_readings(feed, jobs._catalog(spark, path))
+    else:
+        source = jobs._readings(spark, path)
+    trusted = clock_plausible(source.where("TS IS NOT NULL"))
+    batch = _window_rows(windowed_rollup(trusted))
+    emitted = _window_rows(getattr(live, name)(spark, path))
+    assert emitted, "no window was emitted"
+    newest = trusted.agg({"TS": "max"}).first()[0]
+    for key, row in emitted.items():
+        want = batch[key]
+        for c in ("W", "VA", "srl", "TS_RECV", "FwdWh", "data_percent"):
+            assert (row[c] is None and want[c] is None) or row[c] == pytest.approx(want[c])
+    # Every window that closed before the newest reading's watermark is out.
+    closed = {k for k in batch if k[1] + 60 <= newest - 600}
+    assert closed <= set(emitted)
+
+
+def test_microbatch_summary_accounts_for_every_valid_payload(spark):
+    from meterflow.operators.decode import decode_payloads
+    from meterflow.streaming import jobs as live
+
+    path = data_dir("sf0.01")
+    summary = live.microbatch_summary(spark, path).collect()
+    payloads = decode_payloads(spark.read.parquet(f"{path}/feed_messages.parquet"))
+    assert sum(r.payloads for r in summary) == payloads.count()
+    total_w = sum(r.W * r.payloads for r in summary if r.W is not None)
+    assert total_w / sum(r.payloads for r in summary) == pytest.approx(
+        payloads.agg({"W": "avg"}).first()[0], rel=1e-2)
+
+
+def test_console_sink_reads_the_whole_feed(spark):
+    from meterflow.streaming import jobs as live
+
+    path = data_dir("sf0.001")
+    progress = live.console_sink(spark, path).collect()
+    assert sum(r.input_rows for r in progress) == spark.read.parquet(f"{path}/feed_messages.parquet").count()
