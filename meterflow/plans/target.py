@@ -1,11 +1,11 @@
 """The rollup table as a maintained target: append, upsert, clean and rebuild.
 
 The table is Parquet partitioned by ``day``, the UTC day of ``ts`` counted
-from the epoch.  Every change that
-replaces rows rewrites only the days it touches: the merged days are first
-written to a staging folder (cutting the lineage back to the table being
-replaced), then swapped in with a dynamic partition overwrite.  Replaying a
-merge after a failure gives the same table, so reruns are harmless.
+from the epoch.  Every change that replaces rows rewrites only the days it
+touches: the merged days are first written to a staging folder (cutting the
+lineage back to the table being replaced), then swapped in with a dynamic
+partition overwrite.  Replaying a merge after a failure gives the same
+table, so reruns are harmless.
 """
 
 from __future__ import annotations
