@@ -36,6 +36,7 @@ from meterflow.plans.target import (
     write_table,
 )
 from meterflow.spec import METER_SPEC, RollupSpec
+from meterflow.workspace import discard
 
 _LOG_SCHEMA = StructType([
     StructField("run_id", StringType(), False),
@@ -217,6 +218,7 @@ def backfill_catch_up(spark: SparkSession, readings: DataFrame, target: str, end
             write_table(part, target, mode="append", rebalance=False)
         previous_end = hi
     log.close(run_id)
+    discard(spark, staged_dir)
     return _appended(spark, target, first, stop)
 
 

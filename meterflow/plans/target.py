@@ -18,7 +18,7 @@ from meterflow.operators.slices import time_slice
 from meterflow.schema import ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from meterflow.sources.files import path_exists
 from meterflow.spec import METER_SPEC, RollupSpec
-from meterflow.workspace import new_run_dir
+from meterflow.workspace import discard, new_run_dir
 
 KEY = ["sensor_id", "ts"]
 DAY = "day"
@@ -73,6 +73,7 @@ def _replace_days(spark: SparkSession, target: str, merged: DataFrame) -> None:
     write_table(merged, staged, mode="overwrite")
     (_read_days(spark, staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(target))
+    discard(spark, staged)
 
 
 def upsert(spark: SparkSession, target: str, new_rows: DataFrame) -> None:
@@ -85,10 +86,11 @@ def upsert(spark: SparkSession, target: str, new_rows: DataFrame) -> None:
     fresh = read_table(spark, staged_dir)
     if not _exists(spark, target):
         _replace_days(spark, target, fresh)
-        return
-    current = _read_days(spark, target).join(_touched_days(fresh), DAY, "left_semi")
-    kept = current.select(*ROLLUP_COLUMNS).join(fresh.select(*KEY), KEY, "left_anti")
-    _replace_days(spark, target, kept.unionByName(fresh))
+    else:
+        current = _read_days(spark, target).join(_touched_days(fresh), DAY, "left_semi")
+        kept = current.select(*ROLLUP_COLUMNS).join(fresh.select(*KEY), KEY, "left_anti")
+        _replace_days(spark, target, kept.unionByName(fresh))
+    discard(spark, staged_dir)
 
 
 def append_new(spark: SparkSession, target: str, new_rows: DataFrame) -> DataFrame:
@@ -105,6 +107,7 @@ def append_new(spark: SparkSession, target: str, new_rows: DataFrame) -> DataFra
         fresh = fresh.join(existing, KEY, "left_anti")
     added_dir = new_run_dir(spark, "append-rows")
     write_table(fresh.select(*ROLLUP_COLUMNS), added_dir, mode="overwrite")
+    discard(spark, staged_dir)
     added = read_table(spark, added_dir)
     write_table(added, target, mode="append")
     return added

@@ -38,3 +38,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder no other run uses, for one job's tables and checkpoints."""
     return f"{checkpoint_root(spark)}/meterflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run made with :func:`new_run_dir` and no longer reads.
+
+    Only staging folders a job created itself in the same call are passed
+    here; tables, inputs and anything named by a caller are never removed.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
