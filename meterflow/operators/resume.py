@@ -30,10 +30,16 @@ def _start(target_max: Column, source_min: Column, base: float, width: int) -> C
 
 def resume_point(source: DataFrame, target: DataFrame, base: float = DEFAULT_BASE,
                  width: int = 60) -> DataFrame:
-    """One row, ``start_ts``: where a whole-table backfill resumes."""
-    tmax = target.agg(F.max(F.col("ts").cast("double")).alias("tmax"))
-    smin = source.agg(F.min("TS").alias("smin"))
-    return tmax.crossJoin(smin).select(_start(F.col("tmax"), F.col("smin"), base, width).alias("start_ts"))
+    """One row, ``start_ts``: where a whole-table backfill resumes.
+
+    Both extremes come from one aggregate over the two tables' single
+    relevant columns, side by side.
+    """
+    none = F.lit(None).cast("double")
+    stored = target.select(F.col("ts").cast("double").alias("t"), none.alias("s"))
+    read = source.select(none.alias("t"), F.col("TS").cast("double").alias("s"))
+    ends = stored.unionByName(read).agg(F.max("t").alias("tmax"), F.min("s").alias("smin"))
+    return ends.select(_start(F.col("tmax"), F.col("smin"), base, width).alias("start_ts"))
 
 
 def sensor_resume_points(source: DataFrame, target: DataFrame, base: float = DEFAULT_BASE,
