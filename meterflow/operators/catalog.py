@@ -14,7 +14,7 @@ from meterflow.functions.catalog import sensor_family, topic_path
 
 # Every field is read as text: a JSON number keeps its literal spelling, so a
 # channel written as 3 or as "3" reads the same, and text stays verbatim.
-_RECORDS = "array<struct<sensor_id:string,location:string,channel:string,mac_id:string>>"
+_RECORD = "struct<sensor_id:string,location:string,channel:string,mac_id:string>"
 
 REQUIRED = ("sensor_id", "location", "channel", "mac_id")
 
@@ -29,11 +29,14 @@ def catalog_records(pages: DataFrame) -> DataFrame:
 
     Missing or null fields are null; ``channel`` is an integer or null when it
     is not one.  Extra keys are ignored.  A body that is not a JSON array
-    contributes no records.
+    contributes no records.  The array is split into elements before each is
+    read as a record, so one malformed element becomes one incomplete record
+    instead of hiding the rest of its page.
     """
-    exploded = pages.select(
-        "page_id", F.posexplode(F.from_json("body", _RECORDS)).alias("pos", "r")
+    elements = pages.select(
+        "page_id", F.posexplode(F.from_json("body", "array<string>")).alias("pos", "raw")
     )
+    exploded = elements.select("page_id", "pos", F.from_json("raw", _RECORD).alias("r"))
     return exploded.select(
         "page_id",
         F.col("pos").cast("int").alias("pos"),

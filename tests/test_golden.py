@@ -132,7 +132,8 @@ def test_catalog_rules(spark):
              '{"sensor_id":"e","location":"south","channel":9,"mac_id":"5"},'
              '{"sensor_id":"a","location":"east","channel":3,"mac_id":"6"},'
              '{"sensor_id":"f","channel":1,"mac_id":"7"},'
-             '{"sensor_id":"g","location":"west","channel":"three","mac_id":"8"}]')
+             '{"sensor_id":"g","location":"west","channel":"three","mac_id":"8"},'
+             '17]')
     pages = spark.createDataFrame([(2, None, body2), (1, None, body1)], "page_id bigint, fetched_at timestamp, body string")
     records = cat.catalog_records(pages)
     current = {r.sensor_id: r.topic for r in cat.catalog_load(records).collect()}
@@ -141,7 +142,8 @@ def test_catalog_rules(spark):
         "d": "data/south/dht/4", "e": "data/south//5",
     }
     rejects = {r.sensor_id: r.missing for r in cat.catalog_rejects(records).collect()}
-    assert rejects == {"f": "location", "g": "channel"}
+    assert rejects == {"f": "location", "g": "channel", None: "sensor_id"}
+    assert records.where("page_id = 2").count() == 6
     moves = cat.sensor_moves(records).collect()
     assert [(m.sensor_id, m.records, m.first_location, m.current_location) for m in moves] == [("a", 2, "north", "east")]
     fam = spark.createDataFrame([(1,), (3,), (5,), (7,), (9,), (None,)], "c int").select(sensor_family("c").alias("f"))
