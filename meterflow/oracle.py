@@ -8,8 +8,8 @@ result independently of Spark; the tests compare the two.  The SQL lives in
 current catalog, decoded messages) are substituted into ``${name}`` slots.
 Jobs whose result is open by definition (approximate, or "any copy") or not
 fixed (console output, watermark timing) have no statement; the exact
-``latency_quantiles.sql`` and ``daily_sensors.sql`` are the references the
-tests hold the approximate jobs to, within their error bounds.
+``latency_quantiles.sql`` and ``daily_sensors.sql`` state the exact values
+the tests hold the approximate jobs to, within their error bounds.
 """
 
 from __future__ import annotations

@@ -30,8 +30,8 @@ class RollupSpec:
     lasts: tuple[str, ...] = ("TS_RECV",) + tuple(COUNTERS)
     # (output, counter): last minus first of the counter inside the bucket.
     deltas: tuple[tuple[str, str], ...] = (("delta_FwdWh", "FwdWh"),)
-    # Replays the original formula's slip in which every energy counter of
-    # the rollup carried the closing FwdWh.
+    # Replays the legacy formula found in older stored rows, in which every
+    # energy counter of the rollup carried the closing FwdWh.
     legacy_counters: bool = False
     output: tuple[str, ...] = field(default=())
 
