@@ -38,11 +38,14 @@ def arrival_latency_stats(readings: DataFrame, late_after: float = 60.0) -> Data
     )
 
 
-def approx_latency_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_latency_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per sensor, approximate 50th, 95th and 99th percentile of arrival delay.
 
     Each sensor's quantile sketch is built on the map side and merged, so a
-    busy sensor costs no more shuffle than a quiet one.
+    busy sensor costs no more shuffle than a quiet one.  A reported value's
+    rank is within n / ``accuracy`` of the exact one; the default keeps that
+    at a tenth of a percent while each sketch stays a few thousand entries,
+    which matters when there are millions of sensors.
     """
     q = F.percentile_approx("latency", [0.5, 0.95, 0.99], accuracy).alias("q")
     return latency(readings).groupBy("sensor_id").agg(q).select(
