@@ -78,26 +78,32 @@ def sensor_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gauge_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and minute, the mean of each of the 20 gauges over its non-null values."""
     return rollup.gauge_means(_readings(spark, folder))
 
 
 def bucket_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and minute, the serial number of the earliest reading, null kept."""
     return rollup.bucket_first(_readings(spark, folder))
 
 
 def bucket_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and minute, arrival time and the four energy counters of the latest reading."""
     return rollup.bucket_last(_readings(spark, folder))
 
 
 def power_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and minute, overall and per-phase power factor as mean W over mean VA."""
     return rollup.power_factor(_readings(spark, folder))
 
 
 def energy_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and minute, the energy counted inside the minute: last minus first FwdWh."""
     return rollup.energy_delta(_readings(spark, folder))
 
 
 def completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and minute, rows received as a percentage of the 60 expected, uncapped."""
     return rollup.completeness(_readings(spark, folder))
 
 
@@ -108,40 +114,49 @@ def spec_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_counters_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The minute rollup with the legacy counters: all four carry the closing FwdWh."""
     return rollup.rollup(_readings(spark, folder), METER_SPEC.with_legacy_counters())
 
 
 def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rollup over epoch-aligned hours, completeness against 3,600 rows."""
     return rollup.rollup(_readings(spark, folder), METER_SPEC.with_width(3600))
 
 
 def nonempty_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensor minutes that hold readings, with how many; empty minutes are absent."""
     return rollup.nonempty_buckets(_readings(spark, folder))
 
 
 def mean_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean real power over the whole readings table, as one row."""
     return rollup.mean_power(_readings(spark, folder))
 
 
 # Row-level ------------------------------------------------------------------
 
 def readings_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading, checked against and ordered by the 37-column layout."""
     return _readings(spark, folder)
 
 
 def time_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose device time falls in the readings span, start included, end excluded."""
     return slices.time_slice(_readings(spark, folder), SPAN_START, SPAN_END)
 
 
 def sensor_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of the listed sensors, exact ids, within the readings span."""
     return slices.sensor_slice(_readings(spark, folder), SLICE_SENSORS, SPAN_START, SPAN_END)
 
 
 def event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading with ``eventTime``, the instant of its device time."""
     return slices.event_time(_readings(spark, folder))
 
 
 def bucket_align(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading's device time with the start of its minute."""
     return slices.bucket_align(_readings(spark, folder), 60)
 
 
@@ -177,47 +192,57 @@ def civil_to_epoch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def epoch_to_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A readable Asia/Kolkata date-time label for every stored rollup minute."""
     ts = _rollups(spark, folder).select(F.col("ts").cast("double").alias("ts")).distinct()
     return ts.withColumn("label", epoch_to_text("ts", ZONE))
 
 
 def arrival_epoch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each broker message's arrival timestamp as epoch seconds with milliseconds."""
     return decode.arrival_seconds(_feed(spark, folder))
 
 
 # Catalog --------------------------------------------------------------------------
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record of the fetched catalog pages, in catalog order, incomplete ones too."""
     return _records(spark, folder)
 
 
 def catalog_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The current catalog: one record per sensor with its family and message topic."""
     return _catalog(spark, folder)
 
 
 def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog records that cannot be used, naming the first missing field."""
     return cat.catalog_rejects(_records(spark, folder))
 
 
 def sensor_family(spark: SparkSession, folder: str) -> DataFrame:
+    """The family name of every catalog record's channel."""
     return cat.with_family(_records(spark, folder))
 
 
 def topic_path(spark: SparkSession, folder: str) -> DataFrame:
+    """The message topic every catalog record would produce."""
     return cat.with_topic(_records(spark, folder))
 
 
 def sensor_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors registered more than once, with their first and current location."""
     return cat.sensor_moves(_records(spark, folder))
 
 
 def topic_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics that two or more current sensors would claim."""
     return cat.topic_collisions(_catalog(spark, folder))
 
 
 # Feed ----------------------------------------------------------------------------
 
 def message_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every broker message with key and value decoded to text."""
     return decode.message_decode(_feed(spark, folder))
 
 
@@ -237,22 +262,27 @@ def topic_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid payloads split into 35 numbers, device time named ``timestamp``."""
     return decode.decode_payloads(_feed(spark, folder))
 
 
 def decode_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid payloads as readings, one per catalog sensor holding the message's topic."""
     return decode.decode_readings(_feed(spark, folder), _catalog(spark, folder))
 
 
 def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker messages whose payload cannot be decoded, with the reason."""
     return decode.payload_rejects(_feed(spark, folder))
 
 
 def topic_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every broker message with the current sensor holding its topic, or null."""
     return decode.topic_lookup(_feed(spark, folder), _catalog(spark, folder))
 
 
 def unresolved_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, well-formed messages no current sensor holds."""
     return decode.unresolved_messages(_feed(spark, folder), _catalog(spark, folder))
 
 
@@ -266,10 +296,12 @@ def land_feed_readings(spark: SparkSession, folder: str) -> DataFrame:
 # Resume points and backfills -------------------------------------------------------------
 
 def resume_point(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a whole-table backfill of the stored rollup table resumes."""
     return resume.resume_point(_readings(spark, folder), _rollups(spark, folder))
 
 
 def sensor_resume_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each reporting sensor's own backfill resumes."""
     return resume.sensor_resume_points(_readings(spark, folder), _rollups(spark, folder))
 
 
@@ -341,38 +373,47 @@ def late_reading_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 # Quality and reports ---------------------------------------------------------------
 
 def arrival_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: readings, late readings (over 60 s) and arrival delay statistics."""
     return quality.arrival_latency_stats(_readings(spark, folder))
 
 
 def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, approximate median, 95th and 99th percentile of arrival delay."""
     return quality.approx_latency_quantiles(_readings(spark, folder))
 
 
 def approx_daily_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct sensors reporting on each UTC day."""
     return quality.approx_daily_sensors(_readings(spark, folder))
 
 
 def meter_resets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point where a sensor's energy counter fell between neighbouring readings."""
     return quality.meter_resets(_readings(spark, folder))
 
 
 def gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's runs of empty minutes between minutes with readings."""
     return quality.gap_report(_readings(spark, folder))
 
 
 def daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC day: readings, minutes with readings, percent of 86,400."""
     return quality.daily_completeness(_readings(spark, folder))
 
 
 def daily_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC day: first and last FwdWh and their difference."""
     return quality.daily_energy(_readings(spark, folder))
 
 
 def sensor_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: rows, device and arrival time ranges, minutes covered."""
     return quality.sensor_activity(_readings(spark, folder))
 
 
 def unknown_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings from ids the catalog lacks, with the id they most likely mean."""
     return quality.unknown_sensor_readings(_readings(spark, folder), _catalog(spark, folder))
 
 
@@ -383,26 +424,32 @@ def stale_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Total real power per catalog location and minute, summing sensor means."""
     return reports.site_load(_readings(spark, folder), _catalog(spark, folder))
 
 
 def peak_demand_topk(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC day, the three minutes of highest mean real power."""
     return reports.peak_demand_topk(_readings(spark, folder), 3)
 
 
 def phase_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and minute, the phase-current imbalance in percent."""
     return reports.phase_imbalance(_readings(spark, folder))
 
 
 def low_power_factor_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor minutes whose power factor is below 0.8."""
     return reports.low_power_factor_minutes(_readings(spark, folder), LOW_PF)
 
 
 def legacy_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, stored rows written by the legacy formula (four equal counters)."""
     return reports.legacy_rows(_rollups(spark, folder))
 
 
 def rollup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored minutes against a fresh rollup of the readings, key by key."""
     return reports.rollup_audit(_readings(spark, folder), _rollups(spark, folder))
 
 

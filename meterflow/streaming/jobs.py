@@ -60,6 +60,7 @@ def stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and one-minute window of streamed readings, the mean real power."""
     return _complete(spark, live_power_view(_readings_stream(spark, folder)), "live-power")
 
 
@@ -84,6 +85,7 @@ def kafka_envelope_view(feed: DataFrame, topic: str = "data") -> DataFrame:
 
 
 def kafka_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of the broker topic that carries every sensor, as they stream in."""
     return _append(spark, kafka_envelope_view(_feed_stream(spark, folder)), "kafka-envelope")
 
 
@@ -102,6 +104,7 @@ def topic_stream_view(feed: DataFrame, topic: str | None = None) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every streamed message as topic text, payload text and arrival time."""
     return _append(spark, topic_stream_view(_feed_stream(spark, folder)), "topic-stream")
 
 
