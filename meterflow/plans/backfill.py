@@ -28,13 +28,13 @@ from meterflow.operators.rollup import rollup
 from meterflow.plans.target import (
     DAY,
     KEY,
-    _exists,
     _read_days,
     _touched_days,
     read_table,
     rollup_range,
     write_table,
 )
+from meterflow.sources.files import path_exists
 from meterflow.spec import METER_SPEC, RollupSpec
 from meterflow.workspace import discard
 
@@ -80,7 +80,7 @@ class RunLog:
 
     def pending(self) -> list:
         """Runs that were opened and never marked done (a handful of rows)."""
-        if not _exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             return []
         log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
         done = log.where(F.col("state") == "done").select("run_id")
@@ -94,7 +94,7 @@ def default_log(target: str) -> str:
 
 def _append_missing(spark: SparkSession, target: str, rows: DataFrame) -> None:
     # Append only keys the target lacks; used when replaying an interrupted run.
-    if _exists(spark, target):
+    if path_exists(spark, target):
         existing = (_read_days(spark, target)
                     .join(_touched_days(rows), DAY, "left_semi").select(*KEY))
         rows = rows.join(existing, KEY, "left_anti")
@@ -126,7 +126,7 @@ def newest_bucket(spark: SparkSession, target: str) -> float | None:
     The newest day comes from the partition values alone; only that day's
     files are then scanned, so the cost does not grow with the table.
     """
-    if not _exists(spark, target):
+    if not path_exists(spark, target):
         return None
     days = _read_days(spark, target)
     last_day = days.agg(F.max(DAY)).first()[0]

@@ -84,7 +84,7 @@ def upsert(spark: SparkSession, target: str, new_rows: DataFrame) -> None:
     staged_dir = new_run_dir(spark, "upsert-input")
     write_table(new_rows, staged_dir, mode="overwrite")
     fresh = read_table(spark, staged_dir)
-    if not _exists(spark, target):
+    if not path_exists(spark, target):
         _replace_days(spark, target, fresh)
     else:
         current = _read_days(spark, target).join(_touched_days(fresh), DAY, "left_semi")
@@ -102,7 +102,7 @@ def append_new(spark: SparkSession, target: str, new_rows: DataFrame) -> DataFra
     staged_dir = new_run_dir(spark, "append-input")
     write_table(new_rows, staged_dir, mode="overwrite")
     fresh = read_table(spark, staged_dir)
-    if _exists(spark, target):
+    if path_exists(spark, target):
         existing = _read_days(spark, target).join(_touched_days(fresh), DAY, "left_semi").select(*KEY)
         fresh = fresh.join(existing, KEY, "left_anti")
     added_dir = new_run_dir(spark, "append-rows")
@@ -113,10 +113,6 @@ def append_new(spark: SparkSession, target: str, new_rows: DataFrame) -> DataFra
     return added
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
 def _read_days(spark: SparkSession, path: str) -> DataFrame:
     # Rows with their day partition column, so joins on it prune partitions;
     # a table without files reads as empty.

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from meterflow.jobs import INCOMER, _catalog
 from meterflow.plans import landing, target
-from meterflow.plans.target import _exists
 from meterflow.sources.feed import stream_feed
+from meterflow.sources.files import path_exists
 from meterflow.sources.readings import stream_readings
 from meterflow.streaming import monitor, sinks
 from meterflow.streaming.live import (
@@ -49,7 +49,7 @@ def _complete(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def _append(spark: SparkSession, df: DataFrame, name: str, mode: str = "append") -> DataFrame:
     run = new_run_dir(spark, name)
     sinks.run(sinks.append_to_table(df, f"{run}/sink", f"{run}/checkpoint", mode))
-    if not _exists(spark, f"{run}/sink"):
+    if not path_exists(spark, f"{run}/sink"):
         return spark.createDataFrame([], df.schema)
     return sinks.read_batches(spark, f"{run}/sink")
 
@@ -124,7 +124,7 @@ def stream_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
         fresh.unpersist()
 
     sinks.run(sinks.foreach_trigger(_feed_stream(spark, folder), keep_new, f"{run}/checkpoint"))
-    if not _exists(spark, sink):
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], "key binary, value binary, topic string, partition int, "
                                          "offset bigint, timestamp timestamp")
     return sinks.read_batches(spark, sink)
