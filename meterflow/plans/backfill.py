@@ -28,8 +28,8 @@ from meterflow.operators.rollup import rollup
 from meterflow.plans.target import (
     DAY,
     KEY,
-    _read_days,
-    _touched_days,
+    read_with_days,
+    touched_days,
     read_table,
     rollup_range,
     write_table,
@@ -95,8 +95,8 @@ def default_log(target: str) -> str:
 def _append_missing(spark: SparkSession, target: str, rows: DataFrame) -> None:
     # Append only keys the target lacks; used when replaying an interrupted run.
     if path_exists(spark, target):
-        existing = (_read_days(spark, target)
-                    .join(_touched_days(rows), DAY, "left_semi").select(*KEY))
+        existing = (read_with_days(spark, target)
+                    .join(touched_days(rows), DAY, "left_semi").select(*KEY))
         rows = rows.join(existing, KEY, "left_anti")
     write_table(rows, target, mode="append")
 
@@ -128,7 +128,7 @@ def newest_bucket(spark: SparkSession, target: str) -> float | None:
     """
     if not path_exists(spark, target):
         return None
-    days = _read_days(spark, target)
+    days = read_with_days(spark, target)
     last_day = days.agg(F.max(DAY)).first()[0]
     if last_day is None:
         return None
@@ -205,7 +205,7 @@ def backfill_catch_up(spark: SparkSession, readings: DataFrame, target: str, end
     staged_dir = log.path.rstrip("/") + f".stage-{uuid.uuid4().hex[:12]}"
     write_table(rollup_range(readings, first, stop, spec), staged_dir, mode="overwrite")
     run_id = log.open(first, stop, staged=staged_dir)
-    staged = _read_days(spark, staged_dir)
+    staged = read_with_days(spark, staged_dir)
     idx = F.floor((F.col("ts") - F.lit(first)) / F.lit(step)).cast("bigint")
     busy = sorted(r[0] for r in staged.select(idx.alias("i")).distinct().collect())
     previous_end = first

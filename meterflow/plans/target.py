@@ -64,14 +64,15 @@ def create_table(spark: SparkSession, rows: DataFrame, path: str) -> None:
     write_table(rows, path, mode="overwrite")
 
 
-def _touched_days(rows: DataFrame) -> DataFrame:
+def touched_days(rows: DataFrame) -> DataFrame:
+    """The distinct day partitions that rollup rows fall in."""
     return rows.select(_day("ts").alias(DAY)).distinct()
 
 
 def _replace_days(spark: SparkSession, target: str, merged: DataFrame) -> None:
     staged = new_run_dir(spark, "merge")
     write_table(merged, staged, mode="overwrite")
-    (_read_days(spark, staged).write.mode("overwrite")
+    (read_with_days(spark, staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(target))
     discard(spark, staged)
 
@@ -87,7 +88,7 @@ def upsert(spark: SparkSession, target: str, new_rows: DataFrame) -> None:
     if not path_exists(spark, target):
         _replace_days(spark, target, fresh)
     else:
-        current = _read_days(spark, target).join(_touched_days(fresh), DAY, "left_semi")
+        current = read_with_days(spark, target).join(touched_days(fresh), DAY, "left_semi")
         kept = current.select(*ROLLUP_COLUMNS).join(fresh.select(*KEY), KEY, "left_anti")
         _replace_days(spark, target, kept.unionByName(fresh))
     discard(spark, staged_dir)
@@ -103,7 +104,7 @@ def append_new(spark: SparkSession, target: str, new_rows: DataFrame) -> DataFra
     write_table(new_rows, staged_dir, mode="overwrite")
     fresh = read_table(spark, staged_dir)
     if path_exists(spark, target):
-        existing = _read_days(spark, target).join(_touched_days(fresh), DAY, "left_semi").select(*KEY)
+        existing = read_with_days(spark, target).join(touched_days(fresh), DAY, "left_semi").select(*KEY)
         fresh = fresh.join(existing, KEY, "left_anti")
     added_dir = new_run_dir(spark, "append-rows")
     write_table(fresh.select(*ROLLUP_COLUMNS), added_dir, mode="overwrite")
@@ -113,9 +114,12 @@ def append_new(spark: SparkSession, target: str, new_rows: DataFrame) -> DataFra
     return added
 
 
-def _read_days(spark: SparkSession, path: str) -> DataFrame:
-    # Rows with their day partition column, so joins on it prune partitions;
-    # a table without files reads as empty.
+def read_with_days(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a rollup table with their ``day`` partition column.
+
+    Joins and filters on ``day`` prune partitions; a table without files
+    reads as empty.
+    """
     if not path_exists(spark, path):
         return _with_day(spark.createDataFrame([], ROLLUP_SCHEMA))
     try:
