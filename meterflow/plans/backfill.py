@@ -28,10 +28,10 @@ from meterflow.operators.rollup import rollup
 from meterflow.plans.target import (
     DAY,
     KEY,
-    read_with_days,
-    touched_days,
     read_table,
+    read_with_days,
     rollup_range,
+    touched_days,
     write_table,
 )
 from meterflow.sources.files import path_exists
