@@ -462,3 +462,8 @@ def site_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalog location and UTC day, the energy its sensors counted."""
     daily = quality.daily_energy(_readings(spark, folder))
     return reports.site_daily_energy(daily, _catalog(spark, folder))
+
+
+def rollup_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC day, how many stored minutes disagree with a fresh rollup."""
+    return reports.rollup_drift(_readings(spark, folder), _rollups(spark, folder))

@@ -129,3 +129,33 @@ def site_daily_energy(daily: DataFrame, catalog: DataFrame) -> DataFrame:
     return located.groupBy("location", "day").agg(
         F.sum("energy_wh").alias("energy_wh"), F.count(F.lit(1)).alias("sensors")
     )
+
+
+def rollup_drift(readings: DataFrame, rollups: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
+    """Per sensor and UTC day, stored minutes that disagree with a fresh rollup.
+
+    Only minutes present both in the stored table and in the readings are
+    compared.  A stored row drifts when its ``W`` or ``data_percent`` differs
+    from the fresh value by more than ``rel_tol`` relative (a null on one side
+    only also counts); ``minutes`` counts compared keys, ``drifted`` the keys
+    with at least one drifting stored copy.  Sizes a rebuild before it runs.
+    """
+    rows = readings.where(F.col("TS").isNotNull())
+    fresh = rows.groupBy("sensor_id", bucket_start("TS", 60).alias("ts")).agg(
+        F.avg("W").alias("fresh_W"),
+        (F.count(F.lit(1)) / F.lit(60.0) * F.lit(100.0)).alias("fresh_pct"),
+    )
+    stored = rollups.select("sensor_id", F.col("ts").cast("double").alias("ts"), "W", "data_percent")
+    both = stored.join(fresh, ["sensor_id", "ts"], "inner")
+
+    def differs(a, b):
+        one_null = a.isNull() != b.isNull()
+        far = F.abs(a - b) > F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))
+        return one_null | F.coalesce(far, F.lit(False))
+
+    bad = differs(F.col("W"), F.col("fresh_W")) | differs(F.col("data_percent"), F.col("fresh_pct"))
+    per_key = both.groupBy("sensor_id", "ts").agg(F.bool_or(bad).alias("bad"))
+    return per_key.groupBy("sensor_id", utc_day("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("minutes"),
+        F.count(F.when(F.col("bad"), True)).alias("drifted"),
+    )

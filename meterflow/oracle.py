@@ -124,6 +124,7 @@ def statements() -> dict[str, str]:
         "legacy_rows": _sql("legacy_rows"),
         "rollup_audit": _sql("rollup_audit"),
         "backfill_lag": _sql("backfill_lag"),
+        "rollup_drift": _sql("rollup_drift"),
         "site_daily_energy": _sql("site_daily_energy", daily=_sql("daily_energy"), catalog=catalog),
         "stream_rollup": windowed("readings"),
         "stream_rollup_upsert": rollup,

@@ -150,3 +150,24 @@ def test_console_sink_reads_the_whole_feed(spark):
     path = data_dir("sf0.001")
     progress = live.console_sink(spark, path).collect()
     assert sum(r.input_rows for r in progress) == spark.read.parquet(f"{path}/feed_messages.parquet").count()
+
+
+def test_rollup_drift_counts_altered_minutes(spark):
+    from pyspark.sql import functions as F
+
+    from meterflow.operators.reports import rollup_drift
+    from meterflow.operators.rollup import rollup
+
+    readings = jobs._readings(spark, data_dir("sf0.001"))
+    fresh = rollup(readings)
+    # A stored table made up for the test: the fresh rollup with W doubled on
+    # the incomer's minutes and every row stored twice.
+    altered = fresh.withColumn(
+        "W", F.when(F.col("sensor_id") == "power_central_incomer", F.col("W") * 2).otherwise(F.col("W")))
+    stored = altered.unionByName(fresh)
+    got = {(r.sensor_id, r.day): (r.minutes, r.drifted) for r in rollup_drift(readings, stored).collect()}
+    per_day = fresh.groupBy("sensor_id", F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int")).alias("day")).count()
+    incomer_w = {r.ts for r in fresh.where("sensor_id = 'power_central_incomer' AND W IS NOT NULL AND W <> 0").collect()}
+    assert sum(m for m, _ in got.values()) == fresh.count()
+    assert {k: m for k, (m, _) in got.items()} == {(r.sensor_id, r.day): r["count"] for r in per_day.collect()}
+    assert sum(d for _, d in got.values()) == len(incomer_w)
