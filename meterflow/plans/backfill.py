@@ -173,8 +173,11 @@ def table_backfill(spark: SparkSession, readings: DataFrame, target: str, end: f
 
 
 def _appended(spark: SparkSession, target: str, lo: float, hi: float) -> DataFrame:
-    rows = read_table(spark, target)
-    return rows.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    # The rows of [lo, hi), reading only the day partitions that range covers.
+    rows = read_with_days(spark, target)
+    days = (F.col(DAY) >= F.lit(int(lo // 86400))) & (F.col(DAY) <= F.lit(int(hi // 86400)))
+    in_range = (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi))
+    return rows.where(days & in_range).drop(DAY)
 
 
 def backfill_catch_up(spark: SparkSession, readings: DataFrame, target: str, end: float,
@@ -242,8 +245,11 @@ def sensor_backfill(spark: SparkSession, readings: DataFrame, target: str, end:
     run_id = log.open(None, stop, points_dir)
     write_table(rows, target, mode="append")
     log.close(run_id)
-    appended = join_dimension(read_table(spark, target), points, "sensor_id")
-    return appended.where((F.col("ts") >= F.col("start_ts")) & (F.col("ts") < F.lit(stop))).drop("start_ts")
+    earliest = points.agg(F.min("start_ts")).first()[0]
+    if earliest is None or earliest >= stop:
+        return read_table(spark, target).where(F.lit(False))
+    appended = join_dimension(_appended(spark, target, float(earliest), stop), points, "sensor_id")
+    return appended.where(F.col("ts") >= F.col("start_ts")).drop("start_ts")
 
 
 __all__ = [
