@@ -8,10 +8,12 @@
    ``COORDINATES - MATCHES + 1`` pairs of each, so only that prefix is posted.
    Pairs that very many texts hold come last in the order and are mostly
    skipped.
-3. The texts posted under one pair form a list, and equal lists are met once.
-   In a list, an inverted index of the full shingle sets counts what the texts
+3. The texts posted under one pair form a list.  Counting the coordinates in
+   which its texts agree leaves the parts of the list that hold together by
+   ``MATCHES`` or more; equal parts are met once from there on.
+4. In a part, an inverted index of the full shingle sets counts what the texts
    share, and links those at or above the wanted similarity.
-4. The links' connected components, with the classes, give the groups.
+5. The links' connected components, with the classes, give the groups.
 
 A long list is met in chunks, dealt differently for each pair.  Similar texts
 share some twenty lists, so a text in a large group of near copies meets
@@ -22,6 +24,7 @@ shorter lists of their own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -158,13 +161,61 @@ def _posts(classes: DataFrame) -> DataFrame:
     return map_batches(classes, post, "pair long, doc_id long")
 
 
+def _numbered(members: DataFrame) -> DataFrame:
+    """Distinct lists of texts, each with a number of its own."""
+    return members.distinct().select(F.xxhash64("members").alias("list"), "members")
+
+
 def _lists(posts: DataFrame) -> DataFrame:
     """The distinct lists of at most about ``CHUNK`` texts that are posted under one pair."""
     shared = posts.groupBy("pair").count().where("count > 1")
     chunk = F.pmod(F.xxhash64("pair", "doc_id"), F.ceil(F.col("count") / CHUNK))
-    return (posts.join(shared, "pair").groupBy("pair", chunk.alias("chunk"))
-            .agg(F.sort_array(F.collect_list("doc_id")).alias("members")).where(F.size("members") > 1)
-            .select("members").distinct().select(F.xxhash64("members").alias("list"), "members"))
+    return _numbered(posts.join(shared, "pair").groupBy("pair", chunk.alias("chunk"))
+                     .agg(F.sort_array(F.collect_list("doc_id")).alias("members")).where(F.size("members") > 1).select("members"))
+
+
+def _with_members(lists: DataFrame, texts: DataFrame) -> DataFrame:
+    """A row of ``texts`` for each list that its document is in, list by list."""
+    rows = lists.select("list", F.explode("members").alias("doc_id")).join(texts, "doc_id")
+    return rows.repartition("list").sortWithinPartitions("list")
+
+
+def _each_list(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The documents of each list of two or more and what ``column`` has of them."""
+    now, ids, values = None, [], []
+    for batch in batches:
+        for key, doc, value in zip(*(batch[c].to_pylist() for c in ("list", "doc_id", column))):
+            if key != now:
+                if len(ids) > 1:
+                    yield ids, values
+                now, ids, values = key, [], []
+            ids.append(doc)
+            values.append(value)
+    if len(ids) > 1:
+        yield ids, values
+
+
+def _agreeing(signatures: np.ndarray) -> list[np.ndarray]:
+    """The parts of two or more texts that hold together by agreeing in ``MATCHES`` coordinates."""
+    part = np.arange(len(signatures))
+    for i, own in enumerate(signatures):
+        near = np.count_nonzero(signatures == own, axis=1) >= MATCHES
+        part[np.isin(part, part[near])] = part[i]
+    return [m for p in np.flatnonzero(np.bincount(part) > 1) for m in [np.flatnonzero(part == p)]]
+
+
+def _matched(classes: DataFrame, lists: DataFrame) -> DataFrame:
+    """The lists' parts whose texts agree in enough coordinates."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(_each_list(batches, "signature"), 1000):
+            parts = []
+            for ids, signatures in some:
+                rows = np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, COORDINATES)
+                parts += [sorted(ids[i] for i in part) for part in _agreeing(rows)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.list_(pa.int64()))], ["members"])
+
+    return _numbered(map_batches(_with_members(lists, classes), match, "members array<long>"))
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -204,25 +255,14 @@ def _links(docs: DataFrame, lists: DataFrame, width: int, percent: int) -> DataF
                 row += len(own)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, ids, own = None, [], []
-
-        def ended() -> pa.RecordBatch:
-            found = _linked(own, percent) if len(own) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in found], pa.int64()), pa.array([ids[j] for _, j in found], pa.int64())], ["a", "b"])
-
-        for batch in batches:
-            for key, doc, shingles in zip(*(batch[c].to_pylist() for c in ("list", "doc_id", "shingles"))):
-                if key != now:
-                    yield ended()
-                    now, ids, own = key, [], []
-                ids.append(doc)
-                own.append(np.frombuffer(shingles, np.uint64))
-        yield ended()
+        for some in batched(_each_list(batches, "shingles"), 1000):
+            links = [(ids[i], ids[j]) for ids, own in some for i, j in _linked([np.frombuffer(x, np.uint64) for x in own], percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    members = lists.select("list", F.explode("members").alias("doc_id"))
-    texts = join_dimension(docs.select(F.col("doc_id").cast("long"), "text"), members.select("doc_id").distinct(), "doc_id", "left_semi")
-    rows = members.join(map_batches(texts, sets, "doc_id long, shingles binary"), "doc_id")
-    return map_batches(rows.repartition("list").sortWithinPartitions("list"), link, "a long, b long").distinct()
+    wanted = lists.select(F.explode("members").alias("doc_id")).distinct()
+    texts = join_dimension(docs.select(F.col("doc_id").cast("long"), "text"), wanted, "doc_id", "left_semi")
+    shingles = map_batches(texts, sets, "doc_id long, shingles binary")
+    return map_batches(_with_members(lists, shingles), link, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -239,7 +279,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                      .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "classes")
     # Sets of under four shingles are this similar only if they are equal.
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 62
-    lists = staged(_lists(_posts(classes.where(F.col("n_shingles") >= least).select("doc_id", "signature"))), "lists")
+    signed = classes.where(F.col("n_shingles") >= least).select("doc_id", "signature")
+    lists = staged(_matched(signed, _lists(_posts(signed))), "lists")
     groups = component_labels(_links(docs, lists, width, percent))
     named = (classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .where("copies > 1 or component is not null")
