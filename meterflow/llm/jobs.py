@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterflow.llm import near_dedup, sharding, source_mix, token_counts
+from meterflow.llm import decontamination, near_dedup, sharding, source_mix, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +37,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size in bytes and tokens of the vocabulary in ``TOKENIZER_DIR``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(_table(spark, folder, "documents"), model, limit=4096)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that stand in ten-word windows of the benchmark, and a digest of the items found."""
+    found = decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), width=10)
+    ids = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "close_items")

@@ -92,7 +92,7 @@ def _binary(rows: np.ndarray) -> pa.Array:
 
 
 def fingerprints(docs: DataFrame, width: int = 2) -> DataFrame:
-    """Per document, the size of its shingle set, a 128-bit hash of the set and its signature."""
+    """Per document, the size of its shingle set, a 128-bit hash of the set, its signature and the signature's low bytes."""
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,10 +106,12 @@ def fingerprints(docs: DataFrame, width: int = 2) -> DataFrame:
                     key[full, 0] = np.add.reduceat(mix(hashes), splits[full])
                     key[full, 1] = np.add.reduceat(mix(hashes + np.uint64(1)), splits[full])
                     signature[full] = _signatures(hashes, splits)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][row : row + len(n)], pa.array(n, pa.int64()), _binary(key), _binary(signature)], ["doc_id", "n_shingles", "set_hash", "signature"])
+                low = signature.astype(np.uint8)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][row : row + len(n)], pa.array(n, pa.int64()), _binary(key), _binary(signature), _binary(low)],
+                                                 ["doc_id", "n_shingles", "set_hash", "signature", "digest"])
                 row += len(n)
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), prints, "doc_id long, n_shingles long, set_hash binary, signature binary")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), prints, "doc_id long, n_shingles long, set_hash binary, signature binary, digest binary")
 
 
 def _pairs(batch: pa.RecordBatch) -> np.ndarray:
@@ -195,23 +197,25 @@ def _each_list(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple
         yield ids, values
 
 
-def _agreeing(signatures: np.ndarray) -> list[np.ndarray]:
+def _agreeing(digests: np.ndarray) -> list[np.ndarray]:
     """The parts of two or more texts that hold together by agreeing in ``MATCHES`` coordinates."""
-    part = np.arange(len(signatures))
-    for i, own in enumerate(signatures):
-        near = np.count_nonzero(signatures == own, axis=1) >= MATCHES
+    part = np.arange(len(digests))
+    if len(digests) == 2:
+        return [part] if np.count_nonzero(digests[0] == digests[1]) >= MATCHES else []
+    for i, own in enumerate(digests):
+        near = np.count_nonzero(digests == own, axis=1) >= MATCHES
         part[np.isin(part, part[near])] = part[i]
-    return [m for p in np.flatnonzero(np.bincount(part) > 1) for m in [np.flatnonzero(part == p)]]
+    return [np.flatnonzero(part == p) for p in np.flatnonzero(np.bincount(part) > 1)]
 
 
 def _matched(classes: DataFrame, lists: DataFrame) -> DataFrame:
     """The lists' parts whose texts agree in enough coordinates."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(_each_list(batches, "signature"), 1000):
+        for some in batched(_each_list(batches, "digest"), 1000):
             parts = []
-            for ids, signatures in some:
-                rows = np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, COORDINATES)
+            for ids, digests in some:
+                rows = np.frombuffer(b"".join(digests), np.uint8).reshape(-1, COORDINATES)
                 parts += [sorted(ids[i] for i in part) for part in _agreeing(rows)]
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.list_(pa.int64()))], ["members"])
 
@@ -276,11 +280,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     prints = staged(fingerprints(docs, width), "fingerprints")
     classes = staged(prints.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash")
-                     .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "classes")
+                     .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("digest").alias("digest")), "classes")
     # Sets of under four shingles are this similar only if they are equal.
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 62
-    signed = classes.where(F.col("n_shingles") >= least).select("doc_id", "signature")
-    lists = staged(_matched(signed, _lists(_posts(signed))), "lists")
+    signed = classes.where(F.col("n_shingles") >= least)
+    lists = staged(_matched(signed.select("doc_id", "digest"), _lists(_posts(signed.select("doc_id", "signature")))), "lists")
     groups = component_labels(_links(docs, lists, width, percent))
     named = (classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .where("copies > 1 or component is not null")
