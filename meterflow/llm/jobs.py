@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, near_dedup, sharding, source_mix, token_counts
+from meterflow.llm import decontamination, language_id, license_scan, near_dedup, quality, sharding, source_mix, token_counts, topk_search, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,40 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "close_items")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from the labels outside the held-out fifth."""
+    docs = _table(spark, folder, "documents")
+    return quality.score_quality(docs, quality.fit(docs, _table(spark, folder, "labels"), "quality"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learned from the labels outside the held-out fifth."""
+    docs = _table(spark, folder, "documents")
+    return toxicity.score_toxicity(docs, toxicity.fit(docs, _table(spark, folder, "labels"), "toxic"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's main language, learned from the documents outside the held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    found = language_id.identify(docs, language_id.learn_languages(docs))
+    return found.withColumn("languages", F.array_join("languages", ","))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license phrases and notices: how many, where, which licenses, and the closest match."""
+    found = license_scan.scan_licenses(_table(spark, folder, "documents"))
+    words, base = F.transform("places", lambda p: p["word"]), F.array_distinct(F.transform("places", lambda p: p["label"]))
+    closest = F.array_max(F.transform("notices", lambda n: 1 - n["errors"] / n["size"]))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, F.transform("notices", lambda n: n["label"]))), ",").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(closest, F.lit(0.0))).alias("score"), "notices")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors, by inner product, of every hundredth vector."""
+    return topk_search.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 import meterflow
 from meterflow.workspace import new_run_dir
@@ -28,7 +29,7 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def map_batches(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``frame.mapInArrow`` with this package at hand on every executor."""
     _ship(frame.sparkSession.sparkContext)
     return frame.mapInArrow(function, schema)

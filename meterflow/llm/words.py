@@ -29,7 +29,8 @@ NON_ALNUM = bytes([*range(0, 48), *range(58, 65), *range(91, 97), *range(123, 12
 class Words(NamedTuple):
     """Words of rows ``row`` to ``row + len(splits) - 2``; row i's are ``hashes[splits[i]:splits[i + 1]]``.
 
-    ``starts`` holds the byte where each word begins in ``data``.
+    ``starts`` holds the byte where each word begins in ``data``, and ``tail``
+    the bytes from the last word's begin to the end of its row.
     """
 
     row: int
@@ -37,6 +38,7 @@ class Words(NamedTuple):
     splits: np.ndarray
     starts: np.ndarray
     data: np.ndarray
+    tail: int
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -94,7 +96,12 @@ def words_of(column: pa.Array, separators: bytes) -> Iterator[Words]:
     offsets, data = _buffers(column)
     for lo, hi in pieces(offsets):
         hashes, starts = _hash_range(data, offsets[lo : hi + 1], _byte_values(separators))
-        yield Words(lo, hashes, np.searchsorted(starts, offsets[lo : hi + 1]), starts, data)
+        splits = np.searchsorted(starts, offsets[lo : hi + 1])
+        tail = 0
+        if len(starts):
+            last = int(np.searchsorted(splits, len(starts) - 1, side="right")) - 1
+            tail = int(offsets[lo + last + 1] - starts[-1])
+        yield Words(lo, hashes, splits, starts, data, tail)
 
 
 def _hash_range(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
