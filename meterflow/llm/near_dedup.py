@@ -41,6 +41,7 @@ MATCHES = 36  # at a similarity of 0.8, fewer agree for about one pair of texts
 PREFIX = COORDINATES - MATCHES + 1
 CHUNK = 512  # texts of a list that meet in one place
 COMMON = 2000  # a coordinate-value pair is common if one text in so many holds it
+_BYTES = 6  # of a shingle's hash, when full sets are compared
 
 _MULTIPLIERS = (mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(101, COORDINATES + 101, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -247,6 +248,13 @@ def _linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _unpacked(shingles: bytes) -> np.ndarray:
+    """Shingle hashes of ``_BYTES`` bytes each as integers."""
+    out = np.zeros((len(shingles) // _BYTES, 8), np.uint8)
+    out[:, 8 - _BYTES :] = np.frombuffer(shingles, np.uint8).reshape(-1, _BYTES)
+    return out.view("<u8").ravel()
+
+
 def _links(docs: DataFrame, lists: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirm the lists' texts on their full shingle sets."""
 
@@ -254,13 +262,14 @@ def _links(docs: DataFrame, lists: DataFrame, width: int, percent: int) -> DataF
         for batch in batches:
             row = 0
             for hashes, splits in shingle_sets(batch["text"], width):
-                own = [hashes[a:b].tobytes() for a, b in zip(splits[:-1], splits[1:])]
+                short = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - _BYTES :]
+                own = [short[a:b].tobytes() for a, b in zip(splits[:-1], splits[1:])]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][row : row + len(own)], pa.array(own, pa.binary())], ["doc_id", "shingles"])
                 row += len(own)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(_each_list(batches, "shingles"), 1000):
-            links = [(ids[i], ids[j]) for ids, own in some for i, j in _linked([np.frombuffer(x, np.uint64) for x in own], percent)]
+            links = [(ids[i], ids[j]) for ids, own in some for i, j in _linked([_unpacked(x) for x in own], percent)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     wanted = lists.select(F.explode("members").alias("doc_id")).distinct()
