@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.time import bucket_start, utc_day
 from meterflow.operators.joins import join_dimension
+from meterflow.operators.slices import time_slice
 
 
 def _minute_means(readings: DataFrame, *columns: str, width: int = 60) -> DataFrame:
@@ -72,13 +73,19 @@ def legacy_rows(rollups: DataFrame) -> DataFrame:
     )
 
 
+def _within_stored(readings: DataFrame, rollups: DataFrame) -> DataFrame:
+    """The readings of the minutes between the first and the last stored one."""
+    lo, hi = rollups.agg(F.min("ts"), F.max("ts")).first()
+    return readings.where(F.lit(False)) if lo is None else time_slice(readings, lo, hi + 60.0)
+
+
 def rollup_audit(readings: DataFrame, rollups: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
     """Stored minutes against a fresh rollup of readings, for keys in both.
 
     ``w_matches`` is true when some stored copy's ``W`` equals the fresh one
     within ``rel_tol`` (both null counts as equal).
     """
-    rows = readings.where(F.col("TS").isNotNull())
+    rows = _within_stored(readings, rollups)
     fresh = rows.groupBy("sensor_id", bucket_start("TS", 60).alias("ts")).agg(
         F.avg("W").alias("computed_W"),
         (F.count(F.lit(1)) / F.lit(60.0) * F.lit(100.0)).alias("computed_data_percent"),
@@ -140,7 +147,7 @@ def rollup_drift(readings: DataFrame, rollups: DataFrame, rel_tol: float = 1e-6)
     only also counts); ``minutes`` counts compared keys, ``drifted`` the keys
     with at least one drifting stored copy.  Sizes a rebuild before it runs.
     """
-    rows = readings.where(F.col("TS").isNotNull())
+    rows = _within_stored(readings, rollups)
     fresh = rows.groupBy("sensor_id", bucket_start("TS", 60).alias("ts")).agg(
         F.avg("W").alias("fresh_W"),
         (F.count(F.lit(1)) / F.lit(60.0) * F.lit(100.0)).alias("fresh_pct"),

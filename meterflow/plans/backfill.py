@@ -28,10 +28,10 @@ from meterflow.operators.rollup import rollup
 from meterflow.plans.target import (
     DAY,
     KEY,
+    in_days_of,
     read_table,
     read_with_days,
     rollup_range,
-    touched_days,
     write_table,
 )
 from meterflow.sources.files import path_exists
@@ -95,8 +95,7 @@ def default_log(target: str) -> str:
 def _append_missing(spark: SparkSession, target: str, rows: DataFrame) -> None:
     # Append only keys the target lacks; used when replaying an interrupted run.
     if path_exists(spark, target):
-        existing = (read_with_days(spark, target)
-                    .join(touched_days(rows), DAY, "left_semi").select(*KEY))
+        existing = in_days_of(read_with_days(spark, target), rows).select(*KEY)
         rows = rows.join(existing, KEY, "left_anti")
     write_table(rows, target, mode="append")
 

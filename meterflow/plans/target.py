@@ -4,8 +4,8 @@ The table is Parquet partitioned by ``day``, the UTC day of ``ts`` counted
 from the epoch.  Every change that replaces rows rewrites only the days it
 touches: the merged days are first written to a staging folder (cutting the
 lineage back to the table being replaced), then swapped in with a dynamic
-partition overwrite.  Replaying a merge after a failure gives the same
-table, so reruns are harmless.
+partition overwrite.  A swap that was cut short is redone from its merged copy,
+which lies beside the table, before the next change reads it.
 """
 
 from __future__ import annotations
@@ -64,17 +64,36 @@ def create_table(spark: SparkSession, rows: DataFrame, path: str) -> None:
     write_table(rows, path, mode="overwrite")
 
 
-def touched_days(rows: DataFrame) -> DataFrame:
-    """The distinct day partitions that rollup rows fall in."""
-    return rows.select(_day("ts").alias(DAY)).distinct()
+def in_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``stored`` rows in the day partitions that rollup ``rows`` fall in.
 
+    The days are a few integers, so they are named in the filter and the scan
+    opens no other partition.
+    """
+    days = [d for (d,) in rows.select(_day("ts").alias(DAY)).distinct().collect()]
+    return stored.where(F.col(DAY).isin(days))
 
-def _replace_days(spark: SparkSession, target: str, merged: DataFrame) -> None:
-    staged = new_run_dir(spark, "merge")
-    write_table(merged, staged, mode="overwrite")
-    (read_with_days(spark, staged).write.mode("overwrite")
+
+def _merge_dir(target: str) -> str:
+    return f"{target.rstrip('/')}.merge"
+
+
+def _swap(spark: SparkSession, target: str) -> None:
+    (read_with_days(spark, _merge_dir(target)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(target))
-    discard(spark, staged)
+    # An empty merged copy says that no swap is open.
+    write_table(spark.createDataFrame([], ROLLUP_SCHEMA), _merge_dir(target), mode="overwrite")
+
+
+def finish_merge(spark: SparkSession, target: str) -> None:
+    """Redo the swap of a merge that stopped after its merged copy was complete."""
+    if path_exists(spark, f"{_merge_dir(target)}/_SUCCESS") and not read_with_days(spark, _merge_dir(target)).isEmpty():
+        _swap(spark, target)
+
+
+def _replace_days(spark: SparkSession, target: str, merged: DataFrame) -> None:
+    write_table(merged, _merge_dir(target), mode="overwrite")
+    _swap(spark, target)
 
 
 def upsert(spark: SparkSession, target: str, new_rows: DataFrame) -> None:
@@ -82,13 +101,14 @@ def upsert(spark: SparkSession, target: str, new_rows: DataFrame) -> None:
 
     Rows of other keys in the touched days are kept as they are, repeats too.
     """
+    finish_merge(spark, target)
     staged_dir = new_run_dir(spark, "upsert-input")
     write_table(new_rows, staged_dir, mode="overwrite")
     fresh = read_table(spark, staged_dir)
     if not path_exists(spark, target):
         _replace_days(spark, target, fresh)
     else:
-        current = read_with_days(spark, target).join(touched_days(fresh), DAY, "left_semi")
+        current = in_days_of(read_with_days(spark, target), fresh)
         kept = current.select(*ROLLUP_COLUMNS).join(fresh.select(*KEY), KEY, "left_anti")
         _replace_days(spark, target, kept.unionByName(fresh))
     discard(spark, staged_dir)
@@ -100,11 +120,12 @@ def append_new(spark: SparkSession, target: str, new_rows: DataFrame) -> DataFra
     Only the days the new rows fall in are read for the key check.  Returns
     the rows actually appended, read back from their staged copy.
     """
+    finish_merge(spark, target)
     staged_dir = new_run_dir(spark, "append-input")
     write_table(new_rows, staged_dir, mode="overwrite")
     fresh = read_table(spark, staged_dir)
     if path_exists(spark, target):
-        existing = read_with_days(spark, target).join(touched_days(fresh), DAY, "left_semi").select(*KEY)
+        existing = in_days_of(read_with_days(spark, target), fresh).select(*KEY)
         fresh = fresh.join(existing, KEY, "left_anti")
     added_dir = new_run_dir(spark, "append-rows")
     write_table(fresh.select(*ROLLUP_COLUMNS), added_dir, mode="overwrite")
@@ -152,19 +173,26 @@ def dedup_table(rollups: DataFrame) -> DataFrame:
     return agg.select(*ROLLUP_COLUMNS, "copies")
 
 
-def late_minutes(readings: DataFrame, rollups: DataFrame, cutoff: float) -> DataFrame:
+def _bucket(spec: RollupSpec) -> "F.Column":
+    return (F.floor(F.col(spec.time) / spec.width) * spec.width).cast("double")
+
+
+def late_minutes(readings: DataFrame, rollups: DataFrame, cutoff: float, spec: RollupSpec = METER_SPEC) -> DataFrame:
     """Stored (sensor_id, ts) keys that received readings after ``cutoff``."""
-    late = (readings.where(F.col("TS").isNotNull() & (F.col("TS_RECV") > F.lit(float(cutoff))))
-            .select("sensor_id", (F.floor(F.col("TS") / 60.0) * 60).cast("double").alias("ts"))
-            .distinct())
+    late = (readings.where(F.col(spec.time).isNotNull() & (F.col("TS_RECV") > F.lit(float(cutoff))))
+            .select(F.col(spec.key).alias("sensor_id"), _bucket(spec).alias("ts")).distinct())
     stored = rollups.select("sensor_id", F.col("ts").cast("double").alias("ts")).distinct()
     return late.join(stored, KEY, "left_semi")
 
 
 def rebuild_minutes(readings: DataFrame, keys: DataFrame, spec: RollupSpec = METER_SPEC) -> DataFrame:
-    """Fresh rollup rows for the given (sensor_id, ts) keys over all their readings."""
-    rows = readings.where(F.col("TS").isNotNull()).withColumn(
-        "_k", (F.floor(F.col("TS") / 60.0) * 60).cast("double")
-    )
-    wanted = rows.join(keys.withColumnRenamed("ts", "_k"), ["sensor_id", "_k"], "left_semi").drop("_k")
+    """Fresh rollup rows for the given (sensor_id, ts) keys over all their readings.
+
+    Only readings between the first and the last wanted bucket are scanned.
+    """
+    lo, hi = keys.agg(F.min("ts"), F.max("ts")).first()
+    if lo is None:
+        return rollup(readings.where(F.lit(False)), spec)
+    rows = time_slice(readings, lo, hi + spec.width, spec.time).withColumn("_k", _bucket(spec))
+    wanted = rows.join(keys.select(F.col("sensor_id").alias(spec.key), F.col("ts").alias("_k")), [spec.key, "_k"], "left_semi").drop("_k")
     return rollup(wanted, spec)

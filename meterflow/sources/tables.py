@@ -20,11 +20,5 @@ def read_rollups(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
-    """Append rollup rows to a database table.
-
-    The key column is declared as a bounded VARCHAR so databases can index it
-    and push string predicates down.
-    """
-    (df.select(*ROLLUP_COLUMNS).write
-       .option("createTableColumnTypes", "sensor_id VARCHAR(64)")
-       .jdbc(url, table, mode="append", properties=dict(properties or {})))
+    """Append rollup rows to a database table; sensor ids may have any length."""
+    df.select(*ROLLUP_COLUMNS).write.jdbc(url, table, mode="append", properties=dict(properties or {}))

@@ -67,7 +67,7 @@ def spec_for(table_name: str) -> RollupSpec:
     """
     if table_name is None:
         raise KeyError("no rollup spec for a null table name")
-    spec = SPECS.get(table_name.strip().lower())
+    spec = SPECS.get(table_name.lower())
     if spec is None:
         known = ", ".join(sorted(SPECS))
         raise KeyError(f"no rollup spec for table {table_name!r}; known: {known}")

@@ -20,6 +20,7 @@ from meterflow.sources.files import path_exists
 from meterflow.sources.readings import stream_readings
 from meterflow.streaming import monitor, sinks
 from meterflow.streaming.live import (
+    fast_clock_readings,
     feed_readings,
     keep_current,
     live_power as live_power_view,
@@ -89,10 +90,17 @@ def kafka_envelope(spark: SparkSession, folder: str) -> DataFrame:
     return _append(spark, kafka_envelope_view(_feed_stream(spark, folder)), "kafka-envelope")
 
 
+def _quarantine(spark: SparkSession, readings: DataFrame, name: str) -> None:
+    """Keep the readings that a watermarked rollup leaves out in a table of their own."""
+    run = new_run_dir(spark, name)
+    sinks.run(sinks.append_to_table(fast_clock_readings(readings), f"{run}/sink", f"{run}/checkpoint"))
+
+
 def kafka_live_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Finished one-minute windows (ten-minute watermark) appended to a table."""
     feed = _feed_stream(spark, folder).where(F.col("topic") == "data")
     readings = feed_readings(feed, _catalog(spark, folder))
+    _quarantine(spark, readings, "kafka-live-quarantine")
     return _append(spark, windowed_rollup(readings, watermark=WATERMARK), "kafka-live-rollup")
 
 
@@ -132,7 +140,9 @@ def stream_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Windows emitted once when the ten-minute watermark closes them."""
-    rolled = windowed_rollup(_readings_stream(spark, folder), watermark=WATERMARK)
+    readings = _readings_stream(spark, folder)
+    _quarantine(spark, readings, "watermark-quarantine")
+    rolled = windowed_rollup(readings, watermark=WATERMARK)
     return _append(spark, rolled, "stream-watermark")
 
 
@@ -173,7 +183,7 @@ def console_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Print the live rollup of every trigger, untruncated; returns per-trigger progress."""
     readings = feed_readings(_feed_stream(spark, folder), _catalog(spark, folder))
     run = new_run_dir(spark, "console")
-    query = sinks.run(sinks.to_console(windowed_rollup(readings), "complete", 100000, f"{run}/checkpoint"))
+    query = sinks.run(sinks.to_console(windowed_rollup(readings), f"{run}/checkpoint"))
     rows = [(p["batchId"], p["numInputRows"]) for p in query.recentProgress]
     return spark.createDataFrame(rows, "batch_id bigint, input_rows bigint")
 

@@ -26,6 +26,19 @@ EVENT_TIME = "eventTime"
 MAX_CLOCK_AHEAD = 600.0
 
 
+def _fast(spec: RollupSpec, max_ahead: float) -> "F.Column":
+    return F.col(spec.time) - F.col("TS_RECV") > F.lit(float(max_ahead))
+
+
+def fast_clock_readings(readings: DataFrame, spec: RollupSpec = METER_SPEC, max_ahead: float = MAX_CLOCK_AHEAD) -> DataFrame:
+    """The readings that a watermarked rollup leaves out because their clock runs ahead.
+
+    A second query on the same source writes them to a quarantine table, so
+    that none is lost.
+    """
+    return readings.where(F.col(spec.key).isNotNull() & _fast(spec, max_ahead))
+
+
 def with_event_time(readings: DataFrame, spec: RollupSpec = METER_SPEC,
                     watermark: str | None = None, max_ahead: float = MAX_CLOCK_AHEAD) -> DataFrame:
     """Readings with a device-time ``eventTime``; rows without device time or key drop out.
@@ -35,13 +48,13 @@ def with_event_time(readings: DataFrame, spec: RollupSpec = METER_SPEC,
     One watermark serves every sensor, so readings whose device time runs more
     than ``max_ahead`` seconds ahead of their arrival are left out first: a
     single meter with a clock a day fast would otherwise make every other
-    meter's readings late.  They belong in the clock-skew quarantine.
+    meter's readings late.  :func:`fast_clock_readings` gives them for a quarantine.
     """
     rows = (readings.where(F.col(spec.time).isNotNull() & F.col(spec.key).isNotNull())
             .withColumn(EVENT_TIME, epoch_to_timestamp(spec.time)))
     if not watermark:
         return rows
-    trusted = rows.where(F.col(spec.time) - F.col("TS_RECV") <= F.lit(float(max_ahead)))
+    trusted = rows.where(~F.coalesce(_fast(spec, max_ahead), F.lit(False)))
     return trusted.withWatermark(EVENT_TIME, watermark)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -46,14 +47,18 @@ def foreach_trigger(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpo
     return _start(df, checkpoint, mode, fn, trigger)
 
 
-def to_console(df: DataFrame, mode: str = "complete", num_rows: int = 1000,
-               checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Print every trigger's result in full, without truncating values."""
-    writer = (df.writeStream.format("console").outputMode(mode)
-              .option("truncate", False).option("numRows", num_rows))
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def to_console(df: DataFrame, checkpoint: str, mode: str = "complete", trigger: dict | None = None) -> StreamingQuery:
+    """Print every row of every trigger's result as a line of JSON, nothing cut.
+
+    Rows are fetched one partition at a time, so the result may be larger than
+    the memory of Spark's driver.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"-- trigger {batch_id}")
+        for (line,) in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(line)
+
+    return _start(df, checkpoint, mode, show, trigger)
 
 
 def run(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
