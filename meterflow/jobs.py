@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.time import civil_fields, civil_to_epoch, epoch_to_text
 from meterflow.operators import catalog as cat
-from meterflow.operators import decode, quality, reports, resume, rollup, slices
+from meterflow.operators import decode, energy, quality, reports, resume, rollup, slices
 from meterflow.plans import backfill, landing, target
 from meterflow.sources.catalog import read_catalog_pages
 from meterflow.sources.feed import read_feed
@@ -289,10 +289,17 @@ def unresolved_messages(spark: SparkSession, folder: str) -> DataFrame:
 def land_feed_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Land the feed as readings (with quarantine) and return the landed rows."""
     out = new_run_dir(spark, "landed-feed")
-    landed = landing.land_feed(spark, f"{folder}/feed_messages.parquet", _catalog(spark, folder), out)
+    landed = landing.land_feed(spark, f"{folder}/feed_messages.parquet", lambda: _catalog(spark, folder), out)
     return landed
 
 
+def readings_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Add to a copy of the readings table what reached the broker but was never inserted."""
+    table = new_run_dir(spark, "filled-readings")
+    _readings(spark, folder).write.parquet(table)
+    return landing.fill_gaps(spark, table, land_feed_readings(spark, folder))
+
+
 # Resume points and backfills -------------------------------------------------------------
 
 def resume_point(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,6 +362,13 @@ def target_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def legacy_counter_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table, written anew with true counters in the rows of the legacy formula."""
+    path = new_run_dir(spark, "repaired-rollups")
+    target.create_table(spark, target.repair_legacy_counters(_readings(spark, folder), _rollups(spark, folder)), path)
+    return target.read_table(spark, path)
+
+
 def late_reading_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild stored minutes that got readings after the table's newest arrival."""
     readings = _readings(spark, folder)
@@ -407,6 +421,16 @@ def daily_energy(spark: SparkSession, folder: str) -> DataFrame:
     return quality.daily_energy(_readings(spark, folder))
 
 
+def energy_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC day, energy lost between minutes and across meter resets."""
+    return energy.energy_reconciliation(_readings(spark, folder))
+
+
+def monthly_energy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and local month: energy used, half-hour peak demand and power factor."""
+    return energy.monthly_energy_report(_readings(spark, folder), _catalog(spark, folder), ZONE, CLOCK_AHEAD_LIMIT)
+
+
 def sensor_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: rows, device and arrival time ranges, minutes covered."""
     return quality.sensor_activity(_readings(spark, folder))

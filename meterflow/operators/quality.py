@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import bucket_start, utc_day
+from meterflow.operators.energy import counter_minutes
 from meterflow.operators.joins import join_dimension
 from meterflow.schema import READINGS_COLUMNS
 
@@ -64,33 +65,17 @@ def approx_daily_sensors(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
 def meter_resets(readings: DataFrame, counter: str = "FwdWh") -> DataFrame:
     """Every point where a sensor's counter falls between neighbouring readings.
 
-    One aggregate per sensor minute collects that minute's distinct readings
-    (order columns and counter) and sorts them.  Repeated copies collapse in
-    the map-side partial aggregate, so even a minute holding a huge run of
-    retried rows reaches one task as a few dozen distinct values.  Falls
-    inside a minute are read off the sorted array; falls across minutes
-    compare a minute's last reading with the next non-empty minute's first,
-    in a window over per-minute rows whose number is bounded by time.
+    Falls inside a minute come with the minute's summary; falls across minutes
+    compare a minute's first reading with the last one before it, in a window
+    over per-minute rows.  The readings are scanned once.
     """
-    row = F.struct(*[F.col(c) for c in _ORDER], F.col(counter).alias("v"))
-    rows = (readings.where(F.col("TS").isNotNull() & F.col(counter).isNotNull())
-            .select("sensor_id", F.floor(F.col("TS") / 60.0).alias("_minute"), row.alias("r")))
-    minutes = rows.groupBy("sensor_id", "_minute").agg(F.array_sort(F.collect_set("r")).alias("rs"))
-    n = F.size("rs")
-    pairs = F.zip_with(F.slice("rs", 1, n - 1), F.slice("rs", 2, n - 1),
-                       lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    falls = F.filter(pairs, lambda p: p["a"]["v"] > p["b"]["v"])
-    within = (minutes.select("sensor_id", F.explode(falls).alias("p"))
-              .select("sensor_id", F.col("p.b.TS").alias("TS"), F.col("p.b.srl").alias("srl"),
-                      F.col("p.a.v").alias("before_FwdWh"), F.col("p.b.v").alias("after_FwdWh")))
-    ends = minutes.select("sensor_id", "_minute", F.col("rs")[0].alias("first"),
-                          F.element_at("rs", -1)["v"].alias("last_v"))
-    across_w = Window.partitionBy("sensor_id").orderBy("_minute")
-    across = (ends.withColumn("before", F.lag("last_v").over(across_w))
-              .where(F.col("before") > F.col("first.v"))
-              .select("sensor_id", F.col("first.TS").alias("TS"), F.col("first.srl").alias("srl"),
-                      F.col("before").alias("before_FwdWh"), F.col("first.v").alias("after_FwdWh")))
-    return within.unionByName(across)
+    known = readings.where(F.col(counter).isNotNull())
+    before = F.lag("last").over(Window.partitionBy("sensor_id").orderBy("minute"))
+    across = F.when(F.col("before.v") > F.col("first.v"), F.array(F.struct(F.col("before").alias("a"), F.col("first").alias("b"))))
+    falls = F.concat("falls", F.coalesce(across, F.slice("falls", 1, 0)))
+    return (counter_minutes(known, counter).withColumn("before", before).select("sensor_id", F.explode(falls).alias("p"))
+            .select("sensor_id", F.col("p.b.TS").alias("TS"), F.col("p.b.srl").alias("srl"),
+                    F.col("p.a.v").alias("before_FwdWh"), F.col("p.b.v").alias("after_FwdWh")))
 
 
 def gap_report(readings: DataFrame, width: int = 60) -> DataFrame:

@@ -6,7 +6,7 @@ a hash aggregate over a few columns instead of the full 33-formula rollup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import bucket_start, utc_day
@@ -63,12 +63,15 @@ def site_load(readings: DataFrame, catalog: DataFrame, width: int = 60) -> DataF
     )
 
 
+def has_legacy_counters() -> Column:
+    """Whether a stored row's four counters are known and equal, as the old formula left them."""
+    wh = F.col("FwdWh")
+    return F.coalesce((wh == F.col("FwdVAh")) & (wh == F.col("FwdVARhC")) & (wh == F.col("FwdVARhR")), F.lit(False))
+
+
 def legacy_rows(rollups: DataFrame) -> DataFrame:
     """Per sensor, stored rows whose four energy counters are equal (old formula)."""
-    c = [F.col(x) for x in ("FwdWh", "FwdVAh", "FwdVARhC", "FwdVARhR")]
-    legacy = (c[0].isNotNull() & c[1].isNotNull() & c[2].isNotNull() & c[3].isNotNull()
-              & (c[0] == c[1]) & (c[0] == c[2]) & (c[0] == c[3]))
-    return rollups.where(legacy).groupBy("sensor_id").agg(
+    return rollups.where(has_legacy_counters()).groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
 

@@ -123,6 +123,10 @@ def statements() -> dict[str, str]:
         "low_power_factor_minutes": _sql("low_power_factor_minutes", threshold=jobs.LOW_PF),
         "legacy_rows": _sql("legacy_rows"),
         "rollup_audit": _sql("rollup_audit"),
+        "energy_reconciliation": _sql("energy_reconciliation", rollup=rollup),
+        "monthly_energy_report": _sql("monthly_energy_report", catalog=catalog, zone=jobs.ZONE, ahead=jobs.CLOCK_AHEAD_LIMIT),
+        "legacy_counter_repair": _sql("repaired_counters", stored=stored, rollup=rollup),
+        "readings_gap_fill": _sql("missing_readings", landed=_sql("landed_readings", decoded=decoded, catalog=catalog)),
         "backfill_lag": _sql("backfill_lag"),
         "rollup_drift": _sql("rollup_drift"),
         "site_daily_energy": _sql("site_daily_energy", daily=_sql("daily_energy"), catalog=catalog),

@@ -12,6 +12,8 @@ failure lands the same messages again and overwrites its own output folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,15 @@ from meterflow.operators.joins import join_dimension
 from meterflow.schema import READINGS_SCHEMA
 from meterflow.sources.feed import stream_feed
 from meterflow.sources.files import path_exists
-from meterflow.sources.readings import conform_readings
+from meterflow.sources.readings import conform_readings, read_readings
 from meterflow.streaming.sinks import foreach_trigger, run
+from meterflow.workspace import new_run_dir
 
 # Offsets per ledger folder: a trigger's offsets of one partition usually fall
 # in one or two folders.
 OFFSET_RANGE = 1 << 20
 
-__all__ = ["OFFSET_RANGE", "BadPayload", "land_feed", "new_messages", "quarantine", "remember"]
+__all__ = ["OFFSET_RANGE", "BadPayload", "fill_gaps", "land_feed", "new_messages", "quarantine", "remember"]
 
 
 def _ranged(df: DataFrame) -> DataFrame:
@@ -67,26 +70,29 @@ class BadPayload(ValueError):
     """A strict landing met a message it cannot decode or resolve."""
 
 
-def land_feed(spark: SparkSession, feed_path: str, catalog: DataFrame, out: str,
+def land_feed(spark: SparkSession, feed_path: str, catalog: DataFrame | Callable[[], DataFrame], out: str,
               trigger: dict | None = None, strict: bool = False) -> DataFrame:
     """Land the feed under ``out``: ``readings``, ``quarantine``, a ledger and a checkpoint.
 
     By default bad messages go to the quarantine with a reason and the stream
     runs on.  With ``strict`` the first trigger holding one stops the stream
     before it lands anything, so a restart after the fix resumes there.
+    ``catalog`` may be a function that reads the catalog, called on every
+    trigger, so that new sensors land without a restart.
     Returns the landed readings (37 columns).
     """
     ledger = f"{out}/_ledger"
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        current = catalog() if callable(catalog) else catalog
         fresh = new_messages(spark, batch, batch_id, ledger).persist()
-        rejected = quarantine(fresh, catalog)
+        rejected = quarantine(fresh, current)
         if strict:
             first = rejected.select("partition", "offset", "reason").first()
             if first is not None:
                 fresh.unpersist()
                 raise BadPayload(f"message {first['partition']}/{first['offset']}: {first['reason']}")
-        decode_readings(fresh, catalog).write.mode("overwrite").parquet(f"{out}/readings/batch_id={batch_id}")
+        decode_readings(fresh, current).write.mode("overwrite").parquet(f"{out}/readings/batch_id={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
         remember(fresh, batch_id, ledger)
         fresh.unpersist()
@@ -95,3 +101,17 @@ def land_feed(spark: SparkSession, feed_path: str, catalog: DataFrame, out: str,
     if not path_exists(spark, f"{out}/readings"):
         return spark.createDataFrame([], READINGS_SCHEMA)
     return conform_readings(spark.read.parquet(f"{out}/readings"))
+
+
+def fill_gaps(spark: SparkSession, table: str, landed: DataFrame) -> DataFrame:
+    """Append to the readings at ``table`` the landed ones that it lacks, and return them.
+
+    A landed reading is lacking if the table has none of its sensor at its
+    device time.  A second call appends nothing.
+    """
+    missing = new_run_dir(spark, "missing-readings")
+    known = read_readings(spark, table).select("sensor_id", "TS")
+    landed.join(known, ["sensor_id", "TS"], "left_anti").select(*landed.columns).write.parquet(missing)
+    rows = read_readings(spark, missing)
+    rows.write.mode("append").parquet(table)
+    return rows

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.operators.reports import has_legacy_counters
 from meterflow.operators.rollup import rollup
 from meterflow.operators.slices import time_slice
 from meterflow.schema import ROLLUP_COLUMNS, ROLLUP_SCHEMA
@@ -196,3 +197,16 @@ def rebuild_minutes(readings: DataFrame, keys: DataFrame, spec: RollupSpec = MET
     rows = time_slice(readings, lo, hi + spec.width, spec.time).withColumn("_k", _bucket(spec))
     wanted = rows.join(keys.select(F.col("sensor_id").alias(spec.key), F.col("ts").alias("_k")), [spec.key, "_k"], "left_semi").drop("_k")
     return rollup(wanted, spec)
+
+
+def repair_legacy_counters(readings: DataFrame, rollups: DataFrame) -> DataFrame:
+    """Stored rows with true counters in place of those the old formula copied from ``FwdWh``.
+
+    They come from a fresh rollup of the row's minute, and are null if no
+    readings of it are left.  Other rows and columns stay, repeats too.
+    """
+    counters = ["FwdVAh", "FwdVARhC", "FwdVARhR"]
+    fresh = rebuild_minutes(readings, rollups.where(has_legacy_counters()).select(*KEY).distinct())
+    true = fresh.select(*KEY, *[F.col(c).alias(f"true_{c}") for c in counters])
+    repaired = {c: F.when(has_legacy_counters(), F.col(f"true_{c}")).otherwise(F.col(c)) for c in counters}
+    return rollups.join(true, KEY, "left").withColumns(repaired).select(*ROLLUP_COLUMNS)

@@ -10,22 +10,26 @@ Kafka subscription.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.jobs import INCOMER, _catalog
 from meterflow.plans import landing, target
 from meterflow.sources.feed import stream_feed
 from meterflow.sources.files import path_exists
-from meterflow.sources.readings import stream_readings
+from meterflow.sources.readings import read_readings, stream_readings
 from meterflow.streaming import monitor, sinks
 from meterflow.streaming.live import (
     fast_clock_readings,
     feed_readings,
     keep_current,
     live_power as live_power_view,
+    name_sensors,
     site_totals,
     topic_readings,
+    topic_windows,
     windowed_rollup,
 )
 from meterflow.workspace import new_run_dir
@@ -55,6 +59,14 @@ def _append(spark: SparkSession, df: DataFrame, name: str, mode: str = "append")
     return sinks.read_batches(spark, f"{run}/sink")
 
 
+def _pieces(rows: DataFrame, time: Column, n: int) -> list[DataFrame]:
+    """The rows in ``n`` pieces of equal spans of arrival time, as they came in; rows without one come last."""
+    lo, hi = rows.agg(F.min(time), F.max(time)).first()
+    width = ((hi or 0.0) - (lo or 0.0)) / n or 1.0
+    piece = F.coalesce(F.least(F.floor((time - (lo or 0.0)) / width), F.lit(n - 1)), F.lit(n - 1))
+    return [rows.where(piece == i) for i in range(n)]
+
+
 def stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Every rollup formula over one-minute windows of streaming readings."""
     return _complete(spark, windowed_rollup(_readings_stream(spark, folder)), "stream-rollup")
@@ -65,10 +77,17 @@ def live_power(spark: SparkSession, folder: str) -> DataFrame:
     return _complete(spark, live_power_view(_readings_stream(spark, folder)), "live-power")
 
 
+def run_topic_rollup(spark: SparkSession, feed: DataFrame, catalog: Callable[[], DataFrame], run: str) -> DataFrame:
+    """Roll the feed up by topic and name the sensors on each trigger, from the catalog as it is then."""
+    sinks.run(sinks.complete_to_table(topic_windows(feed), f"{run}/sink", f"{run}/checkpoint",
+                                      finish=lambda windows: name_sensors(windows, catalog())))
+    return spark.read.parquet(f"{run}/sink")
+
+
 def live_topic_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The live job for all sensors: decode, resolve, and keep windows current."""
-    readings = feed_readings(_feed_stream(spark, folder), _catalog(spark, folder))
-    return _complete(spark, windowed_rollup(readings), "live-topic-rollup")
+    run = new_run_dir(spark, "live-topic-rollup")
+    return run_topic_rollup(spark, _feed_stream(spark, folder), lambda: _catalog(spark, folder), run)
 
 
 def sensor_live_rollup(spark: SparkSession, folder: str, sensor_id: str = INCOMER) -> DataFrame:
@@ -148,15 +167,13 @@ def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_site_load(spark: SparkSession, folder: str) -> DataFrame:
     """Live total real power per catalog location and minute."""
-    catalog = _catalog(spark, folder).persist()
     run = new_run_dir(spark, "live-site-load")
 
     def totals(batch: DataFrame, batch_id: int) -> None:
-        site_totals(batch, catalog).write.mode("overwrite").parquet(f"{run}/sink")
+        site_totals(batch, _catalog(spark, folder)).write.mode("overwrite").parquet(f"{run}/sink")
 
     per_sensor = live_power_view(_readings_stream(spark, folder))
     sinks.run(sinks.foreach_trigger(per_sensor, totals, f"{run}/checkpoint", "complete"))
-    catalog.unpersist()
     return spark.read.parquet(f"{run}/sink")
 
 
@@ -167,10 +184,24 @@ def stream_rollup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return target.read_table(spark, f"{run}/table")
 
 
+def live_reading_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, what became of every reading that a watermarked live rollup received.
+
+    The readings arrive in four pieces, each read by a restart of the stream.
+    """
+    run = new_run_dir(spark, "reading-account")
+    readings = read_readings(spark, f"{folder}/readings.parquet")
+    for piece in _pieces(readings, F.col("TS_RECV"), 4):
+        piece.write.mode("append").parquet(f"{run}/landing")
+        arriving = stream_readings(spark, f"{run}/landing")
+        sinks.run(sinks.append_to_table(windowed_rollup(arriving, watermark=WATERMARK), f"{run}/rollups", f"{run}/rollups-checkpoint"))
+        sinks.run(sinks.append_to_table(fast_clock_readings(arriving), f"{run}/quarantine", f"{run}/quarantine-checkpoint"))
+    return monitor.reading_account(read_readings(spark, f"{run}/landing"), sinks.read_batches(spark, f"{run}/rollups"))
+
+
 def stream_late_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, readings a ten-minute watermark discards as late."""
-    run = new_run_dir(spark, "late-drops")
-    return monitor.late_drop_counts(spark, _readings_stream(spark, folder), run, 600.0)
+    return live_reading_account(spark, folder).where("late > 0").select("sensor_id", F.col("late").alias("dropped"))
 
 
 def microbatch_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,22 +226,8 @@ def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     range; the second part lands only after the first run has stopped.
     """
     run = new_run_dir(spark, "restart")
-    landing, sink, checkpoint = f"{run}/landing", f"{run}/sink", f"{run}/checkpoint"
     feed = spark.read.parquet(f"{folder}/feed_messages.parquet")
-    lo, hi = feed.agg(F.min("timestamp"), F.max("timestamp")).first()
-    catalog = _catalog(spark, folder)
-    if lo is None:
-        return _complete(spark, windowed_rollup(feed_readings(_feed_stream(spark, folder), catalog)), "restart")
-    middle = lo + (hi - lo) / 2
-    first = feed.where(F.col("timestamp") <= F.lit(middle))
-    rest = feed.where((F.col("timestamp") > F.lit(middle)) | F.col("timestamp").isNull())
-    first.write.parquet(landing)
-
-    def start():
-        stream = windowed_rollup(feed_readings(stream_feed(spark, landing), catalog))
-        return sinks.run(sinks.complete_to_table(stream, sink, checkpoint))
-
-    start()
-    rest.write.mode("append").parquet(landing)
-    start()
-    return spark.read.parquet(sink)
+    for piece in _pieces(feed, F.col("timestamp").cast("double"), 2):
+        piece.write.mode("append").parquet(f"{run}/landing")
+        rolled = run_topic_rollup(spark, stream_feed(spark, f"{run}/landing"), lambda: _catalog(spark, folder), run)
+    return rolled

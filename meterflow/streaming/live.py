@@ -104,6 +104,18 @@ def feed_readings(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     return decode_readings(feed, catalog)
 
 
+def topic_windows(feed: DataFrame, spec: RollupSpec = METER_SPEC) -> DataFrame:
+    """The windowed rollup of valid messages by topic, which stands in ``sensor_id``."""
+    return windowed_rollup(decoded_messages(feed).withColumnRenamed("sensor_topic", "sensor_id"), spec)
+
+
+def name_sensors(windows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rows of :func:`topic_windows` for the sensors that hold their topics in ``catalog``."""
+    sensors = catalog.select(F.col("topic").alias("_topic"), F.col("sensor_id").alias("_sensor"))
+    named = join_dimension(windows.withColumnRenamed("sensor_id", "_topic"), sensors, "_topic")
+    return named.withColumnRenamed("_sensor", "sensor_id").select(*windows.columns)
+
+
 def topic_readings(feed: DataFrame, topic: str, sensor_id: str) -> DataFrame:
     """Readings of one sensor from the valid messages on its topic, repeats kept."""
     wanted = F.lit(bytearray(topic.encode("utf-8")))

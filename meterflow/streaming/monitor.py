@@ -1,9 +1,4 @@
-"""Per-trigger monitors of live streams: late readings and micro-batch summaries.
-
-Both run as ``foreachBatch`` functions that write each trigger's figures under
-a folder named after the trigger id, so a trigger replayed after a failure
-replaces its own earlier attempt.
-"""
+"""Monitors of live streams: what became of each reading, and micro-batch summaries."""
 
 from __future__ import annotations
 
@@ -13,41 +8,33 @@ from pyspark.sql import functions as F
 from meterflow.operators.decode import decode_payloads
 from meterflow.functions.time import bucket_start
 from meterflow.sources.files import path_exists
+from meterflow.spec import METER_SPEC, RollupSpec
 from meterflow.streaming import sinks
+from meterflow.streaming.live import MAX_CLOCK_AHEAD
 
 
-def late_drop_counts(spark: SparkSession, readings: DataFrame, run_dir: str, delay_seconds: float = 600.0,
-                     width: int = 60, trigger: dict | None = None, max_ahead: float = 600.0) -> DataFrame:
-    """Per sensor, streamed readings an event-time watermark would discard.
+def reading_account(received: DataFrame, rolled: DataFrame, delay: float = 600.0, max_ahead: float = MAX_CLOCK_AHEAD,
+                    spec: RollupSpec = METER_SPEC) -> DataFrame:
+    """Per sensor, what a watermarked rollup did with the readings it received.
 
-    A trigger's watermark is the largest device time of all earlier triggers
-    minus ``delay_seconds``, as Spark computes it; a reading is late when its
-    window of ``width`` seconds had ended by then.  Readings whose clock runs
-    more than ``max_ahead`` seconds ahead of arrival neither move the
-    watermark nor count, as in the watermarked rollups.
+    ``rolled`` holds the windows it emitted.  Readings without device time
+    (``no_time``) and with clocks far ahead (``ahead``) are never rolled up, and
+    those of windows that the last watermark left ``open`` not yet.  Of the
+    rest, the emitted windows count what was ``rolled_up``; what they lack came
+    ``late``.
     """
-    marks, late_dir = f"{run_dir}/marks", f"{run_dir}/late"
-
-    def count_late(batch: DataFrame, batch_id: int) -> None:
-        earlier = None
-        if path_exists(spark, marks):
-            earlier = (spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-                       .agg(F.max("max_ts")).first()[0])
-        rows = batch.where(F.col("TS").isNotNull()
-                           & (F.col("TS") - F.col("TS_RECV") <= F.lit(float(max_ahead))))
-        rows.agg(F.max("TS").alias("max_ts")).write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
-        if earlier is None:
-            return
-        mark = float(earlier) - delay_seconds
-        late = rows.where(bucket_start("TS", width) + F.lit(float(width)) <= F.lit(mark))
-        (late.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("dropped"))
-         .write.mode("overwrite").parquet(f"{late_dir}/batch_id={batch_id}"))
-
-    sinks.run(sinks.foreach_trigger(readings, count_late, f"{run_dir}/checkpoint", "append", trigger))
-    if not path_exists(spark, late_dir):
-        return spark.createDataFrame([], "sensor_id string, dropped bigint")
-    return (spark.read.parquet(late_dir).groupBy("sensor_id")
-            .agg(F.sum("dropped").cast("bigint").alias("dropped")))
+    time, width = F.col(spec.time), float(spec.width)
+    ahead = F.coalesce(time - F.col("TS_RECV") > max_ahead, F.lit(False))
+    newest = received.where(~ahead).agg(F.max(time)).first()[0] or 0.0
+    fate = (F.when(time.isNull(), "no_time").when(ahead, "ahead")
+            .when(bucket_start(time, spec.width) + width > newest - delay, "open").otherwise("closed"))
+    counts = received.groupBy(F.col(spec.key).alias("sensor_id")).agg(
+        F.count("*").alias("received"), *[F.count_if(fate == f).alias(f) for f in ("no_time", "ahead", "open", "closed")])
+    rows = F.round(F.col("data_percent") / 100 * (width * spec.rows_per_second)).cast("long")
+    emitted = rolled.groupBy("sensor_id").agg(F.sum(rows).alias("rolled_up"))
+    done = F.coalesce("rolled_up", F.lit(0).cast("long"))
+    return counts.join(emitted, "sensor_id", "left").select(
+        "sensor_id", "received", "no_time", "ahead", "open", (F.col("closed") - done).alias("late"), done.alias("rolled_up"))
 
 
 def microbatch_summaries(spark: SparkSession, feed: DataFrame, run_dir: str,

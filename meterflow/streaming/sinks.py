@@ -24,10 +24,14 @@ def _start(df: DataFrame, checkpoint: str, mode: str, fn: Callable, trigger: dic
     return writer.start()
 
 
-def complete_to_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run a complete-mode query whose sink is the table at ``path``."""
+def complete_to_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                      finish: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Run a complete-mode query whose sink is the table at ``path``.
+
+    ``finish`` shapes each trigger's result, for example by a join with a table as it is by then.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        finish(batch).write.mode("overwrite").parquet(path)
 
     return _start(df, checkpoint, "complete", write, trigger)
 

@@ -9,9 +9,12 @@ from conftest import data_dir
 from frames import same, spark_rows
 from meterflow.operators.rollup import rollup
 from meterflow.schema import READINGS_COLUMNS, READINGS_SCHEMA
+from meterflow.sources.feed import stream_feed
 from meterflow.sources.readings import read_readings, stream_readings
 from meterflow.streaming import sinks
+from meterflow.streaming.jobs import run_topic_rollup
 from meterflow.streaming.live import window_rows, windowed_rollup
+from meterflow.streaming.monitor import reading_account
 from meterflow.workspace import new_run_dir
 
 T0 = 1704067200.0
@@ -93,12 +96,34 @@ def test_sensor_without_topic_fails_before_starting(spark):
         live.sensor_live_rollup(spark, data_dir("sf0.001"), sensor_id="power_none_listed")
 
 
-def test_late_drop_counts_follow_the_watermark(spark, landed):
-    from meterflow.streaming.monitor import late_drop_counts
-
-    stream = stream_readings(spark, landed, max_files_per_trigger=1)
-    got = {r.sensor_id: r.dropped for r in late_drop_counts(spark, stream, new_run_dir(spark, "late")).collect()}
-    assert got == {"s": 1}
+@pytest.mark.parametrize("times, late", [([0, 2000, 100, 2100], 0), ([0, 2000, 2100, 100, 2200], 1)])
+def test_every_reading_is_accounted_for(spark, times, late):
+    folder = new_run_dir(spark, "account")
+    land(spark, folder, [[dict(sensor_id="s", TS_RECV=T0 + 2000, TS=T0 + t)] for t in times] + [
+        [dict(sensor_id="fast", TS_RECV=T0, TS=T0 + 86400), dict(sensor_id="fast", TS_RECV=T0)]])
+    rolled = run_stream(spark, windowed_rollup(stream_readings(spark, folder, max_files_per_trigger=1), watermark="10 minutes"), "append")
+    got = {r.sensor_id: r for r in reading_account(read_readings(spark, folder), rolled).collect()}
+    assert tuple(got["fast"]) == ("fast", 2, 1, 1, 0, 0, 0)
+    assert got["s"].late == late
+    assert all(r.received == sum(r[2:]) for r in got.values())
+
+
+def test_a_sensor_registered_between_triggers_appears(spark):
+    """Made-up messages and catalog."""
+    run = new_run_dir(spark, "late-registration")
+    payload = ",".join(["1", str(T0)] + ["5"] * 33)
+    message = spark.createDataFrame([(b"data/hall/sch/1", payload.encode())], "key binary, value binary").selectExpr(
+        "*", "'data' AS topic", "0 AS partition", "0L AS offset", "timestamp_seconds(0) AS timestamp", "0 AS timestampType")
+    sensors = []
+
+    def catalog():
+        return spark.createDataFrame(sensors, "sensor_id string, topic string")
+
+    for n in range(2):
+        message.write.mode("append").parquet(f"{run}/landing")
+        rolled = run_topic_rollup(spark, stream_feed(spark, f"{run}/landing"), catalog, run)
+        assert [(r.sensor_id, r.W) for r in rolled.collect()] == [("s", 5.0)] * n
+        sensors.append(("s", "data/hall/sch/1"))
 
 
 def test_upserting_stream_survives_a_restart(spark):
