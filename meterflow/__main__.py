@@ -1,11 +1,15 @@
-"""Run one job over a folder of tables and write its result as Parquet.
+"""Run one job over a folder of tables, or bring a rollup table up to date.
 
     python -m meterflow JOB FOLDER OUTPUT
+    python -m meterflow backfill READINGS TABLE [--end SECONDS] [--sensor ID ...] [--formulas NAME]
 
 JOB is the name of a function in :mod:`meterflow.jobs` or
 :mod:`meterflow.streaming.jobs` (for example ``table_rollup`` or
 ``live_topic_rollup``); FOLDER holds the tables as Parquet; OUTPUT is where
-the result is written (replaced if it exists).  The session comes from the
+the result is written as Parquet (replaced if it exists).
+
+``backfill`` appends to the rollup table TABLE what the readings at READINGS
+hold beyond it, up to the arrival time ``--end`` or the newest one.  The session comes from the
 usual Spark configuration, so the same command runs locally or under
 spark-submit on a cluster.
 """
@@ -31,7 +35,23 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def backfill(argv: list[str]) -> None:
+    from meterflow.plans.backfill import update_table
+
+    parser = argparse.ArgumentParser(prog="meterflow backfill")
+    parser.add_argument("readings")
+    parser.add_argument("table")
+    parser.add_argument("--end", type=float, help="epoch seconds")
+    parser.add_argument("--sensor", action="append", help="a sensor to resume on its own; may be repeated")
+    parser.add_argument("--formulas", default="sch_3", help="the name of the rollup's formula list")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("meterflow backfill").getOrCreate()
+    update_table(spark, args.readings, args.table, args.end, args.sensor, args.formulas)
+
+
 def main(argv: list[str] | None = None) -> None:
+    if argv and argv[0] == "backfill":
+        return backfill(argv[1:])
     parser = argparse.ArgumentParser(prog="meterflow", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("folder")

@@ -332,6 +332,13 @@ def sensor_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.sensor_backfill(spark, readings, path, end=latest_arrival(readings))
 
 
+def backfill_own_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole of a copy of the stored rollup table after it was brought up to date in place."""
+    path = _working_target(spark, folder, "own-table")
+    backfill.update_table(spark, f"{folder}/readings.parquet", path)
+    return target.read_table(spark, path)
+
+
 def backfill_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Day-by-day catch-up of a copy of the stored rollup table."""
     readings = _readings(spark, folder)

@@ -42,21 +42,35 @@ def resume_point(source: DataFrame, target: DataFrame, base: float = DEFAULT_BAS
     return ends.select(_start(F.col("tmax"), F.col("smin"), base, width).alias("start_ts"))
 
 
+def _sensor_points(source: DataFrame, target: DataFrame, base: float, width: int) -> DataFrame:
+    seen = source.groupBy("sensor_id").agg(F.min("TS").alias("smin"), F.max("TS").alias("newest"))
+    tmax = target.groupBy("sensor_id").agg(F.max(F.col("ts").cast("double")).alias("tmax"))
+    both = seen.join(tmax, "sensor_id", "left")
+    return both.select("sensor_id", _start(F.col("tmax"), F.col("smin"), base, width).alias("start_ts"), "newest")
+
+
 def sensor_resume_points(source: DataFrame, target: DataFrame, base: float = DEFAULT_BASE,
                          width: int = 60) -> DataFrame:
     """Per source sensor, ``start_ts``: where its own backfill resumes.
 
     Target sensors absent from the source give no row.
     """
-    smin = source.groupBy("sensor_id").agg(F.min("TS").alias("smin"))
-    tmax = target.groupBy("sensor_id").agg(F.max(F.col("ts").cast("double")).alias("tmax"))
-    both = smin.join(tmax, "sensor_id", "left")
-    return both.select("sensor_id", _start(F.col("tmax"), F.col("smin"), base, width).alias("start_ts"))
+    return _sensor_points(source, target, base, width).drop("newest")
+
+
+def open_resume_points(source: DataFrame, target: DataFrame, base: float = DEFAULT_BASE,
+                       width: int = 60) -> DataFrame:
+    """The resume points of the sensors that have readings from there on."""
+    return _sensor_points(source, target, base, width).where("newest >= start_ts").drop("newest")
 
 
 def from_resume_points(readings: DataFrame, points: DataFrame, end_exclusive: float) -> DataFrame:
-    """Readings of each sensor from its resume point up to ``end_exclusive``."""
-    joined = join_dimension(readings, points, "sensor_id", "inner")
-    return joined.where(
-        (F.col("TS") >= F.col("start_ts")) & (F.col("TS") < F.lit(float(end_exclusive)))
-    ).drop("start_ts")
+    """Readings of each sensor from its resume point up to ``end_exclusive``.
+
+    The earliest resume point bounds the scan.
+    """
+    earliest = points.agg(F.min("start_ts")).first()[0]
+    if earliest is None:
+        return readings.where(F.lit(False))
+    due = readings.where((F.col("TS") >= F.lit(earliest)) & (F.col("TS") < F.lit(float(end_exclusive))))
+    return join_dimension(due, points, "sensor_id", "inner").where("TS >= start_ts").drop("start_ts")

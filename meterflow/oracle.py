@@ -106,6 +106,7 @@ def statements() -> dict[str, str]:
         "table_backfill": _sql("table_backfill", resume=resume, rollup=rollup),
         "sensor_backfill": _sql("sensor_backfill", points=points, rollup=rollup),
         "backfill_catch_up": _sql("table_backfill", resume=resume, rollup=rollup),
+        "backfill_own_table": _sql("updated_table", stored=stored, added=_sql("table_backfill", resume=resume, rollup=rollup)),
         "rollup_append": _sql("rollup_append", rollup=rollup, stored=stored, **span),
         "rollup_upsert": _sql("rollup_upsert", rollup=rollup, stored=stored, **span),
         "late_reading_rebuild": _sql("late_minutes", rollup=rollup),

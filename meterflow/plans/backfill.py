@@ -23,19 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from meterflow.operators.joins import join_dimension
-from meterflow.operators.resume import DEFAULT_BASE, from_resume_points, sensor_resume_points
+from meterflow.operators.resume import DEFAULT_BASE, from_resume_points, open_resume_points
 from meterflow.operators.rollup import rollup
 from meterflow.plans.target import (
     DAY,
     KEY,
+    finish_merge,
     in_days_of,
     read_table,
     read_with_days,
     rollup_range,
     write_table,
 )
-from meterflow.sources.files import path_exists
-from meterflow.spec import METER_SPEC, RollupSpec
+from meterflow.sources.files import path_exists, sole_writer
+from meterflow.sources.readings import read_readings
+from meterflow.spec import METER_SPEC, RollupSpec, spec_for
 from meterflow.workspace import discard
 
 _LOG_SCHEMA = StructType([
@@ -237,7 +239,7 @@ def sensor_backfill(spark: SparkSession, readings: DataFrame, target: str, end:
     source = readings if sensors is None else readings.where(F.col("sensor_id").isin(list(sensors)))
     current = read_table(spark, target)
     points_dir = log.path.rstrip("/") + f".points-{uuid.uuid4().hex[:12]}"
-    sensor_resume_points(source, current, base, spec.width).write.parquet(points_dir)
+    open_resume_points(source, current, base, spec.width).write.parquet(points_dir)
     points = spark.read.parquet(points_dir)
     stop = bucket_end(end, spec.width)
     rows = rollup(from_resume_points(source, points, stop), spec)
@@ -251,6 +253,28 @@ def sensor_backfill(spark: SparkSession, readings: DataFrame, target: str, end:
     return appended.where(F.col("ts") >= F.col("start_ts")).drop("start_ts")
 
 
+def update_table(spark: SparkSession, source: str, target: str, end: float | None = None,
+                 sensors: list[str] | None = None, formulas: str = METER_SPEC.name) -> None:
+    """Bring the rollup table at ``target`` up to date with the readings at ``source``, in place.
+
+    Without ``end``, the newest arrival ends the run.  With ``sensors``, each
+    of them resumes on its own.  The arguments are checked before anything is
+    written, and only one run at a time may write to a table.
+    """
+    spec = spec_for(formulas)
+    readings = read_readings(spark, source)
+    if path_exists(spark, target) and DAY not in spark.read.parquet(target).columns:
+        raise ValueError(f"{target} is not partitioned by {DAY}; meterflow.plans.target.create_table writes such a table")
+    if end is None:
+        end = readings.agg(F.max("TS_RECV")).first()[0] or 0.0
+    with sole_writer(spark, target):
+        finish_merge(spark, target)
+        if sensors:
+            sensor_backfill(spark, readings, target, end, sensors, spec=spec)
+        else:
+            table_backfill(spark, readings, target, end, spec=spec)
+
+
 __all__ = [
     "RunLog",
     "backfill_catch_up",
@@ -259,4 +283,5 @@ __all__ = [
     "resume_from",
     "sensor_backfill",
     "table_backfill",
+    "update_table",
 ]

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -34,3 +39,38 @@ def load_stream(spark: SparkSession, reader: DataStreamReader, path: str):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
+
+
+class TableInUse(RuntimeError):
+    """Another run is writing to the table."""
+
+
+@contextmanager
+def sole_writer(spark: SparkSession, table: str, patience: float = 300.0) -> Iterator[None]:
+    """Hold ``table`` for one run; raises :class:`TableInUse` while another run holds it.
+
+    A run keeps a marker file in ``<table>.active`` and renews it until it
+    ends.  A marker not renewed for ``patience`` seconds belongs to a run that
+    was stopped and no longer counts.  Of two runs that start at the same
+    moment, at most one goes on.
+    """
+    own, fs = _fs_path(spark, f"{table.rstrip('/')}.active/{uuid.uuid4().hex}")
+    ended = threading.Event()
+
+    def renew() -> None:
+        while not ended.wait(patience / 5):
+            fs.create(own, True).close()
+
+    fs.create(own, True).close()
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
+    try:
+        now = fs.getFileStatus(own).getModificationTime()
+        for marker in fs.listStatus(own.getParent()):
+            if marker.getPath().getName() != own.getName() and now - marker.getModificationTime() < patience * 1000:
+                raise TableInUse(f"another run is writing to {table}")
+        yield
+    finally:
+        ended.set()
+        renewal.join()
+        fs.delete(own, False)

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from frames import same, spark_rows
+from meterflow.__main__ import main
 from meterflow.plans import backfill, target
+from meterflow.operators.resume import from_resume_points
 from meterflow.plans.backfill import RunLog, default_log
+from meterflow.sources.files import TableInUse, sole_writer
 from meterflow.sources.readings import read_readings
 from meterflow.sources.tables import read_rollups
 from meterflow.workspace import new_run_dir
@@ -130,3 +133,37 @@ def test_interrupted_catch_up_is_finished_without_gaps_or_repeats(spark, tables)
     backfill.backfill_catch_up(spark, readings, broken, end)
     assert same(content(spark, broken), content(spark, clean))
     assert log.pending() == []
+
+
+def test_command_updates_a_table_in_place_once(spark, tables):
+    readings, stored, end = tables
+    source = f"{data_dir('sf0.001')}/readings.parquet"
+    one, two = (fresh_target(spark, stored, name) for name in ("own-one", "own-two"))
+    main(["backfill", source, one])
+    assert target.read_table(spark, one).count() > stored.count()
+    main(["backfill", source, two, "--end", str(end - 40 * 86400)])
+    for _ in range(2):
+        main(["backfill", source, two, "--formulas", "SCH_3"])
+        assert same(content(spark, two), content(spark, one))
+
+
+def test_command_leaves_a_table_alone_on_errors_and_while_it_is_in_use(spark, tables):
+    _, stored, _ = tables
+    source = f"{data_dir('sf0.001')}/readings.parquet"
+    path = fresh_target(spark, stored, "own-held")
+    with pytest.raises(KeyError):
+        main(["backfill", source, path, "--formulas", "none"])
+    with sole_writer(spark, path), pytest.raises(TableInUse):
+        main(["backfill", source, path])
+    assert target.read_table(spark, path).count() == stored.count()
+    sensor = spark.read.parquet(source).groupBy("sensor_id").count().orderBy(F.desc("count")).first()[0]
+    main(["backfill", source, path, "--sensor", sensor])
+    added = target.read_table(spark, path).exceptAll(stored.select(*target.ROLLUP_COLUMNS))
+    assert {r[0] for r in added.select("sensor_id").distinct().collect()} == {sensor}
+
+
+def test_sensor_backfill_bounds_its_scan(spark, tables):
+    readings, _, end = tables
+    points = spark.createDataFrame([("a", 1709300000.0), ("b", 1709400000.0)], "sensor_id string, start_ts double")
+    plan = from_resume_points(readings, points, end)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(TS,1.7093E9)" in plan
