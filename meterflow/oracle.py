@@ -140,5 +140,6 @@ def statements() -> dict[str, str]:
         "live_site_load": _sql("live_site_load", "meterflow.streaming", catalog=catalog),
         "topic_stream": _sql("topic_stream", "meterflow.streaming"),
         "kafka_envelope": _sql("kafka_envelope", "meterflow.streaming"),
+        "ledger_compaction": _sql("landed_messages", "meterflow.streaming", decoded=decoded, catalog=catalog),
         "stream_message_dedup": _sql("distinct_messages", "meterflow.streaming"),
     }

@@ -25,6 +25,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from meterflow.operators.joins import join_dimension
 from meterflow.operators.resume import DEFAULT_BASE, from_resume_points, open_resume_points
 from meterflow.operators.rollup import rollup
+from meterflow.plans.compaction import compact, finish_compaction
 from meterflow.plans.target import (
     DAY,
     KEY,
@@ -82,6 +83,7 @@ class RunLog:
 
     def pending(self) -> list:
         """Runs that were opened and never marked done (a handful of rows)."""
+        finish_compaction(self.spark, self.path)
         if not path_exists(self.spark, self.path):
             return []
         log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
@@ -89,6 +91,10 @@ class RunLog:
         return (log.where(F.col("state") == "open").join(done, "run_id", "left_anti")
                 .orderBy("at").collect())
 
+    def compact(self) -> None:
+        """Store the log in fewer files, while no run is active."""
+        compact(self.spark, self.path)
+
 
 def default_log(target: str) -> str:
     return target.rstrip("/") + ".runs"

@@ -17,9 +17,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.payload import payload_is_valid
-from meterflow.operators.decode import MESSAGE_ID, decode_readings, payload_rejects
+from meterflow.functions.payload import payload_reason
+from meterflow.operators.decode import MESSAGE_ID, decode_readings
 from meterflow.operators.joins import join_dimension
+from meterflow.plans.compaction import compact, finish_compaction
 from meterflow.schema import READINGS_SCHEMA
 from meterflow.sources.feed import stream_feed
 from meterflow.sources.files import path_exists
@@ -31,7 +32,7 @@ from meterflow.workspace import new_run_dir
 # in one or two folders.
 OFFSET_RANGE = 1 << 20
 
-__all__ = ["OFFSET_RANGE", "BadPayload", "fill_gaps", "land_feed", "new_messages", "quarantine", "remember"]
+__all__ = ["OFFSET_RANGE", "BadPayload", "compact_ledger", "fill_gaps", "land_feed", "landed_messages", "new_messages", "quarantine", "remember"]
 
 
 def _ranged(df: DataFrame) -> DataFrame:
@@ -40,6 +41,7 @@ def _ranged(df: DataFrame) -> DataFrame:
 
 def new_messages(spark: SparkSession, batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     """The messages of a trigger that no earlier trigger has landed, one copy each."""
+    finish_compaction(spark, ledger, "orange")
     unique = batch.dropDuplicates(MESSAGE_ID)
     if not path_exists(spark, ledger):
         return unique
@@ -57,13 +59,23 @@ def remember(messages: DataFrame, batch_id: int, ledger: str) -> None:
 
 
 def quarantine(batch: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Messages that do not land: undecodable payloads and unresolved topics."""
-    bad = payload_rejects(batch)
-    valid = batch.where(payload_is_valid(F.col("value").cast("string")))
-    msgs = valid.select("partition", "offset", F.col("key").cast("string").alias("key"),
-                        F.col("value").cast("string").alias("value"))
-    unknown = join_dimension(msgs, catalog.select(F.col("topic").alias("key")), "key", "left_anti")
-    return bad.unionByName(unknown.withColumn("reason", F.lit("unresolved_topic")))
+    """Messages that do not land, with the reason: undecodable payloads and unresolved topics."""
+    text = F.col("value").cast("string")
+    messages = batch.select(*MESSAGE_ID, "timestamp", F.col("key").cast("string").alias("key"), text.alias("value"), payload_reason(text).alias("reason"))
+    valid = messages.where("reason is null").drop("reason")
+    unknown = join_dimension(valid, catalog.select(F.col("topic").alias("key")), "key", "left_anti")
+    return messages.where("reason is not null").unionByName(unknown.withColumn("reason", F.lit("unresolved_topic")))
+
+
+def landed_messages(spark: SparkSession, out: str) -> DataFrame:
+    """The ids of all messages that landed under ``out`` for at least one sensor."""
+    seen = spark.read.parquet(f"{out}/_ledger").select(*MESSAGE_ID).distinct()
+    return seen.join(spark.read.parquet(f"{out}/quarantine").select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+
+
+def compact_ledger(spark: SparkSession, out: str) -> None:
+    """Store the ledger of a landing under ``out`` in fewer files, while the landing is stopped."""
+    compact(spark, f"{out}/_ledger", "orange")
 
 
 class BadPayload(ValueError):

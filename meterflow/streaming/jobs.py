@@ -157,6 +157,17 @@ def stream_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_batches(spark, sink)
 
 
+def ledger_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the feed in three runs, compact the record of its messages, and return those that landed."""
+    run = new_run_dir(spark, "ledger-compaction")
+    feed = spark.read.parquet(f"{folder}/feed_messages.parquet")
+    for piece in _pieces(feed, F.col("timestamp").cast("double"), 3):
+        piece.write.mode("append").parquet(f"{run}/landing")
+        landing.land_feed(spark, f"{run}/landing", lambda: _catalog(spark, folder), f"{run}/out")
+    landing.compact_ledger(spark, f"{run}/out")
+    return landing.landed_messages(spark, f"{run}/out")
+
+
 def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Windows emitted once when the ten-minute watermark closes them."""
     readings = _readings_stream(spark, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from frames import same, spark_rows
 from meterflow.__main__ import main
-from meterflow.plans import backfill, target
+from meterflow.plans import backfill, compaction, target
 from meterflow.operators.resume import from_resume_points
 from meterflow.plans.backfill import RunLog, default_log
 from meterflow.sources.files import TableInUse, sole_writer
@@ -167,3 +167,22 @@ def test_sensor_backfill_bounds_its_scan(spark, tables):
     points = spark.createDataFrame([("a", 1709300000.0), ("b", 1709400000.0)], "sensor_id string, start_ts double")
     plan = from_resume_points(readings, points, end)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(TS,1.7093E9)" in plan
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_compacted_log_still_knows_unfinished_runs(spark, stopped, monkeypatch):
+    log = RunLog(spark, new_run_dir(spark, "log"))
+    for n in range(4):
+        log.close(log.open(n, n + 1))
+    unfinished = log.open(4, 5)
+    with monkeypatch.context() as m:
+        if stopped:  # once the copy is whole, and with the log itself half deleted
+            m.setattr(compaction, "finish_compaction", lambda *a: None)
+        log.compact()
+    if stopped:
+        spark.read.parquet(log.path).limit(0).write.mode("overwrite").parquet(f"{log.path}-empty")
+        spark.read.parquet(f"{log.path}-empty").write.mode("overwrite").parquet(log.path)
+    assert [r.run_id for r in log.pending()] == [unfinished]
+    assert len(spark.read.parquet(log.path).inputFiles()) == 1
+    log.close(unfinished)
+    assert log.pending() == []

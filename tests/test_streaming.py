@@ -146,7 +146,7 @@ def test_upserting_stream_survives_a_restart(spark):
 def test_feed_landing_survives_a_restart_without_landing_twice(spark):
     from meterflow.jobs import _catalog
     from meterflow.operators.decode import decode_readings
-    from meterflow.plans.landing import land_feed
+    from meterflow.plans.landing import compact_ledger, land_feed
 
     folder = data_dir("sf0.001")
     feed = spark.read.parquet(f"{folder}/feed_messages.parquet")
@@ -159,6 +159,9 @@ def test_feed_landing_survives_a_restart_without_landing_twice(spark):
     # The second piece overlaps the first: its copies must not land again.
     feed.where(f"offset >= {middle} - 5").write.mode("append").parquet(landing)
     landed = land_feed(spark, landing, catalog, out)
+    compact_ledger(spark, out)
+    feed.write.mode("append").parquet(landing)
+    landed = land_feed(spark, landing, catalog, out)
     want = decode_readings(feed.dropDuplicates(["topic", "partition", "offset"]), catalog)
     assert same(spark_rows(landed), spark_rows(want))
 
