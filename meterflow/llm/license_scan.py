@@ -92,16 +92,18 @@ class Scanner:
         return Scan(len(words), places, self._notices(line.decode("latin-1")))
 
     def _notices(self, line: str) -> list[Span]:
-        found, tried = [], {}
+        found, ends, failed = [], {}, set()
         for end, (size, owners) in self.pieces.iter(line):
             for i, offset in owners:
                 pattern, length, errors, label = self.notices[i]
                 begin = end + 1 - size - offset
-                if begin <= tried.get(i, -1):
+                if begin + errors < ends.get(i, 0) or (i, begin) in failed:
                     continue  # inside a match, or in line with a candidate already read
-                match = pattern.search(line, max(0, begin - errors), begin + length + errors)
-                tried[i] = match.end() if match else begin
-                if match:
+                match = pattern.search(line, max(ends.get(i, 0), begin - errors), begin + length + errors)
+                if not match:
+                    failed.add((i, begin))
+                else:
+                    ends[i] = match.end()
                     first = line.count(" ", 0, match.start() + 1) - 1 + (line[match.start()] == " ")
                     found.append(Span(label, max(0, first), len(match[0].split()), sum(match.fuzzy_counts), length))
         return found

@@ -213,12 +213,10 @@ def _matched(classes: DataFrame, lists: DataFrame) -> DataFrame:
     """The lists' parts whose texts agree in enough coordinates."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(_each_list(batches, "digest"), 1000):
-            parts = []
-            for ids, digests in some:
-                rows = np.frombuffer(b"".join(digests), np.uint8).reshape(-1, COORDINATES)
-                parts += [sorted(ids[i] for i in part) for part in _agreeing(rows)]
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.list_(pa.int64()))], ["members"])
+        parts = (sorted(ids[i] for i in part) for ids, digests in _each_list(batches, "digest")
+                 for part in _agreeing(np.frombuffer(b"".join(digests), np.uint8).reshape(-1, COORDINATES)))
+        for some in batched(parts, 1000):
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.list_(pa.int64()))], ["members"])
 
     return _numbered(map_batches(_with_members(lists, classes), match, "members array<long>"))
 
@@ -268,9 +266,9 @@ def _links(docs: DataFrame, lists: DataFrame, width: int, percent: int) -> DataF
                 row += len(own)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(_each_list(batches, "shingles"), 1000):
-            links = [(ids[i], ids[j]) for ids, own in some for i, j in _linked([_unpacked(x) for x in own], percent)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+        links = ((ids[i], ids[j]) for ids, own in _each_list(batches, "shingles") for i, j in _linked([_unpacked(x) for x in own], percent))
+        for some in batched(links, 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in some], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     wanted = lists.select(F.explode("members").alias("doc_id")).distinct()
     texts = join_dimension(docs.select(F.col("doc_id").cast("long"), "text"), wanted, "doc_id", "left_semi")
