@@ -1,12 +1,13 @@
 """Run one job over a folder of tables, or bring a rollup table up to date.
 
-    python -m meterflow JOB FOLDER OUTPUT
+    python -m meterflow JOB FOLDER OUTPUT [--start SECONDS] [--end SECONDS] [--sensor ID]
     python -m meterflow backfill READINGS TABLE [--end SECONDS] [--sensor ID ...] [--formulas NAME]
 
 JOB is the name of a function in :mod:`meterflow.jobs` or
 :mod:`meterflow.streaming.jobs` (for example ``table_rollup`` or
 ``live_topic_rollup``); FOLDER holds the tables as Parquet; OUTPUT is where
-the result is written as Parquet (replaced if it exists).
+the result is written as Parquet (replaced if it exists).  Jobs over a time
+range or for one sensor take these as options.
 
 ``backfill`` appends to the rollup table TABLE what the readings at READINGS
 hold beyond it, up to the arrival time ``--end`` or the newest one.  The session comes from the
@@ -17,6 +18,7 @@ spark-submit on a cluster.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -56,10 +58,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("folder")
     parser.add_argument("output")
+    parser.add_argument("--start", type=float, help="epoch seconds")
+    parser.add_argument("--end", type=float, help="epoch seconds")
+    parser.add_argument("--sensor", dest="sensor_id")
     args = parser.parse_args(argv)
     job = find_job(args.job)
+    given = {name: getattr(args, name) for name in ("start", "end", "sensor_id") if getattr(args, name) is not None}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"meterflow {args.job}").getOrCreate()
-    job(spark, args.folder.rstrip("/")).write.mode("overwrite").parquet(args.output)
+    job(spark, args.folder.rstrip("/"), **given).write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

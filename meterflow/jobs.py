@@ -10,6 +10,8 @@ checkpoint folder, so the given tables are never changed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +73,9 @@ def table_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.rollup(_readings(spark, folder), METER_SPEC)
 
 
-def sensor_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The incomer's minute rollup over the readings span."""
-    rows = slices.sensor_slice(_readings(spark, folder), [INCOMER], SPAN_START, SPAN_END)
-    return rollup.rollup(rows, METER_SPEC)
+def sensor_rollup(spark: SparkSession, folder: str, sensor_id: str = INCOMER, start: float = SPAN_START, end: float = SPAN_END) -> DataFrame:
+    """One sensor's minute rollup, for the minutes that begin in a time range."""
+    return target.rollup_range(_readings(spark, folder).where(F.col("sensor_id") == sensor_id), start, end)
 
 
 def gauge_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,14 +141,14 @@ def readings_scan(spark: SparkSession, folder: str) -> DataFrame:
     return _readings(spark, folder)
 
 
-def time_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings whose device time falls in the readings span, start included, end excluded."""
-    return slices.time_slice(_readings(spark, folder), SPAN_START, SPAN_END)
+def time_slice(spark: SparkSession, folder: str, start: float = SPAN_START, end: float = SPAN_END) -> DataFrame:
+    """Readings whose device time falls in a range, start included, end excluded."""
+    return slices.time_slice(_readings(spark, folder), start, end)
 
 
-def sensor_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings of the listed sensors, exact ids, within the readings span."""
-    return slices.sensor_slice(_readings(spark, folder), SLICE_SENSORS, SPAN_START, SPAN_END)
+def sensor_slice(spark: SparkSession, folder: str, sensors: Sequence[str] = SLICE_SENSORS, start: float = SPAN_START, end: float = SPAN_END) -> DataFrame:
+    """Readings of the listed sensors, exact ids, within a range of device time."""
+    return slices.sensor_slice(_readings(spark, folder), sensors, start, end)
 
 
 def event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,6 +294,13 @@ def land_feed_readings(spark: SparkSession, folder: str) -> DataFrame:
     return landed
 
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the feed, then the quarantined messages that moved sensors sent on an old topic; returns the latter's readings."""
+    out = new_run_dir(spark, "replayed-feed")
+    landing.land_feed(spark, f"{folder}/feed_messages.parquet", lambda: _catalog(spark, folder), out)
+    return landing.replay_quarantine(spark, out, _records(spark, folder))
+
+
 def readings_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Add to a copy of the readings table what reached the broker but was never inserted."""
     table = new_run_dir(spark, "filled-readings")
@@ -346,19 +354,19 @@ def backfill_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.backfill_catch_up(spark, readings, path, end=latest_arrival(readings), chunk=86400.0)
 
 
-def rollup_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the span's minute rollup to a copy of the table, skipping stored keys."""
+def rollup_append(spark: SparkSession, folder: str, start: float = SPAN_START, end: float = SPAN_END) -> DataFrame:
+    """Append a time range's minute rollup to a copy of the table, skipping stored keys."""
     readings = _readings(spark, folder)
     path = _working_target(spark, folder, "rollup-append")
-    target.append_new(spark, path, target.rollup_range(readings, SPAN_START, SPAN_END))
+    target.append_new(spark, path, target.rollup_range(readings, start, end))
     return target.read_table(spark, path)
 
 
-def rollup_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the span's minute rollup into a copy of the table."""
+def rollup_upsert(spark: SparkSession, folder: str, start: float = SPAN_START, end: float = SPAN_END) -> DataFrame:
+    """Merge a time range's minute rollup into a copy of the table."""
     readings = _readings(spark, folder)
     path = _working_target(spark, folder, "rollup-upsert")
-    target.upsert(spark, path, target.rollup_range(readings, SPAN_START, SPAN_END))
+    target.upsert(spark, path, target.rollup_range(readings, start, end))
     return target.read_table(spark, path)
 
 

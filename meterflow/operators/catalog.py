@@ -28,13 +28,17 @@ def catalog_records(pages: DataFrame) -> DataFrame:
     """One row per JSON record: ``page_id``, 0-based ``pos`` and the four fields.
 
     Missing or null fields are null; ``channel`` is an integer or null when it
-    is not one.  Extra keys are ignored.  A body that is not a JSON array
-    contributes no records.  The array is split into elements before each is
+    is not one.  Extra keys are ignored.  A body that is not a whole JSON array,
+    for example one cut off in transit, is an error: its sensors would
+    otherwise be taken for unknown ones.  A page without a body has no records.
+    The array is split into elements before each is
     read as a record, so one malformed element becomes one incomplete record
     instead of hiding the rest of its page.
     """
+    array = F.from_json("body", "array<string>")
+    damaged = F.raise_error(F.concat(F.lit("catalog page "), F.col("page_id").cast("string"), F.lit(" is not a JSON array"))).cast("array<string>")
     elements = pages.select(
-        "page_id", F.posexplode(F.from_json("body", "array<string>")).alias("pos", "raw")
+        "page_id", F.posexplode(F.when(F.col("body").isNotNull() & array.isNull(), damaged).otherwise(array)).alias("pos", "raw")
     )
     exploded = elements.select("page_id", "pos", F.from_json("raw", _RECORD).alias("r"))
     return exploded.select(

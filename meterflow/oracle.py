@@ -127,6 +127,8 @@ def statements() -> dict[str, str]:
         "energy_reconciliation": _sql("energy_reconciliation", rollup=rollup),
         "monthly_energy_report": _sql("monthly_energy_report", catalog=catalog, zone=jobs.ZONE, ahead=jobs.CLOCK_AHEAD_LIMIT),
         "legacy_counter_repair": _sql("repaired_counters", stored=stored, rollup=rollup),
+        "quarantine_replay": _sql("replayed_readings", records=records, decoded=decoded, catalog=catalog,
+                                  landed=_sql("landed_readings", decoded="SELECT * FROM pending", catalog="SELECT * FROM senders")),
         "readings_gap_fill": _sql("missing_readings", landed=_sql("landed_readings", decoded=decoded, catalog=catalog)),
         "backfill_lag": _sql("backfill_lag"),
         "rollup_drift": _sql("rollup_drift"),

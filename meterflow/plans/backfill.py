@@ -25,6 +25,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from meterflow.operators.joins import join_dimension
 from meterflow.operators.resume import DEFAULT_BASE, from_resume_points, open_resume_points
 from meterflow.operators.rollup import rollup
+from meterflow.operators.slices import time_slice
 from meterflow.plans.compaction import compact, finish_compaction
 from meterflow.plans.target import (
     DAY,
@@ -36,7 +37,7 @@ from meterflow.plans.target import (
     rollup_range,
     write_table,
 )
-from meterflow.sources.files import path_exists, sole_writer
+from meterflow.sources.files import partition_values, path_exists, sole_writer
 from meterflow.sources.readings import read_readings
 from meterflow.spec import METER_SPEC, RollupSpec, spec_for
 from meterflow.workspace import discard
@@ -130,16 +131,14 @@ def recover(spark: SparkSession, readings: DataFrame, target: str, log: RunLog,
 def newest_bucket(spark: SparkSession, target: str) -> float | None:
     """The target's greatest ``ts``, reading only its newest day partition.
 
-    The newest day comes from the partition values alone; only that day's
-    files are then scanned, so the cost does not grow with the table.
+    The days come from the names of the partition folders; only the newest
+    day's files are then scanned, so the cost does not grow with the table.
     """
-    if not path_exists(spark, target):
-        return None
-    days = read_with_days(spark, target)
-    last_day = days.agg(F.max(DAY)).first()[0]
-    if last_day is None:
-        return None
-    return days.where(F.col(DAY) == F.lit(last_day)).agg(F.max("ts")).first()[0]
+    for day in sorted((int(d) for d in partition_values(spark, target, DAY) if d.lstrip("-").isdigit()), reverse=True):
+        newest = read_with_days(spark, target).where(F.col(DAY) == F.lit(day)).agg(F.max("ts")).first()[0]
+        if newest is not None:
+            return newest
+    return None
 
 
 def resume_from(spark: SparkSession, readings: DataFrame, target: str, base: float = DEFAULT_BASE,
@@ -189,18 +188,19 @@ def _appended(spark: SparkSession, target: str, lo: float, hi: float) -> DataFra
 
 def backfill_catch_up(spark: SparkSession, readings: DataFrame, target: str, end: float,
                       chunk: float = 86400.0, base: float = DEFAULT_BASE,
-                      spec: RollupSpec = METER_SPEC, log_path: str | None = None) -> DataFrame:
+                      spec: RollupSpec = METER_SPEC, log_path: str | None = None,
+                      chunks_at_once: int = 64) -> DataFrame:
     """Catch up a long backlog in bounded runs of ``chunk`` seconds each.
 
-    The backlog is rolled up once, by one scan and one aggregate, into a
-    staged table partitioned by day; then each run appends one chunk of it to
-    the target, in order, before the next starts.  A run resumes at the later
-    of the target's resume point and the previous run's end; after an append
-    the target's resume point is never past that end, so the chunks follow
-    one another without gaps.  Chunks without rows append nothing and are
-    passed over.  A stop part-way is finished by the next call, which appends
-    the staged rows the target lacks.  The result equals
-    :func:`table_backfill` for the same end, whatever the chunk length.
+    Up to ``chunks_at_once`` chunks are rolled up together, by one scan of
+    their time range and one aggregate, into a staged table partitioned by
+    day; then each run appends one chunk of it to the target, in order, before
+    the next starts.  The next chunks are staged from the later of the
+    target's resume point by then and the previous run's end.  Stretches
+    without readings are passed over.  A stop part-way keeps what was
+    appended, and the next call appends the staged rows the target lacks.  The
+    result equals :func:`table_backfill` for the same end, whatever the chunk
+    length.
     """
     width = spec.width
     step = float(math.ceil(chunk / width) * width)
@@ -209,27 +209,34 @@ def backfill_catch_up(spark: SparkSession, readings: DataFrame, target: str, end
     log = RunLog(spark, log_path or default_log(target))
     recover(spark, readings, target, log, spec)
     stop = bucket_end(end, width)
-    first = resume_from(spark, readings, target, base, width)
-    if first >= stop:
-        return _appended(spark, target, first, stop)
+    first = at = resume_from(spark, readings, target, base, width)
+    while at < stop:
+        due = time_slice(readings, at, stop, spec.time).agg(F.min(spec.time)).first()[0]
+        if due is None:
+            break
+        at += (due - at) // step * step
+        end_of_stage = min(at + chunks_at_once * step, stop)
+        _append_in_chunks(spark, readings, target, log, at, end_of_stage, step, spec)
+        at = max(end_of_stage, resume_from(spark, readings, target, base, width))
+    return _appended(spark, target, first, stop)
+
+
+def _append_in_chunks(spark: SparkSession, readings: DataFrame, target: str, log: RunLog, first: float, stop: float,
+                      step: float, spec: RollupSpec) -> None:
+    """Roll up the buckets of ``[first, stop)`` together and append them ``step`` seconds at a time."""
     staged_dir = log.path.rstrip("/") + f".stage-{uuid.uuid4().hex[:12]}"
     write_table(rollup_range(readings, first, stop, spec), staged_dir, mode="overwrite")
     run_id = log.open(first, stop, staged=staged_dir)
     staged = read_with_days(spark, staged_dir)
     idx = F.floor((F.col("ts") - F.lit(first)) / F.lit(step)).cast("bigint")
     busy = sorted(r[0] for r in staged.select(idx.alias("i")).distinct().collect())
-    previous_end = first
     for i in busy:
-        lo = max(previous_end, first + i * step)
-        hi = min(first + (i + 1) * step, stop)
-        if lo < hi:
-            days = (F.col(DAY) >= F.lit(int(lo // 86400))) & (F.col(DAY) <= F.lit(int(hi // 86400)))
-            part = staged.where(days & (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
-            write_table(part, target, mode="append", rebalance=False)
-        previous_end = hi
+        lo, hi = first + i * step, min(first + (i + 1) * step, stop)
+        days = (F.col(DAY) >= F.lit(int(lo // 86400))) & (F.col(DAY) <= F.lit(int(hi // 86400)))
+        part = staged.where(days & (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+        write_table(part, target, mode="append", rebalance=False)
     log.close(run_id)
     discard(spark, staged_dir)
-    return _appended(spark, target, first, stop)
 
 
 def sensor_backfill(spark: SparkSession, readings: DataFrame, target: str, end: float,

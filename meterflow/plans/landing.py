@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.payload import payload_reason
+from meterflow.operators.catalog import accepted_records
 from meterflow.operators.decode import MESSAGE_ID, decode_readings
 from meterflow.operators.joins import join_dimension
 from meterflow.plans.compaction import compact, finish_compaction
@@ -32,7 +33,11 @@ from meterflow.workspace import new_run_dir
 # in one or two folders.
 OFFSET_RANGE = 1 << 20
 
-__all__ = ["OFFSET_RANGE", "BadPayload", "compact_ledger", "fill_gaps", "land_feed", "landed_messages", "new_messages", "quarantine", "remember"]
+# Landed files that one trigger takes, so that a long backlog lands in steps.
+FILES_PER_TRIGGER = 1000
+
+__all__ = ["FILES_PER_TRIGGER", "OFFSET_RANGE", "BadPayload", "compact_ledger", "fill_gaps", "land_feed", "landed_messages",
+           "new_messages", "quarantine", "quarantined_messages", "remember", "replay_quarantine"]
 
 
 def _ranged(df: DataFrame) -> DataFrame:
@@ -70,7 +75,37 @@ def quarantine(batch: DataFrame, catalog: DataFrame) -> DataFrame:
 def landed_messages(spark: SparkSession, out: str) -> DataFrame:
     """The ids of all messages that landed under ``out`` for at least one sensor."""
     seen = spark.read.parquet(f"{out}/_ledger").select(*MESSAGE_ID).distinct()
-    return seen.join(spark.read.parquet(f"{out}/quarantine").select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+    return seen.join(quarantined_messages(spark, out).select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+
+
+def quarantined_messages(spark: SparkSession, out: str) -> DataFrame:
+    """The messages in quarantine under ``out``, without those replayed since."""
+    held = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    if not path_exists(spark, f"{out}/_replayed"):
+        return held
+    return held.join(spark.read.parquet(f"{out}/_replayed").select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+
+
+def replay_quarantine(spark: SparkSession, out: str, records: DataFrame) -> DataFrame:
+    """Land the quarantined messages whose topic some catalog record gave, superseded or not; returns their readings.
+
+    A sensor that moved may still send on its old topic.  The readings join the
+    landed ones under ``out`` in a folder with the replay's number, and the
+    messages leave the quarantine once they are recorded as replayed.  A replay
+    that stops before that is done again under the same number, so nothing
+    lands twice.
+    """
+    done = f"{out}/_replayed"
+    last = spark.read.parquet(done).agg(F.max("replay")).first()[0] if path_exists(spark, done) else None
+    number = (last or 0) + 1
+    senders = accepted_records(records).select("topic", "sensor_id").distinct()
+    held = quarantined_messages(spark, out).where("reason = 'unresolved_topic'")
+    due = join_dimension(held, senders.select(F.col("topic").alias("key")).distinct(), "key", "left_semi")
+    messages = due.withColumns({"key": F.col("key").cast("binary"), "value": F.col("value").cast("binary")})
+    folder = f"{out}/readings/batch_id={-number}"
+    decode_readings(messages, senders).write.mode("overwrite").parquet(folder)
+    due.select(*MESSAGE_ID, F.lit(number).alias("replay")).write.mode("append").parquet(done)
+    return conform_readings(spark.read.parquet(folder))
 
 
 def compact_ledger(spark: SparkSession, out: str) -> None:
@@ -83,7 +118,7 @@ class BadPayload(ValueError):
 
 
 def land_feed(spark: SparkSession, feed_path: str, catalog: DataFrame | Callable[[], DataFrame], out: str,
-              trigger: dict | None = None, strict: bool = False) -> DataFrame:
+              trigger: dict | None = None, strict: bool = False, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Land the feed under ``out``: ``readings``, ``quarantine``, a ledger and a checkpoint.
 
     By default bad messages go to the quarantine with a reason and the stream
@@ -98,18 +133,18 @@ def land_feed(spark: SparkSession, feed_path: str, catalog: DataFrame | Callable
     def land(batch: DataFrame, batch_id: int) -> None:
         current = catalog() if callable(catalog) else catalog
         fresh = new_messages(spark, batch, batch_id, ledger).persist()
-        rejected = quarantine(fresh, current)
-        if strict:
-            first = rejected.select("partition", "offset", "reason").first()
+        try:
+            rejected = quarantine(fresh, current)
+            first = rejected.select("partition", "offset", "reason").first() if strict else None
             if first is not None:
-                fresh.unpersist()
                 raise BadPayload(f"message {first['partition']}/{first['offset']}: {first['reason']}")
-        decode_readings(fresh, current).write.mode("overwrite").parquet(f"{out}/readings/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        remember(fresh, batch_id, ledger)
-        fresh.unpersist()
+            decode_readings(fresh, current).write.mode("overwrite").parquet(f"{out}/readings/batch_id={batch_id}")
+            rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+            remember(fresh, batch_id, ledger)
+        finally:
+            fresh.unpersist()
 
-    run(foreach_trigger(stream_feed(spark, feed_path), land, f"{out}/_checkpoint", "append", trigger))
+    run(foreach_trigger(stream_feed(spark, feed_path, max_files_per_trigger=max_files_per_trigger), land, f"{out}/_checkpoint", "append", trigger))
     if not path_exists(spark, f"{out}/readings"):
         return spark.createDataFrame([], READINGS_SCHEMA)
     return conform_readings(spark.read.parquet(f"{out}/readings"))

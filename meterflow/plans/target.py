@@ -10,6 +10,8 @@ which lies beside the table, before the next change reads it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,11 +156,9 @@ def read_with_days(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rollup_range(readings: DataFrame, lo: float, hi: float, spec: RollupSpec = METER_SPEC) -> DataFrame:
-    """Rollup rows with ``lo <= ts < hi``; only readings in that range are read."""
-    lo_b = float(lo)
-    hi_b = float(hi)
-    rows = rollup(time_slice(readings, lo_b, hi_b, spec.time), spec)
-    return rows.where((F.col("ts") >= F.lit(lo_b)) & (F.col("ts") < F.lit(hi_b)))
+    """Rollup rows with ``lo <= ts < hi``, each over its whole bucket; only readings in these buckets are read."""
+    first, end = (float(math.ceil(t / spec.width) * spec.width) for t in (lo, hi))
+    return rollup(time_slice(readings, first, end, spec.time), spec)
 
 
 def dedup_table(rollups: DataFrame) -> DataFrame:

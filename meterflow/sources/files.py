@@ -23,6 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
+    """The values of a partition column, from the names of the table's folders alone."""
+    hpath, fs = _fs_path(spark, table)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     hpath, fs = _fs_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()

@@ -27,6 +27,7 @@ from meterflow.streaming.live import (
     keep_current,
     live_power as live_power_view,
     name_sensors,
+    readings_by_topic,
     site_totals,
     topic_readings,
     topic_windows,
@@ -41,8 +42,8 @@ def _readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_readings(spark, f"{folder}/readings.parquet")
 
 
-def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_feed(spark, f"{folder}/feed_messages.parquet")
+def _feed_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return stream_feed(spark, f"{folder}/feed_messages.parquet", **options)
 
 
 def _complete(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -51,9 +52,9 @@ def _complete(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(f"{run}/sink")
 
 
-def _append(spark: SparkSession, df: DataFrame, name: str, mode: str = "append") -> DataFrame:
+def _append(spark: SparkSession, df: DataFrame, name: str, **options) -> DataFrame:
     run = new_run_dir(spark, name)
-    sinks.run(sinks.append_to_table(df, f"{run}/sink", f"{run}/checkpoint", mode))
+    sinks.run(sinks.append_to_table(df, f"{run}/sink", f"{run}/checkpoint", **options))
     if not path_exists(spark, f"{run}/sink"):
         return spark.createDataFrame([], df.schema)
     return sinks.read_batches(spark, f"{run}/sink")
@@ -116,11 +117,14 @@ def _quarantine(spark: SparkSession, readings: DataFrame, name: str) -> None:
 
 
 def kafka_live_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Finished one-minute windows (ten-minute watermark) appended to a table."""
+    """Finished one-minute windows (ten-minute watermark) appended to a table.
+
+    A window gets its sensor from the catalog as it is when the window closes.
+    """
     feed = _feed_stream(spark, folder).where(F.col("topic") == "data")
-    readings = feed_readings(feed, _catalog(spark, folder))
-    _quarantine(spark, readings, "kafka-live-quarantine")
-    return _append(spark, windowed_rollup(readings, watermark=WATERMARK), "kafka-live-rollup")
+    _quarantine(spark, readings_by_topic(feed), "kafka-live-quarantine")
+    return _append(spark, topic_windows(feed, watermark=WATERMARK), "kafka-live-rollup",
+                   finish=lambda windows: name_sensors(windows, _catalog(spark, folder)))
 
 
 def topic_stream_view(feed: DataFrame, topic: str | None = None) -> DataFrame:
@@ -150,7 +154,7 @@ def stream_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
         landing.remember(fresh, batch_id, ledger)
         fresh.unpersist()
 
-    sinks.run(sinks.foreach_trigger(_feed_stream(spark, folder), keep_new, f"{run}/checkpoint"))
+    sinks.run(sinks.foreach_trigger(_feed_stream(spark, folder, max_files_per_trigger=landing.FILES_PER_TRIGGER), keep_new, f"{run}/checkpoint"))
     if not path_exists(spark, sink):
         return spark.createDataFrame([], "key binary, value binary, topic string, partition int, "
                                          "offset bigint, timestamp timestamp")

@@ -104,9 +104,14 @@ def feed_readings(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     return decode_readings(feed, catalog)
 
 
-def topic_windows(feed: DataFrame, spec: RollupSpec = METER_SPEC) -> DataFrame:
+def readings_by_topic(feed: DataFrame) -> DataFrame:
+    """Valid messages as readings whose ``sensor_id`` is the topic, for streams that name sensors later."""
+    return decoded_messages(feed).withColumnRenamed("sensor_topic", "sensor_id")
+
+
+def topic_windows(feed: DataFrame, spec: RollupSpec = METER_SPEC, watermark: str | None = None) -> DataFrame:
     """The windowed rollup of valid messages by topic, which stands in ``sensor_id``."""
-    return windowed_rollup(decoded_messages(feed).withColumnRenamed("sensor_topic", "sensor_id"), spec)
+    return windowed_rollup(readings_by_topic(feed), spec, watermark)
 
 
 def name_sensors(windows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -36,11 +36,11 @@ def complete_to_table(df: DataFrame, path: str, checkpoint: str, trigger: dict |
     return _start(df, checkpoint, "complete", write, trigger)
 
 
-def append_to_table(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Run a query in ``mode`` and keep every trigger's rows under ``path``."""
+def append_to_table(df: DataFrame, path: str, checkpoint: str, mode: str = "append", trigger: dict | None = None,
+                    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Run a query in ``mode`` and keep every trigger's rows, shaped by ``finish``, under ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        finish(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return _start(df, checkpoint, mode, write, trigger)
 

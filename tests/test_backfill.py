@@ -135,6 +135,36 @@ def test_interrupted_catch_up_is_finished_without_gaps_or_repeats(spark, tables)
     assert log.pending() == []
 
 
+def test_catch_up_stopped_in_its_second_stage_keeps_the_first(spark, tables, monkeypatch):
+    readings, stored, end = tables
+    clean = fresh_target(spark, stored, "stages-clean")
+    backfill.table_backfill(spark, readings, clean, end)
+    broken = fresh_target(spark, stored, "stages-broken")
+    stages = []
+
+    def stop_in_the_second(readings, lo, hi, spec):
+        stages.append(lo)
+        if len(stages) > 1:
+            raise InterruptedError
+        return target.rollup_range(readings, lo, hi, spec)
+
+    with monkeypatch.context() as m:
+        m.setattr(backfill, "rollup_range", stop_in_the_second)
+        with pytest.raises(InterruptedError):
+            backfill.backfill_catch_up(spark, readings, broken, end, chunks_at_once=20)
+    assert target.read_table(spark, broken).count() > stored.count()
+    assert backfill.resume_from(spark, readings, broken) <= stages[1]
+    backfill.backfill_catch_up(spark, readings, broken, end, chunks_at_once=20)
+    assert same(content(spark, broken), content(spark, clean))
+
+
+def test_a_range_rolls_up_whole_minutes(spark, tables):
+    readings, _, end = tables
+    lo, hi = end - 20 * 86400 + 7, end - 86400 + 31.5
+    whole = target.rollup_range(readings, 0, end + 60).where((F.col("ts") >= lo) & (F.col("ts") < hi))
+    assert same(spark_rows(target.rollup_range(readings, lo, hi)), spark_rows(whole))
+
+
 def test_command_updates_a_table_in_place_once(spark, tables):
     readings, stored, end = tables
     source = f"{data_dir('sf0.001')}/readings.parquet"

@@ -144,6 +144,9 @@ def test_catalog_rules(spark):
     rejects = {r.sensor_id: r.missing for r in cat.catalog_rejects(records).collect()}
     assert rejects == {"f": "location", "g": "channel", None: "sensor_id"}
     assert records.where("page_id = 2").count() == 6
+    cut_off = pages.withColumn("body", F.expr("left(body, 100)"))
+    with pytest.raises(Exception, match="catalog page [12] is not a JSON array"):
+        cat.catalog_load(cat.catalog_records(cut_off)).collect()
     moves = cat.sensor_moves(records).collect()
     assert [(m.sensor_id, m.records, m.first_location, m.current_location) for m in moves] == [("a", 2, "north", "east")]
     fam = spark.createDataFrame([(1,), (3,), (5,), (7,), (9,), (None,)], "c int").select(sensor_family("c").alias("f"))

@@ -7,6 +7,7 @@ import pytest
 
 from conftest import data_dir
 from frames import same, spark_rows
+from meterflow.operators.catalog import catalog_load
 from meterflow.operators.rollup import rollup
 from meterflow.schema import READINGS_COLUMNS, READINGS_SCHEMA
 from meterflow.sources.feed import stream_feed
@@ -166,6 +167,35 @@ def test_feed_landing_survives_a_restart_without_landing_twice(spark):
     assert same(spark_rows(landed), spark_rows(want))
 
 
+def test_replayed_messages_leave_the_quarantine_once(spark, monkeypatch):
+    """Made-up messages and catalog: sensor s moved from hall 1 to hall 2 and still sends on its old topic."""
+    from meterflow.plans import landing
+
+    run = new_run_dir(spark, "replay")
+    payload = ",".join(["1", str(T0)] + ["5"] * 33)
+    sent = [(b"data/hall1/sch/1", 0), (b"data/hall2/sch/1", 1), (b"data/nowhere/sch/1", 2), (None, 3)]
+    spark.createDataFrame([(k, payload.encode(), n) for k, n in sent], "key binary, value binary, offset long").selectExpr(
+        "key", "value", "'data' AS topic", "0 AS partition", "offset", "timestamp_seconds(offset) AS timestamp", "0 AS timestampType"
+    ).write.parquet(f"{run}/landing")
+    records = spark.createDataFrame([(0, 0, "s", "hall1", 3, "1"), (0, 1, "s", "hall2", 3, "1")],
+                                    "page_id long, pos int, sensor_id string, location string, channel int, mac_id string")
+    out = f"{run}/out"
+
+    def landed():
+        return sorted(r.TS_RECV for r in landing.land_feed(spark, f"{run}/landing", catalog_load(records), out).collect())
+
+    assert landed() == [1]
+    with monkeypatch.context() as m:  # a stop after the readings were written
+        m.setattr(landing, "MESSAGE_ID", None)
+        m.setattr(landing, "quarantined_messages", lambda spark, out: spark.read.parquet(f"{out}/quarantine").drop("batch_id"))
+        with pytest.raises(TypeError):
+            landing.replay_quarantine(spark, out, records)
+    assert [(r.sensor_id, r.TS_RECV) for r in landing.replay_quarantine(spark, out, records).collect()] == [("s", 0)]
+    assert landing.replay_quarantine(spark, out, records).isEmpty()
+    assert landed() == [0, 1]
+    assert sorted(r.offset for r in landing.quarantined_messages(spark, out).collect()) == [2, 3]
+
+
 def test_strict_landing_stops_at_a_bad_payload(spark):
     from meterflow.jobs import _catalog
     from meterflow.plans.landing import land_feed
