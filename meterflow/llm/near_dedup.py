@@ -15,10 +15,11 @@
    share, and links those at or above the wanted similarity.
 5. The links' connected components, with the classes, give the groups.
 
-A long list is met in chunks, dealt differently for each pair.  Similar texts
-share some twenty lists, so a text in a large group of near copies meets
-thousands of the group's texts, and two texts set apart from the group share
-shorter lists of their own.
+A long list is met in chunks first, each with the list's most central text, as
+the many versions of one original may be similar to it alone.  That joins most
+of what is similar.  Texts that are still apart from the largest group of their
+list then meet the whole list, so every two similar texts have met or are in one
+group already.
 """
 
 from __future__ import annotations
@@ -169,12 +170,38 @@ def _numbered(members: DataFrame) -> DataFrame:
     return members.distinct().select(F.xxhash64("members").alias("list"), "members")
 
 
-def _lists(posts: DataFrame) -> DataFrame:
+def _long_lists(posts: DataFrame) -> DataFrame:
+    """The posts under pairs with over ``CHUNK`` texts, with the ``count`` of these."""
+    long = staged(posts.groupBy("pair").count().where(F.col("count") > CHUNK), "long-pairs")
+    return staged(join_dimension(posts, long, "pair"), "long-lists")
+
+
+def _central(long: DataFrame) -> DataFrame:
+    """For each chunk of a long list, the list's text that shares most with others."""
+    shared = long.groupBy("doc_id").agg(F.sum("count").alias("shared"))
+    central = long.join(shared, "doc_id").groupBy("pair").agg(F.max(F.struct("shared", "doc_id"))["doc_id"].alias("doc_id"), F.max("count").alias("count"))
+    return central.select("pair", F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / CHUNK) - 1)).alias("chunk"), "doc_id")
+
+
+def _lists(posts: DataFrame, long: DataFrame) -> DataFrame:
     """The distinct lists of at most about ``CHUNK`` texts that are posted under one pair."""
     shared = posts.groupBy("pair").count().where("count > 1")
     chunk = F.pmod(F.xxhash64("pair", "doc_id"), F.ceil(F.col("count") / CHUNK))
-    return _numbered(posts.join(shared, "pair").groupBy("pair", chunk.alias("chunk"))
-                     .agg(F.sort_array(F.collect_list("doc_id")).alias("members")).where(F.size("members") > 1).select("members"))
+    rows = posts.join(shared, "pair").select("pair", chunk.alias("chunk"), "doc_id").unionByName(_central(long))
+    return _numbered(rows.groupBy("pair", "chunk").agg(F.sort_array(F.collect_set("doc_id")).alias("members")).where(F.size("members") > 1).select("members"))
+
+
+def _open_lists(long: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lists in which texts apart from the largest group of a long list meet all texts of it, block by block."""
+    texts = long.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = texts.groupBy("pair", "component").agg(F.count("*").alias("size"))
+    largest = (sizes.groupBy("pair").agg(F.max(F.struct("size", "component"))["component"].alias("largest"), (F.sum("size") - F.max("size")).alias("apart"))
+               .where("apart > 0"))
+    number, blocks, chunks = F.xxhash64("pair", "doc_id"), F.ceil(F.col("apart") / CHUNK), F.ceil(F.col("count") / CHUNK)
+    texts = texts.join(largest, "pair")
+    whole = texts.select("pair", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.pmod(number, chunks).alias("chunk"), "doc_id")
+    apart = texts.where("component <> largest").select("pair", F.pmod(number, blocks).alias("block"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"), "doc_id")
+    return _numbered(whole.unionByName(apart).groupBy("pair", "block", "chunk").agg(F.sort_array(F.collect_set("doc_id")).alias("members")).select("members"))
 
 
 def _with_members(lists: DataFrame, texts: DataFrame) -> DataFrame:
@@ -183,28 +210,35 @@ def _with_members(lists: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.repartition("list").sortWithinPartitions("list")
 
 
-def _each_list(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[list[int], list[bytes]]]:
-    """The documents of each list of two or more and what ``column`` has of them."""
-    now, ids, values = None, [], []
+def _each_list(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[list[int], list[bytes], np.ndarray]]:
+    """The documents of each list of two or more, what ``column`` has of them, and which are to meet all others."""
+    now, ids, values, groups = None, [], [], []
     for batch in batches:
-        for key, doc, value in zip(*(batch[c].to_pylist() for c in ("list", "doc_id", column))):
+        for key, doc, value, group in zip(*(batch[c].to_pylist() for c in ("list", "doc_id", column, "component"))):
             if key != now:
                 if len(ids) > 1:
-                    yield ids, values
-                now, ids, values = key, [], []
+                    yield ids, values, np.array(groups)
+                now, ids, values, groups = key, [], [], []
             ids.append(doc)
             values.append(value)
+            groups.append(group)
     if len(ids) > 1:
-        yield ids, values
+        yield ids, values, np.array(groups)
+
+
+def _apart(groups: np.ndarray) -> np.ndarray:
+    """The places of texts outside the largest group; two texts of different groups have one of them."""
+    names, place, n = np.unique(groups, return_inverse=True, return_counts=True)
+    return np.flatnonzero(place != n.argmax())
 
 
-def _agreeing(digests: np.ndarray) -> list[np.ndarray]:
-    """The parts of two or more texts that hold together by agreeing in ``MATCHES`` coordinates."""
+def _agreeing(digests: np.ndarray, groups: np.ndarray) -> list[np.ndarray]:
+    """The parts of two or more texts that hold together by agreeing in ``MATCHES`` coordinates, but for texts grouped already."""
     part = np.arange(len(digests))
     if len(digests) == 2:
         return [part] if np.count_nonzero(digests[0] == digests[1]) >= MATCHES else []
-    for i, own in enumerate(digests):
-        near = np.count_nonzero(digests == own, axis=1) >= MATCHES
+    for i in _apart(groups):
+        near = np.count_nonzero(digests == digests[i], axis=1) >= MATCHES
         part[np.isin(part, part[near])] = part[i]
     return [np.flatnonzero(part == p) for p in np.flatnonzero(np.bincount(part) > 1)]
 
@@ -213,16 +247,16 @@ def _matched(classes: DataFrame, lists: DataFrame) -> DataFrame:
     """The lists' parts whose texts agree in enough coordinates."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (sorted(ids[i] for i in part) for ids, digests in _each_list(batches, "digest")
-                 for part in _agreeing(np.frombuffer(b"".join(digests), np.uint8).reshape(-1, COORDINATES)))
+        parts = (sorted(ids[i] for i in part) for ids, digests, groups in _each_list(batches, "digest")
+                 for part in _agreeing(np.frombuffer(b"".join(digests), np.uint8).reshape(-1, COORDINATES), groups))
         for some in batched(parts, 1000):
             yield pa.RecordBatch.from_arrays([pa.array(some, pa.list_(pa.int64()))], ["members"])
 
     return _numbered(map_batches(_with_members(lists, classes), match, "members array<long>"))
 
 
-def _linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join all texts of a list which are similar, directly or through others in it."""
+def _linked(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join all texts of a list which are similar, directly or through others, and not grouped already."""
     if len(sets) == 2:
         both = len(np.intersect1d(*sets, assume_unique=True))
         return [(0, 1)] if 100 * both >= percent * (len(sets[0]) + len(sets[1]) - both) else []
@@ -231,8 +265,9 @@ def _linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     shingles = np.concatenate(sets)
     order = np.argsort(shingles, kind="stable")
     shingles, owner = shingles[order], owner[order]
-    group, links = np.arange(len(sets)), []
-    for i, own in enumerate(sets):
+    group, links = groups.copy(), []
+    for i in _apart(groups).tolist():
+        own = sets[i]
         lo, hi = np.searchsorted(shingles, own), np.searchsorted(shingles, own, side="right")
         lengths = hi - lo
         at = np.arange(lengths.sum()) + np.repeat(lo - np.cumsum(lengths) + lengths, lengths)
@@ -253,8 +288,8 @@ def _unpacked(shingles: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _links(docs: DataFrame, lists: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirm the lists' texts on their full shingle sets."""
+def _links(docs: DataFrame, lists: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirm the lists' texts, whose ``component`` so far is in ``groups``, on their full shingle sets."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,17 +297,17 @@ def _links(docs: DataFrame, lists: DataFrame, width: int, percent: int) -> DataF
             for hashes, splits in shingle_sets(batch["text"], width):
                 short = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - _BYTES :]
                 own = [short[a:b].tobytes() for a, b in zip(splits[:-1], splits[1:])]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][row : row + len(own)], pa.array(own, pa.binary())], ["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][row : row + len(own)], batch["component"][row : row + len(own)], pa.array(own, pa.binary())], ["doc_id", "component", "shingles"])
                 row += len(own)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = ((ids[i], ids[j]) for ids, own in _each_list(batches, "shingles") for i, j in _linked([_unpacked(x) for x in own], percent))
+        links = ((ids[i], ids[j]) for ids, own, known in _each_list(batches, "shingles") for i, j in _linked([_unpacked(x) for x in own], known, percent))
         for some in batched(links, 10_000):
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in some], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    wanted = lists.select(F.explode("members").alias("doc_id")).distinct()
-    texts = join_dimension(docs.select(F.col("doc_id").cast("long"), "text"), wanted, "doc_id", "left_semi")
-    shingles = map_batches(texts, sets, "doc_id long, shingles binary")
+    wanted = groups.join(lists.select(F.explode("members").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "component")
+    texts = join_dimension(docs.select(F.col("doc_id").cast("long"), "text"), wanted, "doc_id")
+    shingles = map_batches(texts, sets, "doc_id long, component long, shingles binary")
     return map_batches(_with_members(lists, shingles), link, "a long, b long").distinct()
 
 
@@ -291,9 +326,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Sets of under four shingles are this similar only if they are equal.
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 62
     signed = classes.where(F.col("n_shingles") >= least)
-    lists = staged(_matched(signed.select("doc_id", "digest"), _lists(_posts(signed.select("doc_id", "signature")))), "lists")
-    groups = component_labels(_links(docs, lists, width, percent))
-    named = (classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    posts = _posts(signed.select("doc_id", "signature"))
+    long = _long_lists(posts)
+    alone = signed.select("doc_id", F.col("doc_id").alias("component"), "digest")
+    lists = staged(_matched(alone, _lists(posts, long)), "lists")
+    groups = component_labels(_links(docs, lists, alone, width, percent)).withColumnRenamed("node", "doc_id")
+    unmet = staged(_open_lists(long, groups), "open-lists")
+    if not unmet.isEmpty():
+        so_far = signed.select("doc_id", "digest").join(groups, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"), "digest")
+        links = _links(docs, staged(_matched(so_far, unmet), "lists"), so_far, width, percent)
+        groups = component_labels(links.unionByName(groups.toDF("a", "b"))).withColumnRenamed("node", "doc_id")
+    named = (classes.join(groups, "doc_id", "left")
              .where("copies > 1 or component is not null")
              .select("set_hash", F.coalesce("component", "doc_id").alias("component")))
     component = F.coalesce("component", "doc_id")

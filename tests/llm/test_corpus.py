@@ -88,6 +88,25 @@ def test_long_lists_keep_a_large_group_together(spark):
     assert {r.component_id for r in near_dedup.near_duplicates(_docs(spark, texts), 2, 80).collect()} == {0}
 
 
+def test_versions_that_are_only_like_their_original_stay_with_it(spark, monkeypatch):
+    """Two originals, each with more versions than several chunks hold; versions differ too much from each other."""
+    monkeypatch.setattr(near_dedup, "CHUNK", 16)
+    rng = random.Random(9)
+    first = [f"w{i}" for i in range(200)]
+    second = [f"other{i}" if i % 14 == 0 else w for i, w in enumerate(first)]
+    texts = []
+    for base in (first, second):
+        for i in range(200):
+            version = list(base)
+            for k in rng.sample(range(1, 199), 8):
+                version[k] = f"edit{rng.random()}"
+            texts.append(" ".join(version))
+    texts[150:150], texts[310:310] = [" ".join(first)], [" ".join(second)]
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(_docs(spark, texts), 2, 80).collect()}
+    expected = [g for _, g in _groups(texts, 2, 80)]
+    assert len(set(expected)) == 2 and [got[i] for i in range(len(texts))] == expected
+
+
 def test_passages_match_a_window_search(spark):
     rng = random.Random(2)
     items = [_prose(rng, n) for n in (3, 9, 10, 11, 40, 40)] + ["", None, "Same same same"]
