@@ -38,7 +38,8 @@ class LexiconMachine:
     """Finds which lexicon term a word matches, letter by letter.
 
     A state is the set of trie nodes that the letters so far can have reached,
-    each with the edits spent.
+    each with the edits spent.  Two neighbouring letters that changed places are
+    one edit; between them, the letter still to come stands for the edits.
     """
 
     def __init__(self, words: list[str], stems: list[str], known: frozenset[str] = frozenset()):
@@ -60,19 +61,24 @@ class LexiconMachine:
         self.steps: dict[tuple[frozenset, str], frozenset] = {}
         self.start = self._closed({(0, 0)})
 
-    def _closed(self, state: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
+    def _closed(self, state: set[tuple[int, int | str]]) -> frozenset[tuple[int, int | str]]:
         """Add the nodes reached by leaving out a term's next letter."""
         left_out = {(child, 1) for node, edits in state if not edits for child in self.children[node].values()}
         return frozenset(state | left_out)
 
-    def _step(self, state: frozenset[tuple[int, int]], letter: str) -> frozenset[tuple[int, int]]:
+    def _step(self, state: frozenset[tuple[int, int | str]], letter: str) -> frozenset[tuple[int, int | str]]:
         reached = set()
         for node, edits in state:
+            if isinstance(edits, str):
+                if letter == edits:
+                    reached.add((node, 1))
+                continue
             if letter in self.children[node]:
                 reached.add((self.children[node][letter], edits))
             if not edits:
                 reached.add((node, 1))
                 reached |= {(child, 1) for child in self.children[node].values()}
+                reached |= {(self.children[child][letter], due) for due, child in self.children[node].items() if letter in self.children[child]}
         return self._closed(reached)
 
     def match(self, word: str) -> str | None:
@@ -89,7 +95,7 @@ class LexiconMachine:
                 return None
             if any(not edits and self.ends[node] == "stem" for node, edits in state):
                 return "stem"
-        ends = {edits for node, edits in state if self.ends[node] == "word" and (not edits or self.sizes[node] >= _FUZZY)}
+        ends = {edits for node, edits in state if self.ends[node] == "word" and edits in (0, 1) and (not edits or self.sizes[node] >= _FUZZY)}
         if 0 in ends:
             return "word"
         return "misspelled" if ends and word not in self.known else None
@@ -136,7 +142,9 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
     for (stem,) in stems.where(strong & (F.col("forms") >= 4) & (p > 0.97)).select("word").orderBy(F.length("word"), "word").toLocalIterator():
         if not any(stem.startswith(s) for s in chosen):
             chosen.append(stem)
-    whole = [w for (w,) in words.where(strong).select("word").orderBy("word").toLocalIterator() if not w.startswith(tuple(chosen))]
+    # A stem matches exactly only; its forms are terms too, so that their misspellings are found.
+    toxic_words = words.where(p > 0.8).select("word", strong).orderBy("word").toLocalIterator()
+    whole = [w for w, stands_out in toxic_words if stands_out or w.startswith(tuple(chosen))]
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = LexiconMachine(whole, [])

@@ -207,6 +207,17 @@ def test_lexicon_machine_allows_one_edit():
     assert kinds == {"idiot": "word", "idot": "misspelled", "idiott": "misspelled", "1diot": "misspelled", "idiom": None, "scam": None, "scum": "word", "loweitan": "stem", "lowe": None, "idxxt": None, "": None}
 
 
+def test_forms_of_a_stem_may_be_misspelled(spark):
+    """Made-up abuse in five forms that share a stem."""
+    rng = random.Random(10)
+    forms = ["grimwit", "grimwits", "grimwitted", "grimwittish", "grimwitly"]
+    rows = [(i, int(i % 5 == 0), _prose(rng, 40) + (f" {forms[i // 5 % 5]} x{i}" if i % 5 == 0 else f" y{i}")) for i in range(600)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id long, label int, text string"))
+    machine = toxicity.LexiconMachine(*lexicon)
+    assert lexicon.stems and machine.match("grimwitter") == "stem"
+    assert [machine.match(w) for w in ("gr1mwit", "girmwits", "g1imwitted", "grmwittish", "w1")] == ["misspelled"] * 4 + [None]
+
+
 def test_classifiers_on_held_out_documents(spark):
     rng = random.Random(6)
     texts, labels = [], []
