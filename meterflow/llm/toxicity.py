@@ -110,13 +110,12 @@ class Lexicon(NamedTuple):
 def _vocabulary(texts: DataFrame) -> DataFrame:
     """Each word with the numbers of toxic and of clean texts that hold it.
 
-    Texts with the same three longest words are taken for copies of one text
+    Texts with the same label and the same set of words are copies of one text
     and count once; else every word of an often copied toxic text would look toxic.
     """
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     split = texts.select("label", F.array_distinct(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")).alias("words"))
-    longest = F.slice(F.sort_array(F.transform("words", lambda w: F.struct(F.length(w), w)), asc=False), 1, 3)
-    once = split.groupBy(F.xxhash64(longest)).agg(F.first("words").alias("words"), F.max("label").alias("label"))
+    once = split.groupBy("label", F.xxhash64(F.sort_array("words"))).agg(F.first("words").alias("words"))
     words = once.select("label", F.explode("words").alias("word")).where("word <> ''")
     return words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
 

@@ -218,6 +218,14 @@ def test_forms_of_a_stem_may_be_misspelled(spark):
     assert [machine.match(w) for w in ("gr1mwit", "girmwits", "g1imwitted", "grmwittish", "w1")] == ["misspelled"] * 4 + [None]
 
 
+def test_texts_with_a_common_footer_all_count(spark):
+    """Made-up abuse on a site whose pages end alike."""
+    rng = random.Random(11)
+    footer = " telecommunications infrastructure administration"
+    rows = [(i, int(i % 5 == 0), _prose(rng, 40) + " grimwit" * (i % 5 == 0) + footer) for i in range(300)]
+    assert toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id long, label int, text string")).words == ["grimwit"]
+
+
 def test_classifiers_on_held_out_documents(spark):
     rng = random.Random(6)
     texts, labels = [], []
