@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.staging import map_batches
+from meterflow.llm.staging import map_batches, staged
 from meterflow.llm.training import SAMPLE, held_out
 from meterflow.llm.words import NON_ALNUM, Words, words_of
+from meterflow.operators.joins import join_dimension
 
 GRAMS = 1 << 16
 UNKNOWN = "und"
@@ -46,10 +47,14 @@ def _trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_languages(docs: DataFrame, fold: int = 2, folds: int = 4, sample: int = SAMPLE) -> Languages:
-    """Count trigrams in at most about ``sample`` documents with a known language outside the held-out fold."""
+    """Count trigrams in at most about ``sample`` documents with a known language outside the held-out fold.
+
+    Each language has an equal part of the sample, so that a rare one is learned too.
+    """
     usable = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(fold, folds))
-    share = min(1.0, sample / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = staged(usable.groupBy("lang").agg(F.count("*").alias("documents")), "languages")
+    part = sample / max(1, sizes.count())
+    chosen = join_dimension(usable, sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(part) / F.col("documents") * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -258,6 +258,12 @@ def test_languages_and_mixtures(spark):
     assert [got[i].lang_pred for i in (1001, 1002, 1003)] == ["und"] * 3
 
 
+def test_a_rare_language_is_learned_from_a_small_sample(spark):
+    rows = [(i, "kamoti tikamo", "aa") for i in range(4000)] + [(5000 + i, "schterz ungerz", "bb") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.learn_languages(docs, sample=40).names == ["aa", "bb"]
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
