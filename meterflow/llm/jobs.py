@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, language_id, license_scan, near_dedup, quality, sharding, source_mix, token_counts, topk_search, toxicity
+from meterflow.llm import decontamination, language_id, license_scan, near_dedup, quality, sharding, source_mix, substring_dedup, token_counts, topk_search, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,10 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors, by inner product, of every hundredth vector."""
     return topk_search.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that lie in a passage of 35 words or more found elsewhere, and a digest of the rest."""
+    found = substring_dedup.remove_repeats(_table(spark, folder, "documents"), width=35)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"), "spans")

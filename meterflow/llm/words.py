@@ -1,6 +1,7 @@
 """Words of whole texts as 64-bit hashes, computed on Arrow batches.
 
-A word is a run of bytes outside a set of ASCII separators, with A-Z lowered.
+A word is a run of bytes outside a set of ASCII separators, with A-Z lowered
+unless the caller wants words as they are.
 Hashes depend only on the word's bytes, so every task and every run agrees on
 them.  Texts are taken in pieces of a few megabytes and a single text of any
 length in blocks, so memory stays bounded however long a text is.
@@ -59,10 +60,11 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
 
 
 @cache
-def _byte_values(separators: bytes) -> np.ndarray:
-    """A random-looking value for each byte; 0 for separators, equal for both cases of a letter."""
+def _byte_values(separators: bytes, lowered: bool = True) -> np.ndarray:
+    """A random-looking value for each byte; 0 for separators, equal for both cases of a letter if ``lowered``."""
     byte = np.arange(256, dtype=np.uint64)
-    byte[65:91] += np.uint64(32)
+    if lowered:
+        byte[65:91] += np.uint64(32)
     values = mix(byte + np.uint64(0x51ED270B)) | np.uint64(1)
     values[list(separators)] = 0
     return values
@@ -91,11 +93,11 @@ def pieces(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         row = end
 
 
-def words_of(column: pa.Array, separators: bytes) -> Iterator[Words]:
+def words_of(column: pa.Array, separators: bytes, lowered: bool = True) -> Iterator[Words]:
     """The words of every row, piece by piece."""
     offsets, data = _buffers(column)
     for lo, hi in pieces(offsets):
-        hashes, starts = _hash_range(data, offsets[lo : hi + 1], _byte_values(separators))
+        hashes, starts = _hash_range(data, offsets[lo : hi + 1], _byte_values(separators, lowered))
         splits = np.searchsorted(starts, offsets[lo : hi + 1])
         tail = 0
         if len(starts):
