@@ -4,7 +4,11 @@ Two words one edit apart share most of their bigrams.  A word's bigrams are
 ordered from rare to common; its first three, the prefix, include two that do
 not overlap, the pivots.  One edit spoils at most one of the pivots, so of two
 such words, the one whose prefix ends earlier in the order has a pivot in the
-other's prefix, at most one place off.  Only words that meet there are compared.
+other's prefix, at most one place off.
+
+The edit then lies on one side of the pivot: the letters on the other side are
+equal, and so is one half of those on its own side.  Words are listed by the
+pivot with all that must be equal, and only words that meet there are compared.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,8 +66,28 @@ def _pivots(grams: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return list(best or grams)
 
 
+def _equal_parts(word: str, place: int, other: int) -> Iterator[str]:
+    """What a word of ``other`` letters, one edit away, has in common with ``word`` if the bigram at ``place`` is untouched."""
+    longer, after = other - len(word), place + 2
+    rest = len(word) - after
+    if max(rest, rest + longer) > 0 <= min(rest, rest + longer):
+        most = min(rest, rest + longer)
+        yield f"{place}<{word[: after + most // 2]}"
+        if most > 1:
+            yield f"{place}<{word[:after]}.{word[len(word) - most + most // 2 :]}"
+    if max(place, place + longer) > 0 <= min(place, place + longer):
+        most = min(place, place + longer)
+        yield f"{rest}>{word[place - most // 2 :]}"
+        if most > 1:
+            yield f"{rest}>{word[: most - most // 2]}.{word[place:]}"
+
+
 def _grams(words: DataFrame) -> DataFrame:
-    """Each word with the places of its prefix and pivot bigrams."""
+    """Each word under its pivots, and under all bigrams of its prefix, with what a word nearby has in common.
+
+    ``key`` is a checksum of the common part, and ``last`` says where the
+    prefix ends in the order of bigrams.
+    """
     pairs = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2)))
     held = words.select(F.explode(F.array_distinct(pairs)).alias("gram")).groupBy("gram").count()
     # There are at most 90 letters, and so 8,100 bigrams, in any corpus.
@@ -75,23 +100,23 @@ def _grams(words: DataFrame) -> DataFrame:
                 grams = sorted((order[word[i : i + 2]], i) for i in range(len(word) - 1))
                 last = grams[min(PREFIX, len(grams)) - 1][0]
                 prefix = [g for g in grams if g[0] <= last]
-                pivots = _pivots(prefix)
-                out += [(word, len(word), gram, place, last, (gram, place) in pivots) for gram, place in prefix]
+                n = len(word)
+                for pivot, chosen in ((True, _pivots(prefix)), (False, prefix)):
+                    for other in (n - 1, n, n + 1):
+                        lengths = (n, other) if pivot else (other, n)
+                        out += [(word, last, pivot, crc32(f"{lengths}{part}".encode())) for _, place in chosen for part in _equal_parts(word, place, other)]
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["word", "length", "gram", "place", "last", "pivot"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["word", "last", "pivot", "key"])
 
-    return map_batches(words.select("word"), choose, "word string, length long, gram long, place long, last long, pivot boolean")
+    return map_batches(words.select("word"), choose, "word string, last long, pivot boolean, key long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of ``words`` of five letters or more that differ by one inserted, deleted or replaced letter, both ways round."""
     grams = staged(_grams(words), "grams")
-    # A word that is one letter longer has the pivot at the same place or one later.
-    shifts = F.array(*[F.struct(F.lit(n).alias("longer"), F.lit(m).alias("later")) for n, m in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))])
-    pivots = (grams.where("pivot").select(F.col("word").alias("a"), "gram", F.col("last").alias("a_last"), "length", "place", F.explode(shifts).alias("s"))
-              .select("a", "gram", "a_last", (F.col("length") + F.col("s.longer")).alias("length"), (F.col("place") + F.col("s.later")).alias("place")))
-    others = grams.select(F.col("word").alias("b"), "gram", "length", "place", F.col("last").alias("b_last"))
-    met = pivots.join(others, ["gram", "length", "place"]).where("a_last <= b_last and a <> b and levenshtein(a, b, 1) = 1")
+    pivots = grams.where("pivot").select("key", F.col("word").alias("a"), F.col("last").alias("a_last"))
+    others = grams.where("not pivot").select("key", F.col("word").alias("b"), F.col("last").alias("b_last"))
+    met = pivots.join(others, "key").where("a_last <= b_last and a <> b and levenshtein(a, b, 1) = 1")
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
