@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import civil_fields, civil_to_epoch, epoch_to_text
 from meterflow.operators import catalog as cat
 from meterflow.operators import decode, energy, quality, reports, resume, rollup, slices
-from meterflow.plans import backfill, landing, target
+from meterflow.plans import backfill, landing, levels, target
 from meterflow.sources.catalog import read_catalog_pages
 from meterflow.sources.feed import read_feed
 from meterflow.sources.readings import read_readings
@@ -134,6 +134,22 @@ def mean_power(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.mean_power(_readings(spark, folder))
 
 
+def arrival_pieces(rows: DataFrame, time: Column, n: int) -> list[DataFrame]:
+    """The rows in ``n`` pieces of equal spans of arrival time, as they came in; rows without one come last."""
+    lo, hi = rows.agg(F.min(time), F.max(time)).first()
+    width = ((hi or 0.0) - (lo or 0.0)) / n or 1.0
+    piece = F.coalesce(F.least(F.floor((time - (lo or 0.0)) / width), F.lit(n - 1)), F.lit(n - 1))
+    return [rows.where(piece == i) for i in range(n)]
+
+
+def rollup_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour, day and month rollups, brought up to date by three runs of newly arrived readings each."""
+    table = new_run_dir(spark, "rollup-levels")
+    for i, arrived in enumerate(arrival_pieces(_readings(spark, folder), F.col("TS_RECV"), 3)):
+        levels.add_readings(spark, arrived, table, f"arrivals-{i}")
+    return levels.read_levels(spark, table)
+
+
 # Row-level ------------------------------------------------------------------
 
 def readings_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,6 +462,12 @@ def monthly_energy_report(spark: SparkSession, folder: str) -> DataFrame:
     return energy.monthly_energy_report(_readings(spark, folder), _catalog(spark, folder), ZONE, CLOCK_AHEAD_LIMIT)
 
 
+def site_energy_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per local month, site and family: energy used where each meter stood at the time, with subtotals."""
+    pages = read_catalog_pages(spark, f"{folder}/sensor_pages.parquet")
+    return energy.site_energy_statement(_readings(spark, folder), cat.placements(cat.catalog_records(pages), pages), ZONE, CLOCK_AHEAD_LIMIT)
+
+
 def sensor_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: rows, device and arrival time ranges, minutes covered."""
     return quality.sensor_activity(_readings(spark, folder))

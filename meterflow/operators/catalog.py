@@ -7,7 +7,7 @@ later record is current.  Records missing a required field are set aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.catalog import sensor_family, topic_path
@@ -93,6 +93,22 @@ def catalog_load(records: DataFrame) -> DataFrame:
     )
 
 
+def placements(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """Where each sensor stood ``since`` when, in epoch seconds: ``location`` and ``family``.
+
+    At any time the last of its accepted records counts, in catalog order,
+    whose page had been fetched by then.  Before that it is the first record,
+    so a sensor's first row is since minus infinity.
+    """
+    order = F.struct("page_id", "pos")
+    fetched = pages.select("page_id", (F.unix_micros("fetched_at") / F.lit(1e6)).alias("since"))
+    known = accepted_records(records).join(fetched, "page_id").withColumn("record", F.struct(order.alias("order"), "location", "family"))
+    first = known.groupBy("sensor_id").agg(F.lit(float("-inf")).alias("since"), F.min("record").alias("record"))
+    steps = known.groupBy("sensor_id", "since").agg(F.max("record").alias("record"))
+    by_then = F.max("record").over(Window.partitionBy("sensor_id").orderBy("since"))
+    return first.unionByName(steps.withColumn("record", by_then)).select("sensor_id", "since", "record.location", "record.family")
+
+
 def with_family(records: DataFrame) -> DataFrame:
     """Each record's family name from its channel (null channel, null family)."""
     return records.select("page_id", "pos", "channel", sensor_family("channel").alias("family"))

@@ -65,10 +65,13 @@ def decode_payloads(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return _fields(_valid_split(feed, *keep), BARE_PAYLOAD_COLUMNS)
 
 
-def decoded_messages(feed: DataFrame) -> DataFrame:
-    """Messages with a valid payload: topic text, arrival seconds and the 35 fields."""
+def decoded_messages(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages with a valid payload: topic text, arrival seconds and the 35 fields.
+
+    Columns named in ``keep`` are carried along.
+    """
     parsed = _valid_split(
-        feed,
+        feed, *keep,
         F.col("key").cast("string").alias("sensor_topic"),
         arrival_epoch("timestamp").alias("TS_RECV"),
     )

@@ -17,18 +17,19 @@ from meterflow.operators.joins import join_dimension
 _ORDER = ["TS", "TS_RECV", "srl"]
 
 
-def counter_minutes(readings: DataFrame, counter: str = "FwdWh", *others: Column) -> DataFrame:
+def counter_minutes(readings: DataFrame, counter: str = "FwdWh", *others: Column, parts: tuple[str, ...] = ()) -> DataFrame:
     """Per sensor and ``minute`` (minutes since the epoch), how the counter moved.
 
     ``first`` and ``last`` are the outer readings that have a counter, ``falls``
     the pairs of neighbouring readings between which it fell, ``rises`` the sum
     of its rises and ``delta`` the minute's closing less its opening value, null
     if either reading has none.  Repeated readings collapse before the shuffle.
-    ``others`` are further aggregates over all the minute's rows.
+    ``others`` are further aggregates over all the minute's rows.  Columns
+    named in ``parts`` split a minute further.
     """
     row = F.struct(*_ORDER, F.col(counter).alias("v"))
     minutes = (readings.where(F.col("TS").isNotNull())
-               .groupBy("sensor_id", F.floor(F.col("TS") / 60.0).alias("minute"))
+               .groupBy("sensor_id", F.floor(F.col("TS") / 60.0).alias("minute"), *parts)
                .agg(F.array_sort(F.collect_set(row)).alias("_all"), *others)
                .withColumn("_set", F.filter("_all", lambda r: r["v"].isNotNull())))
     more = F.greatest(F.size("_set") - 1, F.lit(0))
@@ -79,3 +80,29 @@ def monthly_energy_report(readings: DataFrame, catalog: DataFrame, zone: str, ma
     return join_dimension(months, catalog.select("sensor_id", "location"), "sensor_id").select(
         "sensor_id", "month", "location", F.col("energy").alias("energy_wh"), F.col("peak.W").alias("peak_W"),
         (F.col("peak.back") * -1800.0).alias("peak_ts"), F.try_divide(mean_w, mean_va).alias("PF"))
+
+
+def site_energy_statement(readings: DataFrame, placements: DataFrame, zone: str, max_ahead: float = 600.0) -> DataFrame:
+    """Per calendar month of ``zone``, site and sensor family: energy used and sensors, with subtotals.
+
+    ``placements`` (see :func:`meterflow.operators.catalog.placements`) say
+    where a sensor stood when; each rise of its counter counts where it stood
+    at the end of the rise.  A null family is the subtotal of a site, a null
+    site as well that of the month.  Readings whose clock runs more than
+    ``max_ahead`` seconds ahead of their arrival are left out.
+    """
+    trusted = readings.where(F.col("TS") - F.col("TS_RECV") <= float(max_ahead)).select("sensor_id", *_ORDER, "FwdWh")
+    moves = placements.groupBy("sensor_id").agg(F.array_sort(F.collect_list("since")).alias("moves"))
+    placed = join_dimension(trusted, moves, "sensor_id")
+    # A minute in which a sensor moved is split there.
+    place = F.size(F.filter("moves", lambda since: since <= F.col("TS")))
+    minutes = counter_minutes(placed.withColumn("place", place), parts=("place",)).where(F.col("last").isNotNull())
+    step = F.col("first.v") - F.lag("last.v").over(Window.partitionBy("sensor_id").orderBy("minute", "place"))
+    energy = F.col("rises") + F.greatest(F.coalesce(step, F.lit(0.0)), F.lit(0.0))
+    month = F.trunc(local_wall_clock(F.col("minute") * 60, zone).cast("date"), "month").alias("month")
+    used = minutes.withColumn("energy", energy).groupBy("sensor_id", "place", month).agg(F.sum("energy").alias("energy"))
+    numbered = placements.withColumn("place", F.row_number().over(Window.partitionBy("sensor_id").orderBy("since"))).drop("since")
+    sites = join_dimension(used, numbered, ["sensor_id", "place"])
+    month, site, family = F.col("month"), F.col("location"), F.col("family")
+    return (sites.groupingSets([[month, site, family], [month, site], [month]], month, site, family)
+            .agg(F.sum("energy").alias("energy_wh"), F.count_distinct("sensor_id").alias("sensors")))

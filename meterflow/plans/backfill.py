@@ -18,6 +18,7 @@ import math
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -84,7 +85,7 @@ class RunLog:
 
     def pending(self) -> list:
         """Runs that were opened and never marked done (a handful of rows)."""
-        finish_compaction(self.spark, self.path)
+        finish_compaction(self.spark, self.path, _LOG_SCHEMA)
         if not path_exists(self.spark, self.path):
             return []
         log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
@@ -94,7 +95,7 @@ class RunLog:
 
     def compact(self) -> None:
         """Store the log in fewer files, while no run is active."""
-        compact(self.spark, self.path)
+        compact(self.spark, self.path, _LOG_SCHEMA)
 
 
 def default_log(target: str) -> str:
@@ -276,8 +277,10 @@ def update_table(spark: SparkSession, source: str, target: str, end: float | Non
     """
     spec = spec_for(formulas)
     readings = read_readings(spark, source)
-    if path_exists(spark, target) and DAY not in spark.read.parquet(target).columns:
-        raise ValueError(f"{target} is not partitioned by {DAY}; meterflow.plans.target.create_table writes such a table")
+    try:
+        read_with_days(spark, target)
+    except AnalysisException as exc:
+        raise ValueError(f"{target} is not partitioned by {DAY}; meterflow.plans.target.create_table writes such a table") from exc
     if end is None:
         end = readings.agg(F.max("TS_RECV")).first()[0] or 0.0
     with sole_writer(spark, target):

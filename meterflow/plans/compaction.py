@@ -8,6 +8,7 @@ stop loses no entry.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterflow.sources.files import path_exists
 
@@ -26,18 +27,21 @@ def _mark(spark: SparkSession, path: str, whole: bool) -> None:
     spark.range(int(whole)).coalesce(1).write.mode("overwrite").parquet(f"{_copy(path)}/whole")
 
 
-def finish_compaction(spark: SparkSession, path: str, partition: str | None = None) -> None:
+def finish_compaction(spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None) -> None:
     """Put a whole copy in the record's place if a compaction stopped before that."""
     marker = f"{_copy(path)}/whole"
     if path_exists(spark, marker) and not spark.read.schema("id long").parquet(marker).isEmpty():
-        _write(spark.read.parquet(f"{_copy(path)}/rows"), path, partition)
+        _write(spark.read.schema(schema).parquet(f"{_copy(path)}/rows"), path, partition)
         _mark(spark, path, whole=False)
 
 
-def compact(spark: SparkSession, path: str, partition: str | None = None) -> None:
-    """Rewrite the record at ``path`` with its distinct rows in few files, while nothing else writes to it."""
-    finish_compaction(spark, path, partition)
+def compact(spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None) -> None:
+    """Rewrite the record at ``path`` with its distinct rows in few files, while nothing else writes to it.
+
+    ``schema`` is the record's, as one without rows may have no files to tell it.
+    """
+    finish_compaction(spark, path, schema, partition)
     if path_exists(spark, path):
-        _write(spark.read.parquet(path).distinct(), f"{_copy(path)}/rows", partition)
+        _write(spark.read.schema(schema).parquet(path).distinct(), f"{_copy(path)}/rows", partition)
         _mark(spark, path, whole=True)
-        finish_compaction(spark, path, partition)
+        finish_compaction(spark, path, schema, partition)

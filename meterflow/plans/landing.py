@@ -33,6 +33,9 @@ from meterflow.workspace import new_run_dir
 # in one or two folders.
 OFFSET_RANGE = 1 << 20
 
+# A trigger without messages leaves a ledger without files, so its columns are fixed here.
+LEDGER_SCHEMA = "topic string, partition int, offset bigint, batch_id bigint, orange bigint"
+
 # Landed files that one trigger takes, so that a long backlog lands in steps.
 FILES_PER_TRIGGER = 1000
 
@@ -46,12 +49,12 @@ def _ranged(df: DataFrame) -> DataFrame:
 
 def new_messages(spark: SparkSession, batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     """The messages of a trigger that no earlier trigger has landed, one copy each."""
-    finish_compaction(spark, ledger, "orange")
+    finish_compaction(spark, ledger, LEDGER_SCHEMA, "orange")
     unique = batch.dropDuplicates(MESSAGE_ID)
     if not path_exists(spark, ledger):
         return unique
     ranges = [r[0] for r in _ranged(unique).select("orange").distinct().collect()]
-    seen = (spark.read.parquet(ledger)
+    seen = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
             .where(F.col("orange").isin(ranges) & (F.col("batch_id") < F.lit(batch_id)))
             .select(*MESSAGE_ID))
     return unique.join(seen, MESSAGE_ID, "left_anti")
@@ -74,7 +77,7 @@ def quarantine(batch: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def landed_messages(spark: SparkSession, out: str) -> DataFrame:
     """The ids of all messages that landed under ``out`` for at least one sensor."""
-    seen = spark.read.parquet(f"{out}/_ledger").select(*MESSAGE_ID).distinct()
+    seen = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out}/_ledger").select(*MESSAGE_ID).distinct()
     return seen.join(quarantined_messages(spark, out).select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
 
 
@@ -110,7 +113,7 @@ def replay_quarantine(spark: SparkSession, out: str, records: DataFrame) -> Data
 
 def compact_ledger(spark: SparkSession, out: str) -> None:
     """Store the ledger of a landing under ``out`` in fewer files, while the landing is stopped."""
-    compact(spark, f"{out}/_ledger", "orange")
+    compact(spark, f"{out}/_ledger", LEDGER_SCHEMA, "orange")
 
 
 class BadPayload(ValueError):
@@ -154,10 +157,12 @@ def fill_gaps(spark: SparkSession, table: str, landed: DataFrame) -> DataFrame:
     """Append to the readings at ``table`` the landed ones that it lacks, and return them.
 
     A landed reading is lacking if the table has none of its sensor at its
-    device time.  A second call appends nothing.
+    device time.  Only the table's readings in the time that the landed ones
+    span are read.  A second call appends nothing.
     """
     missing = new_run_dir(spark, "missing-readings")
-    known = read_readings(spark, table).select("sensor_id", "TS")
+    first, last = landed.agg(F.min("TS"), F.max("TS")).first()
+    known = read_readings(spark, table).where(F.col("TS").between(F.lit(first), F.lit(last))).select("sensor_id", "TS")
     landed.join(known, ["sensor_id", "TS"], "left_anti").select(*landed.columns).write.parquet(missing)
     rows = read_readings(spark, missing)
     rows.write.mode("append").parquet(table)

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.jobs import INCOMER, _catalog
+from meterflow.jobs import INCOMER, _catalog, arrival_pieces
 from meterflow.plans import landing, target
 from meterflow.sources.feed import stream_feed
 from meterflow.sources.files import path_exists
@@ -33,6 +33,8 @@ from meterflow.streaming.live import (
     topic_windows,
     windowed_rollup,
 )
+from meterflow.streaming.lost_inserts import lost_inserts
+from meterflow.streaming.sensor_watermark import finished_windows, rollup_by_sensor_clock
 from meterflow.workspace import new_run_dir
 
 WATERMARK = "10 minutes"
@@ -60,14 +62,6 @@ def _append(spark: SparkSession, df: DataFrame, name: str, **options) -> DataFra
     return sinks.read_batches(spark, f"{run}/sink")
 
 
-def _pieces(rows: DataFrame, time: Column, n: int) -> list[DataFrame]:
-    """The rows in ``n`` pieces of equal spans of arrival time, as they came in; rows without one come last."""
-    lo, hi = rows.agg(F.min(time), F.max(time)).first()
-    width = ((hi or 0.0) - (lo or 0.0)) / n or 1.0
-    piece = F.coalesce(F.least(F.floor((time - (lo or 0.0)) / width), F.lit(n - 1)), F.lit(n - 1))
-    return [rows.where(piece == i) for i in range(n)]
-
-
 def stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Every rollup formula over one-minute windows of streaming readings."""
     return _complete(spark, windowed_rollup(_readings_stream(spark, folder)), "stream-rollup")
@@ -165,7 +159,7 @@ def ledger_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Land the feed in three runs, compact the record of its messages, and return those that landed."""
     run = new_run_dir(spark, "ledger-compaction")
     feed = spark.read.parquet(f"{folder}/feed_messages.parquet")
-    for piece in _pieces(feed, F.col("timestamp").cast("double"), 3):
+    for piece in arrival_pieces(feed, F.col("timestamp").cast("double"), 3):
         piece.write.mode("append").parquet(f"{run}/landing")
         landing.land_feed(spark, f"{run}/landing", lambda: _catalog(spark, folder), f"{run}/out")
     landing.compact_ledger(spark, f"{run}/out")
@@ -206,7 +200,7 @@ def live_reading_account(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = new_run_dir(spark, "reading-account")
     readings = read_readings(spark, f"{folder}/readings.parquet")
-    for piece in _pieces(readings, F.col("TS_RECV"), 4):
+    for piece in arrival_pieces(readings, F.col("TS_RECV"), 4):
         piece.write.mode("append").parquet(f"{run}/landing")
         arriving = stream_readings(spark, f"{run}/landing")
         sinks.run(sinks.append_to_table(windowed_rollup(arriving, watermark=WATERMARK), f"{run}/rollups", f"{run}/rollups-checkpoint"))
@@ -214,6 +208,37 @@ def live_reading_account(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.reading_account(read_readings(spark, f"{run}/landing"), sinks.read_batches(spark, f"{run}/rollups"))
 
 
+def sensor_watermark_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished one-minute windows of streamed readings, each sensor by its own ten-minute watermark.
+
+    The readings arrive in four pieces, each read by a restart of the stream.
+    """
+    run = new_run_dir(spark, "sensor-watermark")
+    for piece in arrival_pieces(read_readings(spark, f"{folder}/readings.parquet"), F.col("TS_RECV"), 4):
+        piece.write.mode("append").parquet(f"{run}/landing")
+        rollup_by_sensor_clock(spark, stream_readings(spark, f"{run}/landing"), f"{run}/out")
+    return finished_windows(spark, f"{run}/out")
+
+
+def lost_insert_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed messages whose reading was not inserted within ten minutes, from feed and readings as two streams.
+
+    Both arrive in three pieces cut at the same times, each read by a restart.
+    """
+    run = new_run_dir(spark, "lost-inserts")
+    feed = spark.read.parquet(f"{folder}/feed_messages.parquet")
+    readings, sent = read_readings(spark, f"{folder}/readings.parquet"), F.col("timestamp").cast("double")
+    first, last = feed.agg(F.min(sent), F.max(sent)).first()
+    third = ((last or 0.0) - (first or 0.0)) / 3
+    cuts = [float("-inf"), (first or 0.0) + third, (first or 0.0) + 2 * third, float("inf")]
+    for lo, hi in zip(cuts, cuts[1:]):
+        feed.where((sent >= lo) & (sent < hi)).write.mode("append").parquet(f"{run}/feed")
+        readings.where((F.col("TS_RECV") >= lo) & (F.col("TS_RECV") < hi)).write.mode("append").parquet(f"{run}/readings")
+        lost = lost_inserts(stream_feed(spark, f"{run}/feed"), stream_readings(spark, f"{run}/readings"), _catalog(spark, folder))
+        sinks.run(sinks.append_to_table(lost, f"{run}/sink", f"{run}/checkpoint"))
+    return sinks.read_batches(spark, f"{run}/sink")
+
+
 def stream_late_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, readings a ten-minute watermark discards as late."""
     return live_reading_account(spark, folder).where("late > 0").select("sensor_id", F.col("late").alias("dropped"))
@@ -242,7 +267,7 @@ def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = new_run_dir(spark, "restart")
     feed = spark.read.parquet(f"{folder}/feed_messages.parquet")
-    for piece in _pieces(feed, F.col("timestamp").cast("double"), 2):
+    for piece in arrival_pieces(feed, F.col("timestamp").cast("double"), 2):
         piece.write.mode("append").parquet(f"{run}/landing")
         rolled = run_topic_rollup(spark, stream_feed(spark, f"{run}/landing"), lambda: _catalog(spark, folder), run)
     return rolled

@@ -3,10 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from frames import same, spark_rows
+from meterflow import jobs
 from meterflow.operators import catalog, reports
 from meterflow.operators.rollup import rollup
 from meterflow.plans import target
+from meterflow.plans.backfill import update_table
+from meterflow.plans.landing import compact_ledger, fill_gaps, land_feed, landed_messages
 from meterflow.schema import READINGS_COLUMNS, READINGS_SCHEMA, ROLLUP_COLUMNS, ROLLUP_SCHEMA
+from meterflow.sources.readings import read_readings
 from meterflow.spec import METER_SPEC
 from meterflow.streaming.live import fast_clock_readings, with_event_time
 from meterflow.workspace import new_run_dir
@@ -93,3 +99,32 @@ def test_rollup_audit_compares_common_minutes(spark):
     rows = readings(spark, [dict(sensor_id="a", TS=DAY0 + 60 * i, TS_RECV=DAY0, W=1.0) for i in range(4)])
     found = reports.rollup_audit(rows, stored(spark, [stored_minute("a", DAY0 + 60, W=1.0), stored_minute("a", DAY0 + 120, W=2.0), stored_minute("z", DAY0, W=1.0)]))
     assert found.count() == 2
+
+
+def test_landing_goes_on_after_an_empty_file(spark):
+    feed = spark.read.parquet(f"{data_dir('odd')}/feed_messages.parquet")
+    sensors = catalog.catalog_load(catalog.catalog_records(spark.read.parquet(f"{data_dir('odd')}/sensor_pages.parquet")))
+    run = new_run_dir(spark, "empty-first")
+    for rows in (feed.limit(0), feed, feed):
+        rows.coalesce(1).write.mode("append").parquet(f"{run}/feed")
+        landed = land_feed(spark, f"{run}/feed", sensors, f"{run}/out")
+        compact_ledger(spark, f"{run}/out")
+        assert landed.isEmpty() == landed_messages(spark, f"{run}/out").isEmpty() == (rows is not feed)
+    want = jobs.land_feed_readings(spark, data_dir("odd"))
+    assert want.count() > 0 and same(spark_rows(landed), spark_rows(want))
+
+
+def test_an_empty_table_is_brought_up_to_date(spark):
+    run = new_run_dir(spark, "empty-target")
+    target.create_table(spark, spark.createDataFrame([], ROLLUP_SCHEMA), f"{run}/table")
+    update_table(spark, f"{data_dir('odd')}/readings.parquet", f"{run}/table")
+    assert target.read_table(spark, f"{run}/table").count() > 0
+
+
+def test_gaps_are_filled_once(spark):
+    run = new_run_dir(spark, "gap-fill")
+    table = read_readings(spark, f"{data_dir('odd')}/readings.parquet").where("TS is not null")
+    table.write.parquet(f"{run}/table")
+    table.orderBy("TS").limit(5).withColumn("sensor_id", F.lit("new")).write.parquet(f"{run}/landed")
+    landed = read_readings(spark, f"{run}/landed")
+    assert [fill_gaps(spark, f"{run}/table", landed).count() for _ in range(2)] == [5, 0]
