@@ -17,9 +17,12 @@
 
 A long list is met in chunks first, each with the list's most central text, as
 the many versions of one original may be similar to it alone.  That joins most
-of what is similar.  Texts that are still apart from the largest group of their
-list then meet the whole list, so every two similar texts have met or are in one
-group already.
+of what is similar.  Where a long list still holds more than one group, its
+texts are often pages of one template: much alike, but not similar enough.  Two
+of them that are must also share shingles that few others have, so they meet
+under their rarest ones.  Only texts made up almost entirely of shingles that
+many others have can do without; where a list holds such texts, those apart from
+its largest group meet the rest of it.
 """
 
 from __future__ import annotations
@@ -191,17 +194,92 @@ def _lists(posts: DataFrame, long: DataFrame) -> DataFrame:
     return _numbered(rows.groupBy("pair", "chunk").agg(F.sort_array(F.collect_set("doc_id")).alias("members")).where(F.size("members") > 1).select("members"))
 
 
-def _open_lists(long: DataFrame, groups: DataFrame) -> DataFrame:
-    """Lists in which texts apart from the largest group of a long list meet all texts of it, block by block."""
-    texts = long.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _open_posts(long: DataFrame, groups: DataFrame) -> DataFrame:
+    """The posts of long lists that hold more than one group, with each text's ``component`` and the ``largest`` one of the list."""
+    lists = long.groupBy("doc_id").agg(F.collect_list(F.struct("pair", "count")).alias("lists"))
+    texts = lists.join(groups, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode("lists").alias("list"))
+    texts = texts.select("doc_id", "component", "list.*")
     sizes = texts.groupBy("pair", "component").agg(F.count("*").alias("size"))
-    largest = (sizes.groupBy("pair").agg(F.max(F.struct("size", "component"))["component"].alias("largest"), (F.sum("size") - F.max("size")).alias("apart"))
-               .where("apart > 0"))
+    open_ = (sizes.groupBy("pair").agg(F.max(F.struct("size", "component"))["component"].alias("largest"), (F.sum("size") - F.max("size")).alias("apart"))
+             .where("apart > 0"))
+    return texts.join(open_, "pair")
+
+
+def _text_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Text and ``component`` of the documents in ``texts``."""
+    return join_dimension(docs.select(F.col("doc_id").cast("long"), "text"), texts, "doc_id")
+
+
+def _common_shingles(texts: DataFrame, n_texts: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that over ``CHUNK`` texts hold, and over one in ``COMMON``, ascending, with their counts.
+
+    There are at most ``COMMON`` times as many as a text has on average.  A
+    batch passes on only what is about as common in it, so that counts may be
+    somewhat low.
+    """
+    least = max(CHUNK, n_texts // COMMON)
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in shingle_sets(batch["text"], width))]), return_counts=True)
+            keep = 2 * n * n_texts >= batch.num_rows * least
+            yield pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(n[keep])], ["shingle", "texts"])
+
+    counts = map_batches(texts.select("text"), common, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    rows = counts.where(F.col("texts") > least).toPandas()
+    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], rows["texts"].to_numpy(np.int64)[order]
+
+
+def _rare_posts(docs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The texts under the rarest of their shingles, but for common ones.
+
+    Two similar texts share one of the first shingles of each in any order,
+    as many as may be missing from the other and one more.  A row without
+    ``shingle`` tells how much of the text is common: ``some``, if the shared
+    part of a link may be, or ``most``, of which each link between such texts
+    must have one.
+    """
+    known = _text_sets(docs, texts)
+    common, held = _common_shingles(known, texts.count(), width)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for hashes, splits in shingle_sets(batch["text"], width):
+                at = np.minimum(np.searchsorted(common, hashes), max(0, len(common) - 1))
+                many = np.where(common[at] == hashes, held[at], 0) if len(common) else np.zeros(len(hashes), np.int64)
+                shingles, rows, kinds = [], [], []
+                for i, (a, b) in enumerate(zip(splits[:-1].tolist(), splits[1:].tolist()), row):
+                    n, n_common = b - a, int(np.count_nonzero(many[a:b]))
+                    first = np.argsort(many[a:b], kind="stable")[: n - -(-percent * n // 100) + 1]
+                    rare = hashes[a:b][first[many[a:b][first] == 0]]
+                    kind = 2 if n_common * (100 + percent) >= 2 * percent * n else int(100 * n_common >= percent * n)
+                    shingles += [*rare.view(np.int64).tolist(), None]
+                    rows += [i] * (len(rare) + 1)
+                    kinds += [None] * len(rare) + [kind]
+                ids, components = (batch[c].take(pa.array(rows, pa.int64())) for c in ("doc_id", "component"))
+                yield pa.RecordBatch.from_arrays([ids, components, pa.array(shingles, pa.int64()), pa.array(kinds, pa.int8())], ["doc_id", "component", "shingle", "common"])
+                row += len(splits) - 1
+
+    return map_batches(known, post, "doc_id long, component long, shingle long, common byte")
+
+
+def _rare_lists(posts: DataFrame) -> DataFrame:
+    """The texts under each rare shingle that more than one group has."""
+    lists = posts.where("shingle is not null").groupBy("shingle").agg(F.sort_array(F.collect_set("doc_id")).alias("members"), (F.min("component") < F.max("component")).alias("apart"))
+    return _numbered(lists.where("apart").select("members"))
+
+
+def _common_lists(posts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Lists in which texts apart from the largest group of a long list meet the rest, block by block, as far as common shingles alone may link them."""
+    able = posts.join(texts.where("common > 0"), "doc_id")
+    able = able.join(able.groupBy("pair").agg(F.max("common").alias("most")).where("most = 2").select("pair"), "pair", "left_semi")
     number, blocks, chunks = F.xxhash64("pair", "doc_id"), F.ceil(F.col("apart") / CHUNK), F.ceil(F.col("count") / CHUNK)
-    texts = texts.join(largest, "pair")
-    whole = texts.select("pair", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.pmod(number, chunks).alias("chunk"), "doc_id")
-    apart = texts.where("component <> largest").select("pair", F.pmod(number, blocks).alias("block"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"), "doc_id")
-    return _numbered(whole.unionByName(apart).groupBy("pair", "block", "chunk").agg(F.sort_array(F.collect_set("doc_id")).alias("members")).select("members"))
+    whole = able.select("pair", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.pmod(number, chunks).alias("chunk"), "doc_id")
+    apart = able.where("component <> largest").select("pair", F.pmod(number, blocks).alias("block"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"), "doc_id")
+    return _numbered(whole.unionByName(apart).groupBy("pair", "block", "chunk").agg(F.sort_array(F.collect_set("doc_id")).alias("members")).where(F.size("members") > 1).select("members"))
 
 
 def _with_members(lists: DataFrame, texts: DataFrame) -> DataFrame:
@@ -306,8 +384,7 @@ def _links(docs: DataFrame, lists: DataFrame, groups: DataFrame, width: int, per
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in some], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     wanted = groups.join(lists.select(F.explode("members").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "component")
-    texts = join_dimension(docs.select(F.col("doc_id").cast("long"), "text"), wanted, "doc_id")
-    shingles = map_batches(texts, sets, "doc_id long, component long, shingles binary")
+    shingles = map_batches(_text_sets(docs, wanted), sets, "doc_id long, component long, shingles binary")
     return map_batches(_with_members(lists, shingles), link, "a long, b long").distinct()
 
 
@@ -331,10 +408,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     alone = signed.select("doc_id", F.col("doc_id").alias("component"), "digest")
     lists = staged(_matched(alone, _lists(posts, long)), "lists")
     groups = component_labels(_links(docs, lists, alone, width, percent)).withColumnRenamed("node", "doc_id")
-    unmet = staged(_open_lists(long, groups), "open-lists")
+    unmet = staged(_open_posts(long, groups), "open-posts")
     if not unmet.isEmpty():
+        rare = staged(_rare_posts(docs, unmet.select("doc_id", "component").distinct(), width, percent), "rare-posts")
+        met = _rare_lists(rare).unionByName(_common_lists(unmet, rare.where("shingle is null").select("doc_id", "common").distinct()))
         so_far = signed.select("doc_id", "digest").join(groups, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"), "digest")
-        links = _links(docs, staged(_matched(so_far, unmet), "lists"), so_far, width, percent)
+        links = _links(docs, staged(_matched(so_far, staged(met, "open-lists")), "lists"), so_far, width, percent)
         groups = component_labels(links.unionByName(groups.toDF("a", "b"))).withColumnRenamed("node", "doc_id")
     named = (classes.join(groups, "doc_id", "left")
              .where("copies > 1 or component is not null")

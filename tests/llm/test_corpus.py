@@ -271,3 +271,19 @@ def test_empty_tables(spark):
     assert decontamination.find_passages(docs, benchmark).count() == 0
     assert source_mix.mixed(docs).count() == 0 and source_mix.mix_account(source_mix.plan_mix(docs)).count() == 0
     assert language_id.identify(docs, language_id.learn_languages(docs)).count() == 0
+
+
+def test_pages_of_one_template_meet_under_their_own_words(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CHUNK", 16)
+    rng, seen = random.Random(5), []
+    part = near_dedup.staged
+    monkeypatch.setattr(near_dedup, "staged", lambda rows, name: seen.append((name, part(rows, name))) or seen[-1][1])
+    shared, rows = [f"c{i}" for i in range(160)], {}
+    for pages in (100, 200):
+        texts = [" ".join([*shared, *(f"o{rng.randrange(10**9)}" for _ in range(40))]) for _ in range(pages)]
+        texts += [f"{texts[0]} more", f"{texts[7]} words"]
+        seen.clear()
+        got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(_docs(spark, texts), 2, 80).collect()}
+        assert got == {i: i for i in range(pages)} | {pages: 0, pages + 1: 7}
+        rows[pages] = sum(frame.count() for name, frame in seen if name in ("open-posts", "rare-posts", "open-lists"))
+    assert rows[200] < 2.5 * rows[100]
