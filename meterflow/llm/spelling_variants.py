@@ -9,6 +9,7 @@ other's prefix, at most one place off.
 The edit then lies on one side of the pivot: the letters on the other side are
 equal, and so is one half of those on its own side.  Words are listed by the
 pivot with all that must be equal, and only words that meet there are compared.
+Half of a very long word is rare enough by itself and needs no pivot.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.staging import map_batches, staged
 
 WORD = re.compile("[a-zÀ-ÿ]+")
+LONG = 64  # letters of a word from which on its halves stand for pivots
 PREFIX = 3  # bigrams: one edit spoils two at most
 _DISTINCT = 1 << 19  # words that a task counts before it passes the counts on
 
@@ -82,6 +84,13 @@ def _equal_parts(word: str, place: int, other: int) -> Iterator[str]:
             yield f"{rest}>{word[: most - most // 2]}.{word[place:]}"
 
 
+def _halves(word: str, other: int) -> Iterator[str]:
+    """The halves of ``word``, of which a word of ``other`` letters, one edit away, has one."""
+    most = min(len(word), other)
+    yield f"<{word[: most // 2]}"
+    yield f">{word[len(word) - most + most // 2 :]}"
+
+
 def _grams(words: DataFrame) -> DataFrame:
     """Each word under its pivots, and under all bigrams of its prefix, with what a word nearby has in common.
 
@@ -104,7 +113,8 @@ def _grams(words: DataFrame) -> DataFrame:
                 for pivot, chosen in ((True, _pivots(prefix)), (False, prefix)):
                     for other in (n - 1, n, n + 1):
                         lengths = (n, other) if pivot else (other, n)
-                        out += [(word, last, pivot, crc32(f"{lengths}{part}".encode())) for _, place in chosen for part in _equal_parts(word, place, other)]
+                        parts = _halves(word, other) if min(lengths) >= LONG else (part for _, place in chosen for part in _equal_parts(word, place, other))
+                        out += [(word, last, pivot, crc32(f"{lengths}{part}".encode())) for part in parts]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["word", "last", "pivot", "key"])
 
