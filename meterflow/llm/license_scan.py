@@ -5,12 +5,16 @@ may differ in some characters.  A notice with room for k errors is cut into
 k + 1 pieces; wherever it occurs, at least one piece is unharmed, so an exact
 search for all notices' pieces finds every candidate.  The regex library's
 bounded-error matching then verifies the text around each one.
+
+Many notices differ only in a version or a name.  These words are therefore
+held against the text one by one, and where notices overlap the closest stays.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -41,6 +45,15 @@ NOTICES = {
 """Short notices in lower case without punctuation, and their labels."""
 
 CHARACTERS_PER_ERROR = 12
+
+TERMS = {"mit", "nc", "sa", "nd"}
+"""Short words that tell licenses apart; like version numbers, they allow no error."""
+
+NAMES = {"apache", "mozilla", "lesser", "affero", "library"}
+"""Longer words that tell licenses apart; they may have up to two errors."""
+
+_TOKEN = regex.compile(r"[0-9]+|[^ 0-9]+")
+_NAMES = {name: regex.compile(f"(?:{name}){{e<=2}}") for name in sorted(NAMES)}
 _PLAIN = bytes(32 if b in NON_ALNUM and not 65 <= b <= 90 else b + 32 * (65 <= b <= 90) for b in range(256))
 
 
@@ -52,6 +65,18 @@ class Span(NamedTuple):
     size: int
 
 
+@lru_cache(100_000)
+def _told_by(token: str) -> str | None:
+    """The version, term or name that a word stands for, if any; version 2.0 is version 2."""
+    if token in TERMS or (token.isdigit() and token.strip("0")):
+        return token
+    return next((name for name, pattern in _NAMES.items() if abs(len(token) - len(name)) <= 2 and pattern.fullmatch(token)), None)
+
+
+def _telling_words(text: str) -> list[str]:
+    return [word for word in map(_told_by, _TOKEN.findall(text)) if word]
+
+
 class Scan(NamedTuple):
     n_words: int
     places: list[tuple[int, str]]  # word where a phrase begins, label
@@ -70,7 +95,7 @@ class Scanner:
             cuts = [len(notice) * k // (errors + 1) for k in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(notice[a:b], []).append((i, a))
-            self.notices.append((regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={errors}}}"), len(notice), errors, label))
+            self.notices.append((regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={errors}}}"), len(notice), errors, label, _telling_words(notice)))
         self.pieces = ahocorasick.Automaton()
         for piece, owners in pieces.items():
             self.pieces.add_word(piece, (len(piece), owners))
@@ -95,18 +120,34 @@ class Scanner:
         found, ends, failed = [], {}, set()
         for end, (size, owners) in self.pieces.iter(line):
             for i, offset in owners:
-                pattern, length, errors, label = self.notices[i]
+                pattern, length, errors, label, telling = self.notices[i]
                 begin = end + 1 - size - offset
                 if begin + errors < ends.get(i, 0) or (i, begin) in failed:
                     continue  # inside a match, or in line with a candidate already read
                 match = pattern.search(line, max(ends.get(i, 0), begin - errors), begin + length + errors)
-                if not match:
+                if match:
+                    # Whole words, so that version 2 isn't found in version 21.
+                    first = line.rfind(" ", 0, match.start() + 1) + 1
+                    last = match.end() if line[match.end() - 1] == " " else line.index(" ", match.end())
+                if not match or _telling_words(line[first:last]) != telling:
                     failed.add((i, begin))
                 else:
                     ends[i] = match.end()
-                    first = line.count(" ", 0, match.start() + 1) - 1 + (line[match.start()] == " ")
-                    found.append(Span(label, max(0, first), len(match[0].split()), sum(match.fuzzy_counts), length))
-        return found
+                    found.append((sum(match.fuzzy_counts) / length, -length, first, last, label, sum(match.fuzzy_counts)))
+        kept: list[tuple[int, int]] = []
+        spans = {}
+        for _, size, first, last, label, errors in sorted(found):
+            at = bisect(kept, (first, last))
+            if (at == 0 or kept[at - 1][1] <= first) and (at == len(kept) or last <= kept[at][0]):
+                kept.insert(at, (first, last))
+                spans[first] = label, len(line[first:last].split()), errors, -size
+        out, word, counted = [], -1, 0
+        for first, _ in kept:
+            word += line.count(" ", counted, first)
+            counted = first
+            label, n_words, errors, size = spans[first]
+            out.append(Span(label, word, n_words, errors, size))
+        return out
 
 
 @cache
@@ -118,8 +159,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     """Per document: ``n_words``, the ``places`` of phrases and the ``notices`` found, with their errors.
 
     Words are counted from 0.  A null or empty text has none and nothing is
-    found in it.  Overlapping phrases are all reported, and each notice once
-    per place.  Other columns are ignored.
+    found in it.  Overlapping phrases are all reported; of overlapping notices,
+    the one with the fewest errors for its length.  Other columns are ignored.
     """
     given = tuple(phrases.items()), tuple(notices.items())
 

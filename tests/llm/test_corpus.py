@@ -186,6 +186,48 @@ def test_license_phrases_and_damaged_notices(spark):
     assert all(not got[i].places and not got[i].notices for i in range(n))
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("You can redistribute it and/or modify it under the terms of the GNU General Public License as published", ["gpl-notice"]),
+    ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", ["lgpl-notice"]),
+    ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License", []),
+    ("This work is licensed under the GNU General Public License version 2", []),
+    ("This work is licensed under the GNU General Public License version 3", ["gpl-3.0"]),
+    ("Licensed under CC BY-SA 4.0", []),
+    ("Licensed under CC BY-NC 4.0", ["cc-by-nc-4.0"]),
+    ("Licensed under the Apache License, Version 1.1", []),
+    ("Licensed under the Apache License, Version 21", []),
+    ("Released under the MPL license", []),
+])
+def test_a_notice_names_only_its_own_license(text, labels):
+    scanner = license_scan.Scanner(license_scan.PHRASES, license_scan.NOTICES)
+    assert [n.label for n in scanner.scan(text).notices] == labels
+
+
+def _least_edits(pattern, text):
+    """Edits that turn ``pattern`` into the part of ``text`` most like it."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(pattern, 1):
+        above, row = row, [i]
+        for j, d in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (c != d)))
+    return min(row)
+
+
+def test_damaged_notices_match_a_plain_edit_distance():
+    rng = random.Random(8)
+    scanner = license_scan.Scanner(license_scan.PHRASES, license_scan.NOTICES)
+    for notice, label in license_scan.NOTICES.items():
+        for _ in range(12):
+            chars = list(notice)
+            open_ = [m.start() + k for m in re.finditer("[a-z]{4,}", notice) if m[0] not in license_scan.NAMES for k in range(1, len(m[0]) - 1)]
+            for at in sorted(rng.sample(open_, rng.randrange(len(notice) // license_scan.CHARACTERS_PER_ERROR + 3)), reverse=True):
+                chars[at] = rng.choice(["", "q", chars[at] + "z"])
+            text = f"{_prose(rng, 9)} {''.join(chars)} {_prose(rng, 9)}"
+            edits = _least_edits(notice, f" {text} ")
+            found = [(n.label, n.errors, n.first_word) for n in scanner.scan(text).notices]
+            assert found == ([(label, edits, 9)] if edits <= len(notice) // license_scan.CHARACTERS_PER_ERROR else []), text
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.normal(size=8).astype(np.float32)]) for i in range(300)]
