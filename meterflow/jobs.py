@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.time import civil_fields, civil_to_epoch, epoch_to_text
 from meterflow.operators import catalog as cat
 from meterflow.operators import decode, energy, quality, reports, resume, rollup, slices
-from meterflow.plans import backfill, landing, levels, target
+from meterflow.plans import archive, backfill, cleaning, landing, levels, target
 from meterflow.sources.catalog import read_catalog_pages
 from meterflow.sources.feed import read_feed
 from meterflow.sources.readings import read_readings
@@ -196,6 +196,11 @@ def reading_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return read_readings(spark, out)
 
 
+def readings_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings with mistyped ids and wrong device times repaired, each once; what can't be repaired is set aside."""
+    return cleaning.clean_readings(spark, _readings(spark, folder), _catalog(spark, folder), new_run_dir(spark, "clean-readings"))
+
+
 # Time functions ---------------------------------------------------------------
 
 def civil_to_epoch_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,6 +361,16 @@ def sensor_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.sensor_backfill(spark, readings, path, end=latest_arrival(readings))
 
 
+def readings_archive(spark: SparkSession, folder: str, age_days: float = 30.0) -> DataFrame:
+    """Complete a copy of the rollup table, then move old rolled-up readings out of a copy of the readings; returns those moved."""
+    readings = _readings(spark, folder)
+    rollups = _working_target(spark, folder, "archive-rollups")
+    backfill.sensor_backfill(spark, readings, rollups, end=latest_arrival(readings))
+    live = new_run_dir(spark, "live-readings")
+    archive.write_live(readings, live)
+    return archive.archive_readings(spark, live, new_run_dir(spark, "readings-archive"), target.read_table(spark, rollups), age_days)
+
+
 def backfill_own_table(spark: SparkSession, folder: str) -> DataFrame:
     """The whole of a copy of the stored rollup table after it was brought up to date in place."""
     path = _working_target(spark, folder, "own-table")
