@@ -66,18 +66,18 @@ def _neighbours(lost: DataFrame, good: DataFrame) -> DataFrame:
     def point(time: str) -> Column:
         return F.when(F.col(time).isNotNull(), F.struct("srl", F.col(time).alias("TS")))
 
-    own = Window.partitionBy(*_PLACE).orderBy("srl")
-    inside = serials.select(
-        *_PLACE, "srl", F.last(point("last"), True).over(own.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.first(point("first"), True).over(own.rowsBetween(1, Window.unboundedFollowing)).alias("after"))
+    def passed(value: Column | str, keys: list[str], order: Column) -> Column:
+        # Both directions look back, since Spark starts anew at each row for frames that look ahead.
+        return F.last(value, True).over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    inside = serials.select(*_PLACE, "srl", passed(point("last"), _PLACE, F.asc("srl")).alias("before"),
+                            passed(point("first"), _PLACE, F.desc("srl")).alias("after"))
 
     # Least serial number with its least time, greatest with its greatest.
     edges = good.groupBy(*_PLACE).agg(F.min(F.struct("srl", "TS")).alias("low"), F.max(F.struct("srl", "TS")).alias("high"))
     pieces = edges.join(wanted.select(*_PLACE).distinct(), _PLACE, "full")
-    order = Window.partitionBy("sensor_id").orderBy("piece")
-    around = pieces.select(
-        *_PLACE, F.last("high", True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-        F.first("low", True).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
+    around = pieces.select(*_PLACE, passed("high", ["sensor_id"], F.asc("piece")).alias("earlier"),
+                           passed("low", ["sensor_id"], F.desc("piece")).alias("later"))
     return (wanted.join(inside, [*_PLACE, "srl"]).join(around, _PLACE)
             .select("sensor_id", "srl", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after")))
 
@@ -107,14 +107,20 @@ def clean_readings(spark: SparkSession, readings: DataFrame, sensors: DataFrame,
     Repeats that are equal in all columns once repaired are stored once.
     Cleaning the result again changes nothing.  Returns the cleaned readings.
     """
-    named = repair_ids(readings, sensors)
+    # The catalog is parsed from its pages, so its ids are stored for the scans that follow.
+    ids_dir = new_run_dir(spark, "sensor-ids")
+    sensors.select("sensor_id").distinct().coalesce(1).write.parquet(ids_dir)
+    named = repair_ids(readings, spark.read.parquet(ids_dir))
     known = named.where(F.col("known_id").isNotNull()).withColumn("sensor_id", F.col("known_id")).select(*READINGS_COLUMNS)
     good = known.where(_time_is_good())
-    repaired_dir = new_run_dir(spark, "repaired-readings")
-    repair_times(known.where(~_time_is_good()), good).write.parquet(repaired_dir)
+    lost_dir, repaired_dir = new_run_dir(spark, "lost-times"), new_run_dir(spark, "repaired-readings")
+    known.where(~_time_is_good()).write.parquet(lost_dir)
+    repair_times(spark.read.parquet(lost_dir), good).write.parquet(repaired_dir)
     repaired = spark.read.parquet(repaired_dir)
     unknown = named.where(F.col("known_id").isNull()).select(*READINGS_COLUMNS, F.lit("unknown sensor").alias("reason"))
     unknown.unionByName(repaired.where(F.col("reason").isNotNull())).write.parquet(f"{out}/quarantine")
     reading_dedup(good.unionByName(repaired.where(F.col("reason").isNull()).drop("reason"))).write.parquet(f"{out}/readings")
+    discard(spark, ids_dir)
+    discard(spark, lost_dir)
     discard(spark, repaired_dir)
     return read_readings(spark, f"{out}/readings")
