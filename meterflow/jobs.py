@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.time import civil_fields, civil_to_epoch, epoch_to_text
 from meterflow.operators import catalog as cat
-from meterflow.operators import decode, energy, quality, reports, resume, rollup, slices
+from meterflow.operators import decode, energy, forecast, quality, reports, resume, rollup, slices
 from meterflow.plans import archive, backfill, cleaning, landing, levels, target
 from meterflow.sources.catalog import read_catalog_pages
 from meterflow.sources.feed import read_feed
@@ -430,6 +430,14 @@ def late_reading_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return rebuilt
 
 
+def load_forecast(spark: SparkSession, folder: str, start: float | None = None) -> DataFrame:
+    """Every sensor's hourly load for a week from ``start``, by default the last midnight that the readings reach a week beyond."""
+    readings = _readings(spark, folder)
+    if start is None:
+        start = (latest_arrival(readings) - 7 * 86400) // 86400 * 86400
+    return forecast.load_forecast(readings, start)
+
+
 # Quality and reports ---------------------------------------------------------------
 
 def arrival_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
