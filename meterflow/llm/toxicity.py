@@ -159,12 +159,14 @@ class Scanner:
 
     def __init__(self, lexicon: Lexicon):
         self.machine = LexiconMachine(*lexicon)
+        # Bytes that decide a match: the longest term and a few letters more, of up to four bytes each.
+        self.reach = 4 * (max(self.machine.sizes) + 4)
         self.plain = np.zeros(_SLOTS, np.uint64)
         self.kinds: dict[int, int] = {}
 
-    def _kind(self, data: np.ndarray, start: int) -> int:
-        """The kind of match of the word at ``start``, or -1; a word far longer than any term can only match a stem."""
-        word = _BREAKS.split(data[start : start + 100].tobytes(), maxsplit=1)[0].decode("utf-8", "ignore")
+    def _kind(self, data: np.ndarray, start: int, after: int) -> int:
+        """The kind of match of the word at ``start``, or -1; the next word, perhaps of another text, begins at ``after``."""
+        word = _BREAKS.split(data[start : min(after, start + self.reach)].tobytes(), maxsplit=1)[0].decode("utf-8", "ignore")
         return _BITS.get(self.machine.match(re.sub("[A-Z]", lambda m: m[0].lower(), word)), -1)
 
     def features(self, column: pa.Array) -> Iterator[np.ndarray]:
@@ -175,8 +177,9 @@ class Scanner:
             open_ = np.flatnonzero(self.plain[slot] != h)
             new, first, back = np.unique(h[open_], return_index=True, return_inverse=True)
             kinds = np.full(len(new), -1)
-            for i, (x, at) in enumerate(zip(new.tolist(), words.starts[open_[first]].tolist())):
-                kinds[i] = self.kinds[x] if x in self.kinds else self._kind(words.data, at)
+            after = np.append(words.starts[1:], words.starts[-1:] + words.tail)
+            for i, (x, at, end) in enumerate(zip(new.tolist(), words.starts[open_[first]].tolist(), after[open_[first]].tolist())):
+                kinds[i] = self.kinds[x] if x in self.kinds else self._kind(words.data, at, end)
                 if kinds[i] >= 0:
                     self.kinds[x] = kinds[i]
             plain = new[kinds < 0]

@@ -249,6 +249,21 @@ def test_lexicon_machine_allows_one_edit():
     assert kinds == {"idiot": "word", "idot": "misspelled", "idiott": "misspelled", "1diot": "misspelled", "idiom": None, "scam": None, "scum": "word", "loweitan": "stem", "lowe": None, "idxxt": None, "": None}
 
 
+def test_a_term_may_end_its_text():
+    """Made-up abuse without a full stop, with another text right behind it."""
+    scanner = toxicity.Scanner(toxicity.Lexicon(["grimwit"], [], frozenset()))
+    found = np.concatenate(list(scanner.features(pa.array(["you grimwit", "plain", None, "grimwit", "", "grimwit"]))))
+    assert found.any(axis=1).tolist() == [True, False, False, True, False, True]
+
+
+def test_long_terms_match_to_their_last_letter():
+    """A made-up term of 150 letters, whole, misspelled and as the beginning of a longer word."""
+    term = "grimwit" * 21 + "ted"
+    scanner = toxicity.Scanner(toxicity.Lexicon([term], [], frozenset()))
+    found = np.concatenate(list(scanner.features(pa.array([term, term[:-9] + "x" + term[-8:], term + "abc", term[:120], "plain"]))))
+    assert [bool((row != found[4]).any()) for row in found] == [True, True, False, False, False]
+
+
 def test_forms_of_a_stem_may_be_misspelled(spark):
     """Made-up abuse in five forms that share a stem."""
     rng = random.Random(10)
