@@ -132,6 +132,39 @@ def test_passages_match_a_window_search(spark):
         assert (r.n_words, r.n_hit, set(r["items"])) == (len(w), len(hit), found)
 
 
+@pytest.mark.parametrize("limit", [decontamination.WORD_LIMIT, 60])
+def test_nearly_whole_windows_match_a_plain_comparison(spark, monkeypatch, limit):
+    """Up to three words of a passage are changed, rare ones as well; items are searched for all at once or in parts."""
+    monkeypatch.setattr(decontamination, "WORD_LIMIT", limit)
+    rng = random.Random(12)
+    items = [_prose(rng, n, 3000).split() for n in (10, 10, 12, 25, 7)]
+    items.append(items[3][:12] + ["other"])
+    texts = []
+    for i in range(120):
+        passage = list(items[i % 6][: 10 if i % 4 else 25])
+        for k in rng.sample(range(len(passage)), i % 4):
+            passage[k] = f"new{i}"
+        texts.append(" ".join(_prose(rng, 5).split() + passage + _prose(rng, i % 3).split()))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    for r in decontamination.find_passages(_docs(spark, texts), benchmark).collect():
+        w, whole, near = texts[r.doc_id].split(), set(), set()
+        for i, item in enumerate(items):
+            size = min(10, len(item))
+            met = max((sum(map(str.__eq__, item[a : a + size], w[b : b + size])) for a in range(len(item) - size + 1) for b in range(len(w) - size + 1)), default=0)
+            if met == size:
+                whole.add(i)
+            elif size == 10 and met >= 8:
+                near.add(i)
+        assert (r["items"], r["close_items"]) == (sorted(whole), sorted(near)), texts[r.doc_id]
+
+
+def test_a_long_text_of_one_word_stays_small(spark):
+    items = [" ".join(["same"] * 200), " ".join(["same"] * 30 + ["end"])]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = decontamination.find_passages(_docs(spark, ["same " * 300_000, "same " * 9]), benchmark).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r["items"], r["close_items"]) for r in rows] == [(300_000, 300_000, [0, 1], []), (9, 0, [], [])]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     texts = list(ODD[:5]) + [_prose(rng, rng.randint(1, 30)) for _ in range(900)]
