@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.staging import map_batches, staged
 from meterflow.llm.training import SAMPLE, held_out
-from meterflow.llm.words import NON_ALNUM, Words, words_of
+from meterflow.llm.words import NON_ALNUM, Words, pieces, words_of
 from meterflow.operators.joins import join_dimension
 
 GRAMS = 1 << 16
+CELLS = 4_000_000  # likelihoods held at a time, of 4 bytes, however long a text is and however many languages there are
 UNKNOWN = "und"
 _STEPS = 8
 
@@ -33,17 +34,35 @@ class Languages(NamedTuple):
     grams: np.ndarray
 
 
-def _trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram around each byte of the piece's words, 0 between words, and where each word begins."""
-    lo, hi = int(words.starts[0]), int(words.starts[-1]) + words.tail
+def _trigrams(words: Words, lo: int, hi: int, room: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The trigram around each byte of the words ``lo`` to ``hi``, at most ``room`` bytes at a time.
+
+    Each part comes with its first word and where the words in it begin; it may
+    go on with a word of the part before.  Bytes between words have a trigram of
+    their own that says nothing.
+    """
     letter = np.arange(256, dtype=np.uint32)
     letter[65:91] += 32
     letter[list(NON_ALNUM)] = 0
-    text = np.zeros(hi - lo + 2, np.uint32)
-    text[1:-1] = letter[words.data[lo:hi]]
-    code = (text[:-2] * np.uint32(0x9E3779B1) + text[1:-1] * np.uint32(0x85EBCA6B) + text[2:] * np.uint32(0xC2B2AE35)) >> np.uint32(16)
-    code[text[1:-1] == 0] = GRAMS
-    return code, words.starts - lo
+    last = int(words.starts[hi]) if hi < len(words.starts) else int(words.starts[-1]) + words.tail
+    for at in range(int(words.starts[lo]), last, room):
+        end = min(at + room, last)
+        first, after = np.searchsorted(words.starts, (at, end), side="right")
+        begins = words.starts[first - (words.starts[first - 1] == at) : after] - at
+        text = np.zeros(end - at + 2, np.uint32)
+        near = words.data[max(at - 1, 0) : end + 1]
+        text[(at == 0) : (at == 0) + len(near)] = letter[near]
+        before, own, behind = text[:-2].copy(), text[1:-1], text[2:].copy()
+        # Words end where the next begins, even without a byte between them, as at the end of a text.
+        before[begins[begins < end - at]] = 0
+        behind[begins[begins > 0] - 1] = 0
+        if end == last:
+            behind[-1] = 0
+        code = (before * np.uint32(0x9E3779B1) + own * np.uint32(0x85EBCA6B) + behind * np.uint32(0xC2B2AE35)) >> np.uint32(16)
+        code[own == 0] = GRAMS
+        begins = begins[begins < end - at]
+        goes_on = not len(begins) or begins[0] > 0
+        yield int(first) - 1, np.concatenate(([0], begins)) if goes_on else begins, code
 
 
 def learn_languages(docs: DataFrame, fold: int = 2, folds: int = 4, sample: int = SAMPLE) -> Languages:
@@ -61,14 +80,10 @@ def learn_languages(docs: DataFrame, fold: int = 2, folds: int = 4, sample: int
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), object)
             for words in words_of(batch["text"], NON_ALNUM):
-                if not len(words.starts):
-                    continue
-                code, begin = _trigrams(words)
-                full = np.flatnonzero(np.diff(words.splits))
-                edges = np.append(begin[words.splits[full]], len(code))
-                for row, a, b in zip(full, edges[:-1], edges[1:]):
+                for row in np.flatnonzero(np.diff(words.splits)).tolist():
                     own = counts.setdefault(langs[words.row + row], np.zeros(GRAMS, np.int64))
-                    own += np.bincount(code[a:b], minlength=GRAMS + 1)[:GRAMS]
+                    for _, _, code in _trigrams(words, words.splits[row], words.splits[row + 1], CELLS):
+                        own += np.bincount(code, minlength=GRAMS + 1)[:GRAMS]
         for lang, own in counts.items():
             held = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(held), pa.string()), pa.array(held), pa.array(own[held])], ["lang", "gram", "n"])
@@ -81,38 +96,70 @@ def learn_languages(docs: DataFrame, fold: int = 2, folds: int = 4, sample: int
     return Languages(names, np.vstack((np.log(counts / counts.sum(axis=0)), np.zeros(len(names)))).astype(np.float32))
 
 
-def mixtures(words: Words, languages: Languages) -> tuple[np.ndarray, np.ndarray]:
-    """For each text with words, its row and its languages' proportions; a language outside its set has 0."""
-    full = np.flatnonzero(np.diff(words.splits))
-    if not len(full):
-        return full, np.zeros((0, len(languages.names)))
-    code, begin = _trigrams(words)
-    likely = np.add.reduceat(languages.grams[code], begin, axis=0)
-    likely = np.exp(np.maximum(likely - likely.max(axis=1, keepdims=True), -30))
-    first = words.splits[full]
-    n = np.diff(np.append(first, len(begin)))
-    owner = np.repeat(np.arange(len(full)), n)
-
-    def settle(share: np.ndarray) -> np.ndarray:
+def _likelihoods(words: Words, lo: int, hi: int, languages: Languages) -> np.ndarray:
+    """How likely each of the words ``lo`` to ``hi`` is under every language, against its likeliest one."""
+    out = np.zeros((hi - lo, len(languages.names)), np.float32)
+    for first, begins, code in _trigrams(words, lo, hi, max(1, CELLS // len(languages.names))):
+        out[first - lo : first - lo + len(begins)] += np.add.reduceat(languages.grams[code], begins, axis=0)
+    return np.exp(np.maximum(out - out.max(axis=1, keepdims=True), -30))
+
+
+def _settle(words: Words, edges: np.ndarray, room: int, languages: Languages) -> np.ndarray:
+    """The languages' proportions in texts that begin at the words ``edges``: several texts of ``room`` words in all, or one of any length.
+
+    The likelihoods of a text with more than ``room`` words are worked out anew
+    on each pass over it instead of being held.
+    """
+    n, count = np.diff(edges), len(languages.names)
+    parts = [(lo, min(lo + room, int(edges[-1]))) for lo in range(int(edges[0]), int(edges[-1]), room)]
+    held = [_likelihoods(words, *parts[0], languages)] if len(parts) == 1 else None
+    owners = np.repeat(np.arange(len(n)), np.minimum(n, room))
+
+    def passes() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for likely in held or (_likelihoods(words, lo, hi, languages) for lo, hi in parts):
+            yield likely, owners[: len(likely)]
+
+    def improve(share: np.ndarray) -> np.ndarray:
         for _ in range(_STEPS):
-            part = likely * share[owner]
-            part /= part.sum(axis=1, keepdims=True)
-            share = np.add.reduceat(part, first, axis=0) / n[:, None]
+            total = np.zeros(share.shape)
+            for likely, owner in passes():
+                part = likely * share[owner]
+                part /= part.sum(axis=1, keepdims=True)
+                total += np.add.reduceat(part, edges[:-1] - edges[0], axis=0)
+            share = (total / n[:, None]).astype(np.float32)
+        return share
+
+    def fit(shares: list[np.ndarray], wanted: list[np.ndarray]) -> list[np.ndarray]:
+        """For each of the ``shares``, the log likelihood of the texts for which it is wanted."""
+        out = [np.zeros(len(n)) for _ in shares]
+        for likely, owner in passes():
+            for total, share, some in zip(out, shares, wanted):
+                at = np.flatnonzero(some[owner])
+                total += np.bincount(owner[at], np.log(np.einsum("wl,wl->w", likely[at], share[owner[at]])), len(n))
+        return out
+
+    share = improve(np.full((len(n), count), 1 / count, np.float32))
+    if count == 1:
         return share
+    kept = np.arange(count) == share.argmax(axis=1)[:, None]
+    # A language that accounts for less than half a word can't be worth a parameter.
+    open_ = ~kept & (share * n[:, None] > 0.5)
+    some = np.flatnonzero(open_.any(axis=0))
+    without = [np.maximum(np.where(np.arange(count) == k, 0, share) / np.maximum(1 - share[:, k : k + 1], 1e-9), 1e-12).astype(np.float32) for k in some]
+    whole, *less = fit([share, *without], [open_.any(axis=1), *open_[:, some].T])
+    for k, fitted in zip(some, less):
+        kept[:, k] |= open_[:, k] & (whole - fitted > np.log(n + 1.0))
+    share = np.where(kept, share + 1e-6, 0)
+    return improve((share / share.sum(axis=1, keepdims=True)).astype(np.float32))
 
-    def fit(share: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.log((likely * share[owner]).sum(axis=1)), first)
-
-    count = len(languages.names)
-    share = settle(np.full((len(full), count), 1 / count, np.float32))
-    whole, best = fit(share), share.argmax(axis=1)
-    kept = np.ones(share.shape, bool)
-    for k in range(count if count > 1 else 0):
-        without = share.copy()
-        without[:, k] = 0
-        without /= np.maximum(without.sum(axis=1, keepdims=True), 1e-9)
-        kept[:, k] = (best == k) | (whole - fit(np.maximum(without, 1e-12)) > np.log(n + 1.0))
-    return full, settle(np.where(kept, share + 1e-6, 0) / np.where(kept, share + 1e-6, 0).sum(axis=1, keepdims=True)) if count > 1 else share
+
+def mixtures(words: Words, languages: Languages) -> tuple[np.ndarray, np.ndarray]:
+    """For each text with words, its row and its languages' proportions; a language outside its set has 0."""
+    full = np.flatnonzero(np.diff(words.splits))
+    edges = np.append(words.splits[full], len(words.starts))
+    room = max(1, CELLS // len(languages.names))
+    shares = [_settle(words, edges[lo : hi + 1], room, languages) for lo, hi in pieces(edges, room)]
+    return full, np.concatenate(shares) if shares else np.zeros((0, len(languages.names)))
 
 
 def _has_letter(text: str | None) -> bool:

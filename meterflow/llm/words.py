@@ -84,11 +84,11 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets.astype(np.int64), np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
 
 
-def pieces(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``PIECE`` bytes, or of one row that is longer."""
+def pieces(offsets: np.ndarray, size: int = PIECE) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``size`` bytes, or of one row that is longer."""
     row, last = 0, len(offsets) - 1
     while row < last:
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PIECE, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         yield row, min(end, last)
         row = end
 

@@ -348,6 +348,22 @@ def test_languages_and_mixtures(spark):
     assert [got[i].lang_pred for i in (1001, 1002, 1003)] == ["und"] * 3
 
 
+def test_mixtures_do_not_depend_on_how_texts_are_cut(monkeypatch):
+    """Random trigram tables stand for 30 languages; the texts have no blank at their ends."""
+    rng = np.random.default_rng(3)
+    languages = language_id.Languages([f"l{i:02}" for i in range(30)], np.vstack((np.log(rng.dirichlet(np.ones(language_id.GRAMS), 30).T), np.zeros(30))).astype(np.float32))
+    draw = random.Random(3)
+    texts = [_prose(draw, n) for n in (1, 3, 40, 900, 2)] + ["", None, "x" * 5000, "a b"]
+    found, = words.words_of(pa.array(texts), words.NON_ALNUM)
+    rows, shares = language_id.mixtures(found, languages)
+    assert rows.tolist() == [0, 1, 2, 3, 4, 7, 8] and np.allclose(shares.sum(axis=1), 1, atol=1e-3)
+    monkeypatch.setattr(language_id, "CELLS", 30 * 17)
+    assert np.allclose(language_id.mixtures(found, languages)[1], shares, atol=1e-3)
+    for row, share in zip(rows, shares):
+        alone, = words.words_of(pa.array([texts[row]]), words.NON_ALNUM)
+        assert np.allclose(language_id.mixtures(alone, languages)[1][0], share, atol=1e-3)
+
+
 def test_a_rare_language_is_learned_from_a_small_sample(spark):
     rows = [(i, "kamoti tikamo", "aa") for i in range(4000)] + [(5000 + i, "schterz ungerz", "bb") for i in range(8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
