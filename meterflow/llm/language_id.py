@@ -9,6 +9,7 @@ leaving it out costs more likelihood than a parameter is worth.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from meterflow.llm.words import NON_ALNUM, Words, pieces, words_of
 from meterflow.operators.joins import join_dimension
 
 GRAMS = 1 << 16
-CELLS = 4_000_000  # likelihoods held at a time, of 4 bytes, however long a text is and however many languages there are
+CELLS = 8_000_000  # likelihoods held at a time, of 4 bytes, however long a text is and however many languages there are
 UNKNOWN = "und"
 _STEPS = 8
 
@@ -104,38 +105,60 @@ def _likelihoods(words: Words, lo: int, hi: int, languages: Languages) -> np.nda
     return np.exp(np.maximum(out - out.max(axis=1, keepdims=True), -30))
 
 
+def _word_kinds(words: Words, lo: int, hi: int, room: int, languages: Languages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Likelihoods of a long text's different words and how often each occurs, at most about twice ``room`` of them at a time."""
+    none = np.zeros(0, np.uint64), np.zeros((0, len(languages.names)), np.float32), np.zeros(0)
+    seen, likely, times = none
+    for at in range(lo, hi, room):
+        end = min(at + room, hi)
+        own, first, n = np.unique(words.hashes[at:end], return_index=True, return_counts=True)
+        likely = np.concatenate((likely, _likelihoods(words, at, end, languages)[first]))
+        seen, kept, place = np.unique(np.concatenate((seen, own)), return_index=True, return_inverse=True)
+        likely, times = likely[kept], np.bincount(place, np.concatenate((times, n)))
+        if len(seen) > room:
+            yield likely, times
+            seen, likely, times = none
+    if len(seen):
+        yield likely, times
+
+
 def _settle(words: Words, edges: np.ndarray, room: int, languages: Languages) -> np.ndarray:
     """The languages' proportions in texts that begin at the words ``edges``: several texts of ``room`` words in all, or one of any length.
 
-    The likelihoods of a text with more than ``room`` words are worked out anew
-    on each pass over it instead of being held.
+    A text with more than ``room`` different words is read anew on each pass
+    over it instead of being held.
     """
     n, count = np.diff(edges), len(languages.names)
-    parts = [(lo, min(lo + room, int(edges[-1]))) for lo in range(int(edges[0]), int(edges[-1]), room)]
-    held = [_likelihoods(words, *parts[0], languages)] if len(parts) == 1 else None
-    owners = np.repeat(np.arange(len(n)), np.minimum(n, room))
-
-    def passes() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for likely in held or (_likelihoods(words, lo, hi, languages) for lo, hi in parts):
-            yield likely, owners[: len(likely)]
+    lo, hi = int(edges[0]), int(edges[-1])
+    if hi - lo <= room:
+        held = [(_likelihoods(words, lo, hi, languages), np.ones(hi - lo))]
+        begins, owners = edges[:-1] - lo, np.repeat(np.arange(len(n)), n)
+    else:
+        held = list(islice(_word_kinds(words, lo, hi, room, languages), 2))
+        held = held if len(held) == 1 else None
+        begins, owners = np.zeros(1, np.int64), np.zeros(2 * room, np.int64)
+
+    def passes() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for likely, times in held or _word_kinds(words, lo, hi, room, languages):
+            yield likely, times, owners[: len(likely)]
 
     def improve(share: np.ndarray) -> np.ndarray:
         for _ in range(_STEPS):
             total = np.zeros(share.shape)
-            for likely, owner in passes():
+            for likely, times, owner in passes():
                 part = likely * share[owner]
-                part /= part.sum(axis=1, keepdims=True)
-                total += np.add.reduceat(part, edges[:-1] - edges[0], axis=0)
+                part *= (times / part.sum(axis=1))[:, None]
+                total += np.add.reduceat(part, begins, axis=0)
             share = (total / n[:, None]).astype(np.float32)
         return share
 
     def fit(shares: list[np.ndarray], wanted: list[np.ndarray]) -> list[np.ndarray]:
         """For each of the ``shares``, the log likelihood of the texts for which it is wanted."""
         out = [np.zeros(len(n)) for _ in shares]
-        for likely, owner in passes():
+        for likely, times, owner in passes():
             for total, share, some in zip(out, shares, wanted):
                 at = np.flatnonzero(some[owner])
-                total += np.bincount(owner[at], np.log(np.einsum("wl,wl->w", likely[at], share[owner[at]])), len(n))
+                total += np.bincount(owner[at], times[at] * np.log(np.einsum("wl,wl->w", likely[at], share[owner[at]])), len(n))
         return out
 
     share = improve(np.full((len(n), count), 1 / count, np.float32))
