@@ -13,6 +13,13 @@ from meterflow.llm import decontamination, near_dedup, quality, sharding, source
 from meterflow.llm.staging import staged
 from meterflow.operators.joins import join_dimension
 
+BATCH_BYTES = 4 << 20  # of texts that a Python worker is handed at a time
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Bound the texts that Spark passes to Python at a time by their size, as 10,000 long ones fill an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ids are not in ``dropped``; those without an id stay."""
@@ -21,16 +28,19 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, learned from ``labels``, rejects."""
+    _bound_batches(spark)
     return quality.good_documents(docs, quality.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"), "quality"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates: 80% of the five-word shingles shared."""
+    _bound_batches(spark)
     return _without(docs, near_dedup.near_duplicates(docs, width=5, percent=80).where(~F.col("kept") & F.col("doc_id").isNotNull()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a ``benchmark`` item."""
+    _bound_batches(spark)
     return _without(docs, decontamination.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), width=10).where("n_hit > 0"))
 
 

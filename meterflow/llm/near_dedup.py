@@ -44,6 +44,7 @@ COORDINATES = 64
 MATCHES = 36  # at a similarity of 0.8, fewer agree for about one pair of texts in 400,000
 PREFIX = COORDINATES - MATCHES + 1
 CHUNK = 512  # texts of a list that meet in one place
+COUNTED = 10_000  # texts whose shingles are counted together before rare ones are left out
 COMMON = 2000  # a coordinate-value pair is common if one text in so many holds it
 _BYTES = 6  # of a shingle's hash, when full sets are compared
 
@@ -213,17 +214,26 @@ def _text_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
 def _common_shingles(texts: DataFrame, n_texts: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that over ``CHUNK`` texts hold, and over one in ``COMMON``, ascending, with their counts.
 
-    There are at most ``COMMON`` times as many as a text has on average.  A
-    batch passes on only what is about as common in it, so that counts may be
-    somewhat low.
+    There are at most ``COMMON`` times as many as a text has on average.  Each
+    ``COUNTED`` texts pass on only what is about as common in them, so that
+    counts may be somewhat low.
     """
     least = max(CHUNK, n_texts // COMMON)
 
+    def counted(sets: list[np.ndarray], rows: int) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+        keep = 2 * n * n_texts >= rows * least
+        return pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(n[keep])], ["shingle", "texts"])
+
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, rows = [], 0
         for batch in batches:
-            found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in shingle_sets(batch["text"], width))]), return_counts=True)
-            keep = 2 * n * n_texts >= batch.num_rows * least
-            yield pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(n[keep])], ["shingle", "texts"])
+            sets += [hashes for hashes, _ in shingle_sets(batch["text"], width)]
+            rows += batch.num_rows
+            if rows >= COUNTED:
+                yield counted(sets, rows)
+                sets, rows = [], 0
+        yield counted(sets, rows)
 
     counts = map_batches(texts.select("text"), common, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
     rows = counts.where(F.col("texts") > least).toPandas()

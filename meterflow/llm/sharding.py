@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def place(rows: DataFrame, shards: int = 512, key: str = "doc_id", size: int = T
     spark = rows.sparkSession
     rows = rows.drop("shard")
     owners = slot_owners([f"shard-{i}" for i in range(shards)], size)
-    table = spark.createDataFrame(list(enumerate(owners)), "_slot int, shard int")
+    table = spark.createDataFrame(pa.table({"_slot": pa.array(range(size), pa.int32()), "shard": pa.array(owners, pa.int32())}))
     keyed = rows.select(F.struct("*").alias("_row"), _slot(rows, key, size).alias("_slot"))
     return keyed.join(F.broadcast(table), "_slot").select("_row.*", "shard")
 

@@ -2,11 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from conftest import data_dir
-from meterflow.llm import jobs
+from meterflow.llm import jobs, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id string, size string, doc string"
 PER_DOCUMENT = [jobs.shard_documents, jobs.near_duplicate_groups, jobs.mix_sources, jobs.document_tokens, jobs.benchmark_passages,
@@ -59,3 +60,23 @@ def test_pipeline_drops_what_each_stage_finds_and_keeps_the_rest(spark, tmp_path
 
 def test_pipeline_of_empty_tables_is_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, _folder(spark, tmp_path, [], [], [])).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:3]], ids=lambda stage: stage.__name__)
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, stage):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    folder = _folder(spark, tmp_path, [], [], [])
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    texts = spark.range(0, 400, 1, 1).selectExpr("repeat('some words ', 10000) AS text")
+    got = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(got) > 40_000_000 and max(got) < 5_000_000
+
+
+def test_placing_on_shards_starts_no_python_workers(spark):
+    placed = sharding.place(spark.range(100).withColumnRenamed("id", "doc_id"), shards=8)
+    assert "ExistingRDD" not in placed._jdf.queryExecution().toString()  # rows that Python workers make
+    assert placed.count() == 100
